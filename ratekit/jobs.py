@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratekit.plans import analytics, mixes
 from ratekit.plans import report as report_plans
 from ratekit.session import new_output_dir
 from ratekit.sources.raw import read_completion, read_enrollment
@@ -55,3 +56,160 @@ def joined_counts(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_S
     """Row-level enrollment/completion pairs on the report's join keys, ordered by student group."""
     e, c = _raw(spark, data_dir)
     return report_plans.joined_counts(e, c, spec)
+
+
+# ---------------------------------------------------------------- questions on the one-year report
+
+
+def _one_year_report(spark, data_dir, school_year, spec):
+    e, c = _raw(spark, data_dir)
+    return report_plans.rate_report(e, c, school_year, spec)
+
+
+def schools_with_rate(
+    spark: SparkSession,
+    data_dir: str,
+    breakdown: str = "Hispanic",
+    schools_only: bool = False,
+    school_year: str = "2020-21",
+    spec: RateSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """How many schools have a college-going rate for one student group."""
+    if schools_only:
+        year = int(school_year[:4]) + 1
+        return analytics.schools_with_rate(
+            report_by_entity(spark, data_dir, spec), breakdown, schools_only=True, year=year
+        )
+    return analytics.schools_with_rate(_one_year_report(spark, data_dir, school_year, spec), breakdown)
+
+
+def extreme_rates(
+    spark: SparkSession, data_dir: str, breakdown: str = "Asian", school_year: str = "2020-21",
+    spec: RateSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Lowest and highest rate for one student group and the schools holding them."""
+    return analytics.extreme_rates(_one_year_report(spark, data_dir, school_year, spec), breakdown)
+
+
+def report_sql_view(
+    spark: SparkSession, data_dir: str, school_year: str = "2020-21", out_dir: str | None = None,
+    spec: RateSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Publish the one-year report, expose it as SQL table mytable and ask the first question in SQL."""
+    path = out_dir or new_output_dir(spark, "rate_report")
+    rate_report(spark, data_dir, school_year, path, spec)
+    return analytics.report_sql_view(spark, path)
+
+
+def schools_with_rate_sentence(
+    spark: SparkSession, data_dir: str, breakdown: str = "Hispanic", school_year: str = "2020-21",
+    spec: RateSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """The first question's answer as a sentence."""
+    counts = schools_with_rate(spark, data_dir, breakdown, school_year=school_year, spec=spec)
+    return analytics.schools_with_rate_sentence(counts, breakdown)
+
+
+def extreme_rates_sentences(
+    spark: SparkSession, data_dir: str, breakdown: str = "Asian", school_year: str = "2020-21",
+    spec: RateSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """The second question's answer as two sentences."""
+    return analytics.extreme_rates_sentences(
+        extreme_rates(spark, data_dir, breakdown, school_year, spec), breakdown
+    )
+
+
+# ---------------------------------------------------------------- summaries of the per-entity report
+
+
+def coverage_by_year(spark: SparkSession, data_dir: str, year: int = 2021, base: int = 365) -> DataFrame:
+    """Report rows and mean rate per entity type, this year against last."""
+    return analytics.coverage_by_year(report_by_entity(spark, data_dir), year, base)
+
+
+def coverage_sentences(spark: SparkSession, data_dir: str, year: int = 2021, base: int = 365) -> DataFrame:
+    """The third question's answer as one sentence per entity type."""
+    return analytics.coverage_sentences(coverage_by_year(spark, data_dir, year, base))
+
+
+def rate_range_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rate_range_by_school(report_by_entity(spark, data_dir))
+
+
+def conflicting_school_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.conflicting_school_names(report_by_entity(spark, data_dir))
+
+
+def rate_extremes_by_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rate_extremes_by_breakdown(report_by_entity(spark, data_dir))
+
+
+def rate_change_by_entity(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+    return analytics.rate_change_by_entity(report_by_entity(spark, data_dir), year)
+
+
+def rate_gaps_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rate_gaps_by_group(report_by_entity(spark, data_dir))
+
+
+def state_summary_by_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.state_summary_by_breakdown(report_by_entity(spark, data_dir))
+
+
+def district_summary_from_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.district_summary_from_schools(report_by_entity(spark, data_dir))
+
+
+def multi_year_rate(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    return analytics.multi_year_rate(report_by_entity(spark, data_dir), year)
+
+
+def breakdown_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.breakdown_coverage(report_by_entity(spark, data_dir))
+
+
+def entity_coverage_change(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+    return analytics.entity_coverage_change(report_by_entity(spark, data_dir), year)
+
+
+def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.entity_history(report_by_entity(spark, data_dir))
+
+
+def rates_above_100(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rates_above_100(report_by_entity(spark, data_dir))
+
+
+def rate_distribution_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir))
+
+
+def top_districts_by_enrolled(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return analytics.top_districts_by_enrolled(report_by_entity(spark, data_dir), n)
+
+
+def school_rank_within_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.school_rank_within_district(report_by_entity(spark, data_dir))
+
+
+def rate_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
+    return analytics.rate_outliers(report_by_entity(spark, data_dir), k)
+
+
+def approx_schools_with_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_schools_with_rate(report_by_entity(spark, data_dir))
+
+
+def rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rate_percentiles(report_by_entity(spark, data_dir))
+
+
+def completion_status_mix(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
+    """Four-year completion outcome mix per entity, group and year."""
+    return mixes.completion_status_mix(read_completion(spark, data_dir), spec)
+
+
+def enrollment_timing_mix(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
+    """Enrollment timing mix per entity, group and year."""
+    return mixes.enrollment_timing_mix(read_enrollment(spark, data_dir), spec)

@@ -44,13 +44,15 @@ def stringify_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-EXPORT_ORDER = (
-    F.col("entity_type").desc_nulls_last(),
-    F.col("district_name").asc_nulls_last(),
-    F.col("school_name").asc_nulls_last(),
-    F.col("breakdown").asc_nulls_last(),
-    F.col("state_id").asc_nulls_last(),
-)
+def export_order() -> list:
+    """Entity type descending, then district, school, group and code ascending, NULLs last."""
+    return [
+        F.col("entity_type").desc_nulls_last(),
+        F.col("district_name").asc_nulls_last(),
+        F.col("school_name").asc_nulls_last(),
+        F.col("breakdown").asc_nulls_last(),
+        F.col("state_id").asc_nulls_last(),
+    ]
 
 
 def export_report_text(report: DataFrame, path: str) -> DataFrame:
@@ -60,7 +62,7 @@ def export_report_text(report: DataFrame, path: str) -> DataFrame:
     order give the full ordering; each part carries the header line so that
     any CSV reader with headers reads every part back.
     """
-    ordered = report.select(*REPORT_COLUMNS).orderBy(*EXPORT_ORDER)
+    ordered = report.select(*REPORT_COLUMNS).orderBy(*export_order())
     text = stringify_columns(ordered)
     text.write.mode("overwrite").option("header", True).option("nullValue", None).csv(path)
     return text
