@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ratekit.spec import DEFAULT_SPEC, RateSpec
 
-SCHOOL_YEAR_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+SCHOOL_YEAR_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def col_(c: str | Column) -> Column:

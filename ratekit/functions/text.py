@@ -54,3 +54,17 @@ def _two_decimals_udf(values: pd.Series) -> pd.Series:
 def two_decimals(x: str | Column) -> Column:
     """A double as text with exactly two decimals (3.125 -> '3.12', 125.0 -> '125.00'); NULL stays NULL."""
     return _two_decimals_udf(col_(x).cast("double"))
+
+
+def _casefold_strip_one(s: str | None) -> str | None:
+    return None if s is None else s.strip().casefold()
+
+
+@F.pandas_udf(StringType())
+def _casefold_strip_udf(values: pd.Series) -> pd.Series:
+    return values.map(_casefold_strip_one, na_action="ignore")
+
+
+def casefold_strip(c: str | Column) -> Column:
+    """Label key: surrounding white space removed and case-folded; NULL stays NULL."""
+    return _casefold_strip_udf(col_(c))

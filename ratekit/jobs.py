@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.plans import analytics, mixes
+from ratekit.plans import analytics, audits, mixes, profiling
 from ratekit.plans import report as report_plans
 from ratekit.session import new_output_dir
-from ratekit.sources.raw import read_completion, read_enrollment
+from ratekit.sources.raw import read_completion, read_enrollment, read_table
 from ratekit.sources.report_io import read_report, write_table
-from ratekit.spec import DEFAULT_SPEC, RateSpec
+from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateSpec
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -213,3 +213,108 @@ def completion_status_mix(spark: SparkSession, data_dir: str, spec: RateSpec = D
 def enrollment_timing_mix(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
     """Enrollment timing mix per entity, group and year."""
     return mixes.enrollment_timing_mix(read_enrollment(spark, data_dir), spec)
+
+
+# ---------------------------------------------------------------- profiles of the raw tables
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    e, c = _raw(spark, data_dir)
+    return {ENROLLMENT_TABLE: e, COMPLETION_TABLE: c}
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored type and NULL count per column, and exact-duplicate rows per raw table."""
+    return profiling.quality_report(_raw_tables(spark, data_dir))
+
+
+def profile_head(spark: SparkSession, data_dir: str, table: str = ENROLLMENT_TABLE, n: int = 5) -> DataFrame:
+    """First rows of a raw table in landing order."""
+    return profiling.head_rows(read_table(spark, data_dir, table), n)
+
+
+def profile_tail(spark: SparkSession, data_dir: str, table: str = COMPLETION_TABLE, n: int = 5) -> DataFrame:
+    """Last rows of a raw table in landing order."""
+    return profiling.tail_rows(read_table(spark, data_dir, table), n)
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str, table: str = COMPLETION_TABLE) -> DataFrame:
+    """Distinct rows of a raw table that occur more than once, with their copies."""
+    return profiling.duplicate_rows(read_table(spark, data_dir, table))
+
+
+def raw_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each raw table without exact repeats; report rows in and out per delivered file."""
+    base = out_dir or new_output_dir(spark, "raw_dedup")
+    stats = None
+    for name, raw in _raw_tables(spark, data_dir).items():
+        path = f"{base}/{name}"
+        write_table(raw.distinct(), path)
+        part = profiling.dedup_stats(name, raw, spark.read.parquet(path))
+        stats = part if stats is None else stats.unionByName(part)
+    return stats
+
+
+def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values per column of both raw tables, from HLL sketches."""
+    return profiling.approx_distinct_profile(_raw_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required rate-job columns per raw table: exact, trimmed, missing or ambiguous."""
+    return audits.schema_validation(spark, _raw_tables(spark, data_dir))
+
+
+def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.suppression_profile(*_raw(spark, data_dir))
+
+
+def breakdown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.breakdown_label_audit(*_raw(spark, data_dir))
+
+
+def school_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.school_name_variants(*_raw(spark, data_dir))
+
+
+def code_standardization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.code_standardization_audit(*_raw(spark, data_dir))
+
+
+def cohort_timeframe_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.cohort_timeframe_mismatch(read_completion(spark, data_dir))
+
+
+def group_category_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.group_category_check(*_raw(spark, data_dir))
+
+
+def late_row_audit(spark: SparkSession, data_dir: str, grace_days: float = 7.0) -> DataFrame:
+    return audits.late_row_audit(*_raw(spark, data_dir), grace_days)
+
+
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.file_manifest(*_raw(spark, data_dir))
+
+
+def district_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.district_rollup_check(*_raw(spark, data_dir))
+
+
+def statewide_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.statewide_rollup_check(*_raw(spark, data_dir))
+
+
+def count_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.count_funnel(*_raw(spark, data_dir))
+
+
+def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.unmatched_join_keys(*_raw(spark, data_dir))
+
+
+def late_rows_impact(spark: SparkSession, data_dir: str, grace_days: float = 7.0) -> DataFrame:
+    return audits.late_rows_impact(*_raw(spark, data_dir), grace_days)

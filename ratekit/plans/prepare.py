@@ -119,9 +119,16 @@ def _sql_list(values) -> str:
 REPORTED_BREAKDOWNS_SQL = _sql_list(DEFAULT_SPEC.breakdowns)
 COMPLETED_STATUSES_SQL = _sql_list(DEFAULT_SPEC.completed_statuses)
 
-KEPT_ENROLLMENT_SQL = f"""SELECT * FROM ({tagged_sql('postsecondary_enrollment')})
+def kept_enrollment_sql(source: str = "postsecondary_enrollment") -> str:
+    return f"""SELECT * FROM ({tagged_sql(source)}) k
 WHERE INITIAL_ENROLLMENT = 'First Fall' AND GROUP_BY_VALUE IN ({REPORTED_BREAKDOWNS_SQL})"""
 
-KEPT_COMPLETION_SQL = f"""SELECT * FROM ({tagged_sql('hs_completion')})
+
+def kept_completion_sql(source: str = "hs_completion") -> str:
+    return f"""SELECT * FROM ({tagged_sql(source)}) k
 WHERE TIMEFRAME = '4-Year rate' AND COMPLETION_STATUS IN ({COMPLETED_STATUSES_SQL})
   AND COHORT = CAST(year AS VARCHAR)"""
+
+
+KEPT_ENROLLMENT_SQL = kept_enrollment_sql()
+KEPT_COMPLETION_SQL = kept_completion_sql()

@@ -23,6 +23,8 @@ from ratekit.functions.columns import percent_rate
 from ratekit.plans.prepare import (
     KEPT_COMPLETION_SQL,
     KEPT_ENROLLMENT_SQL,
+    kept_completion_sql,
+    kept_enrollment_sql,
     KEY_COLUMNS,
     kept_completion,
     kept_enrollment,
@@ -222,15 +224,18 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) for the per-entity report, over the raw tables.
-RATE_REPORT_BY_ENTITY_SQL = f"""
+def rate_report_by_entity_sql(
+    enrollment_source: str = "postsecondary_enrollment", completion_source: str = "hs_completion"
+) -> str:
+    """Reference SQL (DuckDB) for the per-entity report over two raw relations."""
+    return f"""
 WITH e AS (
   SELECT year, etype, sid, GROUP_BY_VALUE AS breakdown, sum(cnt) AS num,
          min(DISTRICT_NAME) AS district_name, min(SCHOOL_NAME) AS school_name
-  FROM ({KEPT_ENROLLMENT_SQL}) GROUP BY ALL),
+  FROM ({kept_enrollment_sql(enrollment_source)}) GROUP BY ALL),
 c AS (
   SELECT year, etype, sid, GROUP_BY_VALUE AS breakdown, sum(cnt) AS den
-  FROM ({KEPT_COMPLETION_SQL}) GROUP BY ALL)
+  FROM ({kept_completion_sql(completion_source)}) GROUP BY ALL)
 SELECT e.year::INTEGER AS year, 'WI' AS state, e.etype AS entity_type, e.sid AS state_id,
        e.district_name, e.school_name,
        'Percent Enrolled in College Immediately Following High School' AS data_type,
@@ -243,6 +248,9 @@ WHERE e.num IS NOT NULL AND c.den > 0
 """
 
 
+RATE_REPORT_BY_ENTITY_SQL = rate_report_by_entity_sql()
+
+
 def rate_report_sql(school_year: str = "2020-21") -> str:
     """Reference SQL (DuckDB) for the original one-year report."""
     year = int(school_year[:4]) + 1
