@@ -13,9 +13,11 @@ Python's float formatting rounds the exact value, so it is used per batch.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,6 +25,11 @@ from pyspark.sql.types import StringType
 from ratekit.functions.columns import col_
 
 
+# Ship this module's UDF bodies to executors by value, so Python workers need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def normalize_name_text(s: str | None) -> str | None:
     """Python form of the name key, for small driver-side uses and tests."""
     if s is None:
