@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.plans import analytics, audits, mixes, profiling
+from ratekit.plans import analytics, audits, mixes, profiling, refresh
+from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
 from ratekit.session import new_output_dir
-from ratekit.sources.raw import read_completion, read_enrollment, read_table
-from ratekit.sources.report_io import read_report, write_table
+from ratekit.sources.raw import read_completion, read_enrollment, read_table, table_path
+from ratekit.sources.report_io import export_report_text, read_report, read_text_export, write_table
 from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateSpec
+from ratekit.streaming import ingest_stream, rate_stream
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -318,3 +320,95 @@ def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_impact(spark: SparkSession, data_dir: str, grace_days: float = 7.0) -> DataFrame:
     return audits.late_rows_impact(*_raw(spark, data_dir), grace_days)
+
+
+# ---------------------------------------------------------------- ingest, streams, refresh, storage
+
+
+def _ingest(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
+    path = out_dir or new_output_dir(spark, f"{table}_ingest")
+    return ingest_plans.ingest(spark, read_table(spark, data_dir, table), table, path)
+
+
+def enrollment_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land enrollment rows as a typed table with a quarantine; rerun-safe per delivered file."""
+    return _ingest(spark, data_dir, ENROLLMENT_TABLE, out_dir)
+
+
+def completion_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land completion rows as a typed table with a quarantine; rerun-safe per delivered file."""
+    return _ingest(spark, data_dir, COMPLETION_TABLE, out_dir)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the ingest jobs reject, per table, file and first failed rule."""
+    return ingest_plans.quarantine_summary(_raw_tables(spark, data_dir))
+
+
+def enrollment_stream_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Ingest landed enrollment files as a stream (resumable from its checkpoint)."""
+    path = out_dir or new_output_dir(spark, "enrollment_stream")
+    return ingest_stream.stream_ingest(
+        spark, table_path(data_dir, ENROLLMENT_TABLE), ENROLLMENT_TABLE, path, max_files_per_trigger
+    )
+
+
+def completion_stream_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Ingest landed completion files as a stream (resumable from its checkpoint)."""
+    path = out_dir or new_output_dir(spark, "completion_stream")
+    return ingest_stream.stream_ingest(
+        spark, table_path(data_dir, COMPLETION_TABLE), COMPLETION_TABLE, path, max_files_per_trigger
+    )
+
+
+def streaming_rate_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the per-entity report current from streams of both raw tables."""
+    path = out_dir or new_output_dir(spark, "streaming_rate_report")
+    return rate_stream.streaming_rate_report(
+        spark,
+        table_path(data_dir, ENROLLMENT_TABLE),
+        table_path(data_dir, COMPLETION_TABLE),
+        path,
+        max_files_per_trigger,
+    )
+
+
+DEFAULT_REFRESH_WATERMARK = "2023-04-01 00:00:00"
+
+
+def incremental_rate_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    watermark: str = DEFAULT_REFRESH_WATERMARK,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load the report as of ``watermark`` (UTC), then refresh only the years with later rows."""
+    import datetime as dt
+
+    path = out_dir or new_output_dir(spark, "incremental_rate_refresh")
+    e, c = _raw(spark, data_dir)
+    w = dt.datetime.fromisoformat(watermark)
+    refresh.load_until(spark, e, c, f"{path}/report", f"{path}/state", w)
+    return refresh.refresh_report(spark, e, c, f"{path}/report", f"{path}/state")
+
+
+def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the per-entity report as ordered all-text CSV with a header; returns the export read back."""
+    path = out_dir or new_output_dir(spark, "report_export")
+    export_report_text(report_by_entity(spark, data_dir), path)
+    return read_text_export(spark, path)
+
+
+def report_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the per-entity report twice to one place and read it back with its declared types."""
+    path = out_dir or new_output_dir(spark, "report_roundtrip")
+    report = report_by_entity(spark, data_dir)
+    write_table(report, path)
+    write_table(report, path)
+    return read_report(spark, path)

@@ -290,3 +290,10 @@ FROM ({KEPT_ENROLLMENT_SQL}) e JOIN ({KEPT_COMPLETION_SQL}) c
  AND e.GROUP_BY_VALUE = c.GROUP_BY_VALUE
 ORDER BY breakdown
 """
+
+# Reference SQL (DuckDB) for the text export: every report column as text, NULL kept.
+REPORT_EXPORT_SQL = f"""
+SELECT year::VARCHAR AS year, state, entity_type, state_id, district_name, school_name, data_type, breakdown,
+       value_numerator::VARCHAR AS value_numerator, value_denominator::VARCHAR AS value_denominator,
+       value::VARCHAR AS value, file_name
+FROM ({RATE_REPORT_BY_ENTITY_SQL}) r"""

@@ -64,5 +64,23 @@ def export_report_text(report: DataFrame, path: str) -> DataFrame:
     """
     ordered = report.select(*REPORT_COLUMNS).orderBy(*export_order())
     text = stringify_columns(ordered)
-    text.write.mode("overwrite").option("header", True).option("nullValue", None).csv(path)
+    (
+        text.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return text
+
+
+def read_text_export(spark: SparkSession, path: str, columns: tuple[str, ...] = REPORT_COLUMNS) -> DataFrame:
+    """Read a text export back with every column as text, spaces kept."""
+    ddl = ", ".join(f"`{c}` string" for c in columns)
+    return (
+        spark.read.schema(ddl)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
