@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.plans import analytics, audits, mixes, profiling, refresh
+from ratekit.plans import analytics, audits, mixes, profiling, refresh, warehouse
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
 from ratekit.session import new_output_dir
@@ -412,3 +412,156 @@ def report_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_table(report, path)
     write_table(report, path)
     return read_report(spark, path)
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def _directories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "school_directory"), read_table(spark, data_dir, "district_directory")
+
+
+def _now():
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def entity_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Derive and write the state, district and school dimension tables from the per-entity report."""
+    path = out_dir or new_output_dir(spark, "entity_dimensions")
+    dims = warehouse.entity_dimensions(report_by_entity(spark, data_dir))
+    write_table(dims, f"{path}/all")
+    written = spark.read.parquet(f"{path}/all")
+    warehouse.write_dimensions(written, path)
+    return written
+
+
+def value_data_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve report rows to directory ids and write the facts partitioned by year."""
+    path = out_dir or new_output_dir(spark, "value_data_fact")
+    schools, districts = _directories(spark, data_dir)
+    fact = warehouse.value_data_fact(report_by_entity(spark, data_dir), schools, districts)
+    write_table(fact, path, partition_by=["year"])
+    return spark.read.parquet(path).select(
+        "id", "year", "entity_type", "state_id", "entity_id", "breakdown",
+        "value_numerator", "value_denominator", "value", "resolved",
+    )
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary, grain and foreign key breaches in the stored fact and directory tables."""
+    schools, districts = _directories(spark, data_dir)
+    return warehouse.key_violations(read_table(spark, data_dir, "value_data"), schools, districts)
+
+
+def warehouse_coverage_by_year(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    return warehouse.warehouse_coverage_by_year(read_table(spark, data_dir, "value_data"), year)
+
+
+def value_data_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.value_data_rate_check(read_table(spark, data_dir, "value_data"))
+
+
+def directory_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported school and district against its directory row(s)."""
+    schools, districts = _directories(spark, data_dir)
+    return warehouse.directory_match(
+        report_by_entity(spark, data_dir), read_enrollment(spark, data_dir), schools, districts
+    )
+
+
+def _merge_facts(spark, report, schools, districts, value_data, path):
+    fact = warehouse.value_data_fact(report, schools, districts)
+    write_table(fact, f"{path}/fact", partition_by=["year"])
+    fact = spark.read.parquet(f"{path}/fact")
+    merged, unresolved = warehouse.value_data_upsert(fact, value_data, _now())
+    write_table(unresolved, f"{path}/unresolved")
+    warehouse.publish(merged, f"{path}/value_data")
+    return warehouse.read_current(spark, f"{path}/value_data")
+
+
+def value_data_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the resolved report facts into value_data at its grain and publish the new version."""
+    path = out_dir or new_output_dir(spark, "value_data_upsert")
+    schools, districts = _directories(spark, data_dir)
+    return _merge_facts(
+        spark, report_by_entity(spark, data_dir), schools, districts,
+        read_table(spark, data_dir, "value_data"), path,
+    )
+
+
+def school_directory_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add schools seen in the raw files but missing from the school directory."""
+    from pyspark.sql import functions as F
+
+    path = out_dir or new_output_dir(spark, "school_directory_upsert")
+    schools, _ = _directories(spark, data_dir)
+    seen = warehouse.raw_school_entities(*_raw(spark, data_dir))
+    merged = warehouse.directory_upsert(schools, seen, _now(), {"school_type": F.lit(None).cast("string")})
+    warehouse.publish(merged, path)
+    return warehouse.read_current(spark, path)
+
+
+def district_directory_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add districts seen in the raw files but missing from the district directory."""
+    path = out_dir or new_output_dir(spark, "district_directory_upsert")
+    _, districts = _directories(spark, data_dir)
+    seen = warehouse.raw_district_entities(*_raw(spark, data_dir))
+    warehouse.publish(warehouse.directory_upsert(districts, seen, _now()), path)
+    return warehouse.read_current(spark, path)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The scheduled load, in restartable steps: ingest, report by year, directory merges, fact merge,
+    key checks.  A rerun of the same ``out_dir`` after a stop skips the steps that finished."""
+    from pyspark.sql import functions as F
+
+    path = out_dir or new_output_dir(spark, "warehouse_load")
+    steps = warehouse.Steps(path)
+    steps.run("ingest_enrollment", lambda: _ingest(spark, data_dir, ENROLLMENT_TABLE, f"{path}/enrollment"))
+    steps.run("ingest_completion", lambda: _ingest(spark, data_dir, COMPLETION_TABLE, f"{path}/completion"))
+
+    def landed(table: str) -> DataFrame:
+        typed = ingest_plans.read_typed(spark, f"{path}/{_short(table)}", table)
+        return ingest_plans.typed_as_raw(typed, table)
+
+    def report_step():
+        e, c = landed(ENROLLMENT_TABLE), landed(COMPLETION_TABLE)
+        write_table(report_plans.rate_report_by_entity(e, c), f"{path}/report", partition_by=["year"])
+
+    steps.run("report", report_step)
+    schools, districts = _directories(spark, data_dir)
+
+    def schools_step():
+        seen = warehouse.raw_school_entities(landed(ENROLLMENT_TABLE), landed(COMPLETION_TABLE))
+        merged = warehouse.directory_upsert(schools, seen, _now(), {"school_type": F.lit(None).cast("string")})
+        warehouse.publish(merged, f"{path}/school_directory")
+
+    def districts_step():
+        seen = warehouse.raw_district_entities(landed(ENROLLMENT_TABLE), landed(COMPLETION_TABLE))
+        warehouse.publish(warehouse.directory_upsert(districts, seen, _now()), f"{path}/district_directory")
+
+    steps.run("school_directory", schools_step)
+    steps.run("district_directory", districts_step)
+    merged_schools = warehouse.read_current(spark, f"{path}/school_directory").drop("is_new")
+    merged_districts = warehouse.read_current(spark, f"{path}/district_directory").drop("is_new")
+    steps.run(
+        "value_data",
+        lambda: _merge_facts(
+            spark, read_report(spark, f"{path}/report"), merged_schools, merged_districts,
+            read_table(spark, data_dir, "value_data"), path,
+        ),
+    )
+    value_data = warehouse.read_current(spark, f"{path}/value_data")
+    steps.run(
+        "key_violations",
+        lambda: write_table(
+            warehouse.key_violations(value_data, merged_schools, merged_districts), f"{path}/key_violations"
+        ),
+    )
+    return value_data
+
+
+def _short(table: str) -> str:
+    return "enrollment" if table == ENROLLMENT_TABLE else "completion"

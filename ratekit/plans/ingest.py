@@ -114,6 +114,36 @@ INGEST_KINDS = {
 }
 
 
+def typed_as_raw(typed: DataFrame, table: str) -> DataFrame:
+    """A landed typed table in the raw column layout, so the rate jobs can run on landed rows.
+
+    Counts go back to text ('*' for suppressed rows); codes are the trimmed
+    codes the ingest kept.
+    """
+    cols = [
+        F.col("school_year").alias("SCHOOL_YEAR"),
+        F.col("district_code").alias("DISTRICT_CODE"),
+        F.col("school_code").alias("SCHOOL_CODE"),
+        F.col("district_name").alias("DISTRICT_NAME"),
+        F.col("school_name").alias("SCHOOL_NAME"),
+        F.col("group_by").alias("GROUP_BY"),
+        F.col("group_by_value").alias("GROUP_BY_VALUE"),
+    ]
+    if table == ENROLLMENT_TABLE:
+        cols += [
+            F.col("initial_enrollment").alias("INITIAL_ENROLLMENT"),
+            F.col("institution_level").alias("INSTITUTION_LEVEL"),
+        ]
+    else:
+        cols += [
+            F.col("cohort").cast("string").alias("COHORT"),
+            F.col("timeframe").alias("TIMEFRAME"),
+            F.col("completion_status").alias("COMPLETION_STATUS"),
+        ]
+    count_text = F.when(F.col("suppressed"), F.lit("*")).otherwise(F.col("student_count").cast("string"))
+    return typed.select(*cols, count_text.alias("STUDENT_COUNT"), "file_name", "ingested_at")
+
+
 def split_rows(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(typed valid rows, quarantined raw rows with ``reason``) for one raw table."""
     required, with_cohort, to_typed, _ = INGEST_KINDS[table]
@@ -150,7 +180,6 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> Dat
     driver and pushed into the scan as a filter.
     """
     typed_path, quarantine_path, ledger_path = (f"{out_dir}/typed", f"{out_dir}/quarantine", f"{out_dir}/_ledger")
-    columns = INGEST_KINDS[table][3]
     done = _read_ledger(spark, ledger_path).filter(F.col("table_name") == table).select("file_name")
     trimmed_name = [c for c in raw.columns if c.strip() == "file_name"]
     file_col = F.col(f"`{trimmed_name[0]}`") if trimmed_name else F.lit(None)
@@ -176,8 +205,13 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> Dat
         spark.createDataFrame(
             [(table, r.file_name, r.rows, now) for r in new_files], LEDGER_DDL
         ).write.mode("append").parquet(ledger_path)
+    return read_typed(spark, out_dir, table)
+
+
+def read_typed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The typed table landed under ``out_dir`` by ``ingest``, with its declared types."""
     typed_ddl = ", ".join(f"{c} {t}" for c, t in typed_schema(table))
-    return spark.read.schema(typed_ddl).parquet(typed_path).select(*columns)
+    return spark.read.schema(typed_ddl).parquet(f"{out_dir}/typed").select(*INGEST_KINDS[table][3])
 
 
 def typed_schema(table: str) -> list[tuple[str, str]]:
