@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.plans import analytics, audits, mixes, profiling, refresh, warehouse
+from ratekit.plans import analytics, audits, mixes, models, profiling, refresh, resolution, warehouse
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
 from ratekit.session import new_output_dir
@@ -565,3 +565,29 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def _short(table: str) -> str:
     return "enrollment" if table == ENROLLMENT_TABLE else "completion"
+
+
+# ---------------------------------------------------------------- resolution and models
+
+
+def school_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster school codes that share a normalized name within a district."""
+    return resolution.school_entity_resolution(*_raw(spark, data_dir))
+
+
+def suppression_imputation(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """Fit suppressed school cells to district roll-ups and school totals (IPF)."""
+    return models.suppression_imputation(*_raw(spark, data_dir), rounds=rounds)
+
+
+def suppressed_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict suppressed raw counts from a model trained on the known counts."""
+    return models.suppressed_count_model(*_raw(spark, data_dir))
+
+
+def rate_anomaly_model(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Score the newest year's rates against each entity and group's history."""
+    schools, districts = _directories(spark, data_dir)
+    return models.rate_anomaly_model(
+        report_by_entity(spark, data_dir), read_table(spark, data_dir, "value_data"), schools, districts, threshold
+    )
