@@ -10,6 +10,7 @@ the table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratekit.plans import analytics, audits, mixes, models, profiling, refresh, resolution, warehouse
 from ratekit.plans import ingest as ingest_plans
@@ -493,8 +494,6 @@ def value_data_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def school_directory_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add schools seen in the raw files but missing from the school directory."""
-    from pyspark.sql import functions as F
-
     path = out_dir or new_output_dir(spark, "school_directory_upsert")
     schools, _ = _directories(spark, data_dir)
     seen = warehouse.raw_school_entities(*_raw(spark, data_dir))
@@ -512,13 +511,24 @@ def district_directory_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     return warehouse.read_current(spark, path)
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_after: str | None = None
+) -> DataFrame | None:
     """The scheduled load, in restartable steps: ingest, report by year, directory merges, fact merge,
-    key checks.  A rerun of the same ``out_dir`` after a stop skips the steps that finished."""
-    from pyspark.sql import functions as F
+    key checks.  A rerun of the same ``out_dir`` after a stop skips the steps that finished.
 
+    ``stop_after`` names a step after which the run stops (returning None),
+    for running a load in parts.
+    """
     path = out_dir or new_output_dir(spark, "warehouse_load")
-    steps = warehouse.Steps(path)
+    steps = warehouse.Steps(path, stop_after)
+    try:
+        return _load_steps(spark, data_dir, path, steps)
+    except warehouse.StopRequested:
+        return None
+
+
+def _load_steps(spark: SparkSession, data_dir: str, path: str, steps) -> DataFrame:
     steps.run("ingest_enrollment", lambda: _ingest(spark, data_dir, ENROLLMENT_TABLE, f"{path}/enrollment"))
     steps.run("ingest_completion", lambda: _ingest(spark, data_dir, COMPLETION_TABLE, f"{path}/completion"))
 
