@@ -184,6 +184,11 @@ def rates_above_100(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rates_above_100(report_by_entity(spark, data_dir))
 
 
+def rate_confidence_intervals(spark: SparkSession, data_dir: str, z: float = 1.96) -> DataFrame:
+    """Wilson interval of every report rate."""
+    return analytics.rate_confidence_intervals(report_by_entity(spark, data_dir), z)
+
+
 def rate_distribution_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir))
 

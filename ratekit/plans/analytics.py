@@ -424,6 +424,31 @@ def rates_above_100(report: DataFrame) -> DataFrame:
     )
 
 
+def rate_confidence_intervals(report: DataFrame, z: float = 1.96) -> DataFrame:
+    """Wilson score interval of each rate, in percent, so small groups show their uncertainty.
+
+    The interval treats enrollees as successes out of completers; a rate
+    above 100 (more enrollees than completers) has no interval.
+    """
+    n = F.col("value_denominator").cast("double")
+    p = F.col("value_numerator").cast("double") / n
+    z2 = F.lit(z * z)
+    centre = (p + z2 / (2 * n)) / (1 + z2 / n)
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+    valid = (F.col("value_numerator") <= F.col("value_denominator")) & (n > 0)
+    return report.select(
+        "year",
+        "entity_type",
+        "state_id",
+        "breakdown",
+        "value_numerator",
+        "value_denominator",
+        "value",
+        F.when(valid, (centre - half) * 100.0).alias("lower"),
+        F.when(valid, (centre + half) * 100.0).alias("upper"),
+    )
+
+
 # ---------------------------------------------------------------- distributions and ranks
 
 
@@ -737,3 +762,18 @@ RATES_ABOVE_100_SQL = f"""
 SELECT year, entity_type, state_id, breakdown, value_numerator, value_denominator, value,
        value_numerator - value_denominator AS excess
 FROM {R} r WHERE value > 100"""
+
+RATE_CONFIDENCE_INTERVALS_SQL = f"""
+WITH r AS (
+  SELECT *, value_numerator::DOUBLE / value_denominator::DOUBLE AS p, value_denominator::DOUBLE AS n
+  FROM {R} x)
+SELECT year, entity_type, state_id, breakdown, value_numerator, value_denominator, value,
+       CASE WHEN value_numerator <= value_denominator AND n > 0 THEN
+         ((p + 3.8415999999999997 / (2 * n)) / (1 + 3.8415999999999997 / n)
+          - 1.96 * sqrt(p * (1 - p) / n + 3.8415999999999997 / (4 * n * n)) / (1 + 3.8415999999999997 / n)) * 100.0
+       END AS lower,
+       CASE WHEN value_numerator <= value_denominator AND n > 0 THEN
+         ((p + 3.8415999999999997 / (2 * n)) / (1 + 3.8415999999999997 / n)
+          + 1.96 * sqrt(p * (1 - p) / n + 3.8415999999999997 / (4 * n * n)) / (1 + 3.8415999999999997 / n)) * 100.0
+       END AS upper
+FROM r"""

@@ -16,7 +16,7 @@ collapsed result from a much smaller join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import percent_rate
@@ -55,15 +55,22 @@ def _report_columns(df: DataFrame, spec: RateSpec, file_name=None) -> DataFrame:
 
 
 def enrollment_sums(enrollment: DataFrame, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
-    """Numerator per report key: summed first-fall counts (NULL when all suppressed) and names."""
-    return (
+    """Numerator per report key: summed first-fall counts (NULL when all suppressed) and names.
+
+    Rows are first summed per key and name spelling with a hash aggregate,
+    which collapses them map-side; only that small result is then reduced to
+    one row per key with the smallest names (text minimums aggregate by
+    sorting, so they never see the raw rows).
+    """
+    per_spelling = (
         kept_enrollment(enrollment, spec)
-        .groupBy(*KEY_COLUMNS)
-        .agg(
-            F.sum("count").alias("value_numerator"),
-            F.min("DISTRICT_NAME").alias("district_name"),
-            F.min("SCHOOL_NAME").alias("school_name"),
-        )
+        .groupBy(*KEY_COLUMNS, "DISTRICT_NAME", "SCHOOL_NAME")
+        .agg(F.sum("count").alias("partial"))
+    )
+    return per_spelling.groupBy(*KEY_COLUMNS).agg(
+        F.sum("partial").alias("value_numerator"),
+        F.min("DISTRICT_NAME").alias("district_name"),
+        F.min("SCHOOL_NAME").alias("school_name"),
     )
 
 
@@ -92,26 +99,22 @@ def rate_report_by_entity(
 def _pooled_side(kept: DataFrame, count_alias: str, keep_entity: bool) -> DataFrame:
     """Distinct join keys of one side, each with the total of its (SCHOOL_NAME, group).
 
-    The name totals are computed with a grouped aggregate and joined back
-    (NULL names matching NULL), not with a window: a window puts a whole
-    name partition in one task, while the aggregate combines map-side and the
-    join back can be split by adaptive skew handling.
+    Raw rows are first reduced by a hash aggregate to one row per join key,
+    name and entity (map-side, so a hot name never reaches one task as raw
+    rows); the name totals are then a window sum over that reduced set, where
+    a partition holds one name's entities, not its rows.  NULL names form one
+    partition, as they form one group.
     """
     detail_cols = ["SCHOOL_YEAR", "dist_code", "sch_code", "breakdown", "SCHOOL_NAME"]
     if keep_entity:
         detail_cols += ["entity_type", "state_id", "DISTRICT_NAME"]
     detail = kept.groupBy(*detail_cols).agg(F.sum("count").alias("partial"))
-    totals = detail.groupBy("SCHOOL_NAME", "breakdown").agg(F.sum("partial").alias(count_alias))
-    t = totals.withColumnsRenamed({"SCHOOL_NAME": "t_name", "breakdown": "t_breakdown"})
-    joined = detail.join(
-        t,
-        detail["SCHOOL_NAME"].eqNullSafe(t["t_name"]) & (detail["breakdown"] == t["t_breakdown"]),
-        "inner",
-    )
+    by_name = Window.partitionBy("SCHOOL_NAME", "breakdown")
+    totals = detail.withColumn(count_alias, F.sum("partial").over(by_name))
     out = ["SCHOOL_YEAR", "dist_code", "sch_code", "breakdown", count_alias]
     if keep_entity:
         out += ["entity_type", "state_id", "DISTRICT_NAME", "SCHOOL_NAME"]
-    return joined.select(*out).distinct()
+    return totals.select(*out).distinct()
 
 
 def rate_report(
