@@ -175,26 +175,34 @@ def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
 def ingest(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> DataFrame:
     """Land ``raw`` into ``out_dir``/typed and ``out_dir``/quarantine; returns the typed table.
 
-    Only files absent from the ledger are processed.  The list of new files
-    is metadata (one name per delivered file), so it is gathered on the
-    driver and pushed into the scan as a filter.
+    Only files absent from the ledger are processed.  A first, narrow pass
+    (file name and the validated columns only) counts each new file's rows
+    and rejected rows; the list of new files is metadata (one row per
+    delivered file), so it is gathered on the driver and pushed into the scan
+    as a filter.  The full pass then writes the typed rows, and the
+    quarantine is scanned for only when some new file has rejected rows.
     """
+    required, with_cohort, _, _ = INGEST_KINDS[table]
     typed_path, quarantine_path, ledger_path = (f"{out_dir}/typed", f"{out_dir}/quarantine", f"{out_dir}/_ledger")
     done = _read_ledger(spark, ledger_path).filter(F.col("table_name") == table).select("file_name")
-    trimmed_name = [c for c in raw.columns if c.strip() == "file_name"]
-    file_col = F.col(f"`{trimmed_name[0]}`") if trimmed_name else F.lit(None)
+    checked = require_columns(raw, required, table)
     pending = (
-        raw.select(file_col.alias("file_name"))
-        .groupBy("file_name")
-        .agg(F.count("*").cast("bigint").alias("rows"))
+        checked.groupBy("file_name")
+        .agg(
+            F.count("*").cast("bigint").alias("rows"),
+            F.count_if(rejection_reason(with_cohort).isNotNull()).alias("rejected"),
+        )
         .join(done, "file_name", "left_anti")
     )
     new_files = pending.collect()
     if new_files:
         names = [r.file_name for r in new_files]
-        batch = raw.filter(file_col.isin(names))
-        valid, quarantined = split_rows(batch, table)
-        for df, path in ((valid, typed_path), (quarantined, quarantine_path)):
+        valid, quarantined = split_rows(checked.filter(F.col("file_name").isin(names)), table)
+        outputs = [(valid, typed_path)]
+        with_rejects = [r.file_name for r in new_files if r.rejected]
+        if with_rejects:
+            outputs.append((quarantined.filter(F.col("file_name").isin(with_rejects)), quarantine_path))
+        for df, path in outputs:
             (
                 df.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
