@@ -179,7 +179,9 @@ def joined_counts(
     """Every pairing of a kept enrollment row with a kept completion row on the report's join keys.
 
     Nothing is summed: m and n rows of a key give m x n output rows.  The
-    result is delivered sorted by student group.
+    result is delivered sorted by student group; rows of one group are
+    further ordered by year and codes, which lets the range partitioner of
+    the sort split a large group (All Students) across tasks.
     """
     e = kept_enrollment(enrollment, spec).select(
         "SCHOOL_YEAR",
@@ -213,7 +215,7 @@ def joined_counts(
             "enrolled",
             "completed",
         )
-        .orderBy("breakdown")
+        .orderBy("breakdown", "school_year", "district_code", "school_code")
     )
 
 
