@@ -26,8 +26,13 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_enrollment(spark, data_dir), read_completion(spark, data_dir)
 
 
-def report_by_entity(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
-    """The per-entity rate report over every school year of the raw tables (lazy, not written)."""
+def report_by_entity(
+    spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC, report_path: str | None = None
+) -> DataFrame:
+    """The per-entity rate report: read from ``report_path`` when it was published there (year
+    partitions, so year filters prune files), else computed lazily from the raw tables."""
+    if report_path:
+        return read_report(spark, report_path)
     e, c = _raw(spark, data_dir)
     return report_plans.rate_report_by_entity(e, c, spec)
 
@@ -126,91 +131,93 @@ def extreme_rates_sentences(
 # ---------------------------------------------------------------- summaries of the per-entity report
 
 
-def coverage_by_year(spark: SparkSession, data_dir: str, year: int = 2021, base: int = 365) -> DataFrame:
+def coverage_by_year(spark: SparkSession, data_dir: str, year: int = 2021, base: int = 365, report_path: str | None = None) -> DataFrame:
     """Report rows and mean rate per entity type, this year against last."""
-    return analytics.coverage_by_year(report_by_entity(spark, data_dir), year, base)
+    return analytics.coverage_by_year(report_by_entity(spark, data_dir, report_path=report_path), year, base)
 
 
-def coverage_sentences(spark: SparkSession, data_dir: str, year: int = 2021, base: int = 365) -> DataFrame:
+def coverage_sentences(
+    spark: SparkSession, data_dir: str, year: int = 2021, base: int = 365, report_path: str | None = None
+) -> DataFrame:
     """The third question's answer as one sentence per entity type."""
-    return analytics.coverage_sentences(coverage_by_year(spark, data_dir, year, base))
+    return analytics.coverage_sentences(coverage_by_year(spark, data_dir, year, base, report_path))
 
 
-def rate_range_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rate_range_by_school(report_by_entity(spark, data_dir))
+def rate_range_by_school(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.rate_range_by_school(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def conflicting_school_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.conflicting_school_names(report_by_entity(spark, data_dir))
+def conflicting_school_names(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.conflicting_school_names(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_extremes_by_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rate_extremes_by_breakdown(report_by_entity(spark, data_dir))
+def rate_extremes_by_breakdown(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.rate_extremes_by_breakdown(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_change_by_entity(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
-    return analytics.rate_change_by_entity(report_by_entity(spark, data_dir), year)
+def rate_change_by_entity(spark: SparkSession, data_dir: str, year: int = 2021, report_path: str | None = None) -> DataFrame:
+    return analytics.rate_change_by_entity(report_by_entity(spark, data_dir, report_path=report_path), year)
 
 
-def rate_gaps_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rate_gaps_by_group(report_by_entity(spark, data_dir))
+def rate_gaps_by_group(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.rate_gaps_by_group(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def state_summary_by_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.state_summary_by_breakdown(report_by_entity(spark, data_dir))
+def state_summary_by_breakdown(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.state_summary_by_breakdown(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def district_summary_from_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.district_summary_from_schools(report_by_entity(spark, data_dir))
+def district_summary_from_schools(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.district_summary_from_schools(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def multi_year_rate(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    return analytics.multi_year_rate(report_by_entity(spark, data_dir), year)
+def multi_year_rate(spark: SparkSession, data_dir: str, year: int = 2022, report_path: str | None = None) -> DataFrame:
+    return analytics.multi_year_rate(report_by_entity(spark, data_dir, report_path=report_path), year)
 
 
-def breakdown_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.breakdown_coverage(report_by_entity(spark, data_dir))
+def breakdown_coverage(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.breakdown_coverage(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def entity_coverage_change(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
-    return analytics.entity_coverage_change(report_by_entity(spark, data_dir), year)
+def entity_coverage_change(spark: SparkSession, data_dir: str, year: int = 2021, report_path: str | None = None) -> DataFrame:
+    return analytics.entity_coverage_change(report_by_entity(spark, data_dir, report_path=report_path), year)
 
 
-def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.entity_history(report_by_entity(spark, data_dir))
+def entity_history(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.entity_history(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rates_above_100(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rates_above_100(report_by_entity(spark, data_dir))
+def rates_above_100(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.rates_above_100(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_confidence_intervals(spark: SparkSession, data_dir: str, z: float = 1.96) -> DataFrame:
+def rate_confidence_intervals(spark: SparkSession, data_dir: str, z: float = 1.96, report_path: str | None = None) -> DataFrame:
     """Wilson interval of every report rate."""
-    return analytics.rate_confidence_intervals(report_by_entity(spark, data_dir), z)
+    return analytics.rate_confidence_intervals(report_by_entity(spark, data_dir, report_path=report_path), z)
 
 
-def rate_distribution_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir))
+def rate_distribution_histogram(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def top_districts_by_enrolled(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return analytics.top_districts_by_enrolled(report_by_entity(spark, data_dir), n)
+def top_districts_by_enrolled(spark: SparkSession, data_dir: str, n: int = 10, report_path: str | None = None) -> DataFrame:
+    return analytics.top_districts_by_enrolled(report_by_entity(spark, data_dir, report_path=report_path), n)
 
 
-def school_rank_within_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.school_rank_within_district(report_by_entity(spark, data_dir))
+def school_rank_within_district(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.school_rank_within_district(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    return analytics.rate_outliers(report_by_entity(spark, data_dir), k)
+def rate_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, report_path: str | None = None) -> DataFrame:
+    return analytics.rate_outliers(report_by_entity(spark, data_dir, report_path=report_path), k)
 
 
-def approx_schools_with_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_schools_with_rate(report_by_entity(spark, data_dir))
+def approx_schools_with_rate(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.approx_schools_with_rate(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rate_percentiles(report_by_entity(spark, data_dir))
+def rate_percentiles(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    return analytics.rate_percentiles(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def completion_status_mix(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:

@@ -40,3 +40,10 @@ def sorted_rows(df_or_rows):
     """Rows as tuples in a total order that tolerates NULLs, for order-insensitive comparisons."""
     rows = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
     return sorted((tuple(r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def rounded_rows(df, digits: int = 9):
+    """``sorted_rows`` with doubles rounded, for results whose float sums depend on partitioning."""
+    return sorted_rows(
+        [tuple(round(x, digits) if isinstance(x, float) else x for x in r) for r in df.collect()]
+    )

@@ -8,7 +8,7 @@ and a completion header with a trailing space.
 
 from __future__ import annotations
 
-from helpers import sorted_rows
+from helpers import rounded_rows, sorted_rows
 
 from pyspark.sql import functions as F
 
@@ -133,3 +133,12 @@ def test_per_entity_report_is_unique_on_its_key_and_survives_repartitioning(spar
     assert report.groupBy(*key).count().filter("count > 1").count() == 0
     again = rate_report_by_entity(e.repartition(13, "SCHOOL_NAME"), c.repartition(3))
     assert sorted_rows(report) == sorted_rows(again)
+
+
+def test_jobs_read_a_published_report_like_the_computed_one(spark, sf0001, tmp_path):
+    from ratekit import jobs
+
+    path = str(tmp_path / "report")
+    jobs.rate_report_by_entity(spark, sf0001, out_dir=path)
+    for job in (jobs.coverage_by_year, jobs.rate_change_by_entity, jobs.rate_outliers, jobs.coverage_sentences):
+        assert rounded_rows(job(spark, sf0001, report_path=path)) == rounded_rows(job(spark, sf0001)), job.__name__
