@@ -196,6 +196,18 @@ def rate_confidence_intervals(spark: SparkSession, data_dir: str, z: float = 1.9
     return analytics.rate_confidence_intervals(report_by_entity(spark, data_dir, report_path=report_path), z)
 
 
+def small_cell_rates(
+    spark: SparkSession, data_dir: str, min_students: int = 10, report_path: str | None = None
+) -> DataFrame:
+    """Share of report rows per year, entity type and group resting on fewer than ``min_students``."""
+    return analytics.small_cell_rates(report_by_entity(spark, data_dir, report_path=report_path), min_students)
+
+
+def cohort_completion_rates(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
+    """Four- to seven-year completion rates per entity, group and cohort."""
+    return mixes.cohort_completion_rates(read_completion(spark, data_dir), spec)
+
+
 def rate_distribution_histogram(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir, report_path=report_path))
 

@@ -449,6 +449,23 @@ def rate_confidence_intervals(report: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
+def small_cell_rates(report: DataFrame, min_students: int = 10) -> DataFrame:
+    """Report rows whose denominator is below a publication minimum, per year, entity type and group.
+
+    rows counts the group's report rows, small_rows those with fewer than
+    ``min_students`` completers, small_share their fraction.
+    """
+    small = F.col("value_denominator") < F.lit(min_students)
+    return (
+        report.groupBy("year", "entity_type", "breakdown")
+        .agg(
+            F.count("*").cast("bigint").alias("rows"),
+            F.count_if(small).cast("bigint").alias("small_rows"),
+        )
+        .withColumn("small_share", F.col("small_rows").cast("double") / F.col("rows").cast("double"))
+    )
+
+
 # ---------------------------------------------------------------- distributions and ranks
 
 
@@ -777,3 +794,9 @@ SELECT year, entity_type, state_id, breakdown, value_numerator, value_denominato
           + 1.96 * sqrt(p * (1 - p) / n + 3.8415999999999997 / (4 * n * n)) / (1 + 3.8415999999999997 / n)) * 100.0
        END AS upper
 FROM r"""
+
+SMALL_CELL_RATES_SQL = f"""
+SELECT year, entity_type, breakdown, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE value_denominator < 10)::BIGINT AS small_rows,
+       (count(*) FILTER (WHERE value_denominator < 10))::DOUBLE / count(*)::DOUBLE AS small_share
+FROM {R} r GROUP BY ALL"""
