@@ -144,50 +144,62 @@ def coverage_sentences(
 
 
 def rate_range_by_school(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Lowest and highest rate per exact school name, year and group, with how many entities share the name."""
     return analytics.rate_range_by_school(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def conflicting_school_names(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """School names carried by two or more school codes in a year, with those codes."""
     return analytics.conflicting_school_names(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def rate_extremes_by_breakdown(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Per year and group, the lowest and highest school rate and the lowest code holding each."""
     return analytics.rate_extremes_by_breakdown(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def rate_change_by_entity(spark: SparkSession, data_dir: str, year: int = 2021, report_path: str | None = None) -> DataFrame:
+    """Each entity and group's rate last year and this year, and the change in points."""
     return analytics.rate_change_by_entity(report_by_entity(spark, data_dir, report_path=report_path), year)
 
 
 def rate_gaps_by_group(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Each group's rate minus the same entity's All Students rate, per year."""
     return analytics.rate_gaps_by_group(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def state_summary_by_breakdown(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Statewide pooled and mean school rate and school count per year and group, from school rows."""
     return analytics.state_summary_by_breakdown(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def district_summary_from_schools(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """School rates rolled up to their district beside the district's own reported rate."""
     return analytics.district_summary_from_schools(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def multi_year_rate(spark: SparkSession, data_dir: str, year: int = 2022, report_path: str | None = None) -> DataFrame:
+    """Three-year pooled rate per entity and group, steadier for small groups."""
     return analytics.multi_year_rate(report_by_entity(spark, data_dir, report_path=report_path), year)
 
 
 def breakdown_coverage(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Share of entities with an All Students rate that also have a rate for each group."""
     return analytics.breakdown_coverage(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def entity_coverage_change(spark: SparkSession, data_dir: str, year: int = 2021, report_path: str | None = None) -> DataFrame:
+    """Entities that gained or lost report rows between last year and this year."""
     return analytics.entity_coverage_change(report_by_entity(spark, data_dir, report_path=report_path), year)
 
 
 def entity_history(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Per entity: first and last report year, years present and the years missing in between."""
     return analytics.entity_history(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def rates_above_100(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Report rows with more enrollees than completers (rate above 100), with the excess."""
     return analytics.rates_above_100(report_by_entity(spark, data_dir, report_path=report_path))
 
 
@@ -209,26 +221,32 @@ def cohort_completion_rates(spark: SparkSession, data_dir: str, spec: RateSpec =
 
 
 def rate_distribution_histogram(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """School rates in ten-point bins per year and group."""
     return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def top_districts_by_enrolled(spark: SparkSession, data_dir: str, n: int = 10, report_path: str | None = None) -> DataFrame:
+    """The districts with the most first-fall enrollees per year (All Students)."""
     return analytics.top_districts_by_enrolled(report_by_entity(spark, data_dir, report_path=report_path), n)
 
 
 def school_rank_within_district(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Each school's rate rank among its district's schools per year and group."""
     return analytics.school_rank_within_district(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def rate_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, report_path: str | None = None) -> DataFrame:
+    """School rates outside the interquartile fences of their year and group."""
     return analytics.rate_outliers(report_by_entity(spark, data_dir, report_path=report_path), k)
 
 
 def approx_schools_with_rate(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Approximate distinct schools with a rate per year and group (HLL sketches)."""
     return analytics.approx_schools_with_rate(report_by_entity(spark, data_dir, report_path=report_path))
 
 
 def rate_percentiles(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Approximate quartiles and 90th percentile of school rates per year and group."""
     return analytics.rate_percentiles(report_by_entity(spark, data_dir, report_path=report_path))
 
 
@@ -296,54 +314,67 @@ def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, suppressed rows and zero rows per raw table, school year, entity type and label."""
     return audits.suppression_profile(*_raw(spark, data_dir))
 
 
 def breakdown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw group labels outside the reported list, with counts and the label each most likely means."""
     return audits.breakdown_label_audit(*_raw(spark, data_dir))
 
 
 def school_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School codes spelled more than one way, and whether the spellings differ only cosmetically."""
     return audits.school_name_variants(*_raw(spark, data_dir))
 
 
 def code_standardization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw district and school code forms that padding fills, cuts, rewrites or keeps pre-padded."""
     return audits.code_standardization_audit(*_raw(spark, data_dir))
 
 
 def cohort_timeframe_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion rows whose cohort does not fit their school year and timeframe."""
     return audits.cohort_timeframe_mismatch(read_completion(spark, data_dir))
 
 
 def group_category_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group labels seen under more than one category or with rows missing their category."""
     return audits.group_category_check(*_raw(spark, data_dir))
 
 
 def late_row_audit(spark: SparkSession, data_dir: str, grace_days: float = 7.0) -> DataFrame:
+    """Rows landed later than the grace period after each school year's first row, and how late."""
     return audits.late_row_audit(*_raw(spark, data_dir), grace_days)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, school years, landing window and suppressed rows."""
     return audits.file_manifest(*_raw(spark, data_dir))
 
 
 def district_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's reported count against the sum of its schools' counts, per side."""
     return audits.district_rollup_check(*_raw(spark, data_dir))
 
 
 def statewide_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported statewide count against the sum of the district roll-ups, per side."""
     return audits.statewide_rollup_check(*_raw(spark, data_dir))
 
 
 def count_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, kept rows, usable keys, matched keys and report rows per school year."""
     return audits.count_funnel(*_raw(spark, data_dir))
 
 
 def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report keys with kept rows on only one side of the enrollment-completion join."""
     return audits.unmatched_join_keys(*_raw(spark, data_dir))
 
 
 def late_rows_impact(spark: SparkSession, data_dir: str, grace_days: float = 7.0) -> DataFrame:
+    """Report figures that change once late supplement rows are counted."""
     return audits.late_rows_impact(*_raw(spark, data_dir), grace_days)
 
 
@@ -481,10 +512,12 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_coverage_by_year(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Stored fact rows and mean rate per entity type, this year against last."""
     return warehouse.warehouse_coverage_by_year(read_table(spark, data_dir, "value_data"), year)
 
 
 def value_data_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fact rows whose rate disagrees with their own numerator and denominator."""
     return warehouse.value_data_rate_check(read_table(spark, data_dir, "value_data"))
 
 
