@@ -220,6 +220,11 @@ def cohort_completion_rates(spark: SparkSession, data_dir: str, spec: RateSpec =
     return mixes.cohort_completion_rates(read_completion(spark, data_dir), spec)
 
 
+def institution_level_mix(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
+    """Share of enrollees per institution level and its change from the year before."""
+    return mixes.institution_level_mix(read_enrollment(spark, data_dir), spec)
+
+
 def rate_distribution_histogram(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """School rates in ten-point bins per year and group."""
     return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir, report_path=report_path))
