@@ -131,7 +131,10 @@ def extreme_rates_sentences(
 # ---------------------------------------------------------------- summaries of the per-entity report
 
 
-def coverage_by_year(spark: SparkSession, data_dir: str, year: int = 2021, base: int = 365, report_path: str | None = None) -> DataFrame:
+def coverage_by_year(
+    spark: SparkSession, data_dir: str,
+    year: int = 2021, base: int = 365, report_path: str | None = None,
+) -> DataFrame:
     """Report rows and mean rate per entity type, this year against last."""
     return analytics.coverage_by_year(report_by_entity(spark, data_dir, report_path=report_path), year, base)
 
@@ -153,12 +156,18 @@ def conflicting_school_names(spark: SparkSession, data_dir: str, report_path: st
     return analytics.conflicting_school_names(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_extremes_by_breakdown(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def rate_extremes_by_breakdown(
+    spark: SparkSession, data_dir: str,
+    report_path: str | None = None,
+) -> DataFrame:
     """Per year and group, the lowest and highest school rate and the lowest code holding each."""
     return analytics.rate_extremes_by_breakdown(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_change_by_entity(spark: SparkSession, data_dir: str, year: int = 2021, report_path: str | None = None) -> DataFrame:
+def rate_change_by_entity(
+    spark: SparkSession, data_dir: str,
+    year: int = 2021, report_path: str | None = None,
+) -> DataFrame:
     """Each entity and group's rate last year and this year, and the change in points."""
     return analytics.rate_change_by_entity(report_by_entity(spark, data_dir, report_path=report_path), year)
 
@@ -168,17 +177,26 @@ def rate_gaps_by_group(spark: SparkSession, data_dir: str, report_path: str | No
     return analytics.rate_gaps_by_group(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def state_summary_by_breakdown(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def state_summary_by_breakdown(
+    spark: SparkSession, data_dir: str,
+    report_path: str | None = None,
+) -> DataFrame:
     """Statewide pooled and mean school rate and school count per year and group, from school rows."""
     return analytics.state_summary_by_breakdown(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def district_summary_from_schools(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def district_summary_from_schools(
+    spark: SparkSession, data_dir: str,
+    report_path: str | None = None,
+) -> DataFrame:
     """School rates rolled up to their district beside the district's own reported rate."""
     return analytics.district_summary_from_schools(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def multi_year_rate(spark: SparkSession, data_dir: str, year: int = 2022, report_path: str | None = None) -> DataFrame:
+def multi_year_rate(
+    spark: SparkSession, data_dir: str,
+    year: int = 2022, report_path: str | None = None,
+) -> DataFrame:
     """Three-year pooled rate per entity and group, steadier for small groups."""
     return analytics.multi_year_rate(report_by_entity(spark, data_dir, report_path=report_path), year)
 
@@ -188,7 +206,10 @@ def breakdown_coverage(spark: SparkSession, data_dir: str, report_path: str | No
     return analytics.breakdown_coverage(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def entity_coverage_change(spark: SparkSession, data_dir: str, year: int = 2021, report_path: str | None = None) -> DataFrame:
+def entity_coverage_change(
+    spark: SparkSession, data_dir: str,
+    year: int = 2021, report_path: str | None = None,
+) -> DataFrame:
     """Entities that gained or lost report rows between last year and this year."""
     return analytics.entity_coverage_change(report_by_entity(spark, data_dir, report_path=report_path), year)
 
@@ -203,7 +224,10 @@ def rates_above_100(spark: SparkSession, data_dir: str, report_path: str | None
     return analytics.rates_above_100(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_confidence_intervals(spark: SparkSession, data_dir: str, z: float = 1.96, report_path: str | None = None) -> DataFrame:
+def rate_confidence_intervals(
+    spark: SparkSession, data_dir: str,
+    z: float = 1.96, report_path: str | None = None,
+) -> DataFrame:
     """Wilson interval of every report rate."""
     return analytics.rate_confidence_intervals(report_by_entity(spark, data_dir, report_path=report_path), z)
 
@@ -225,22 +249,34 @@ def institution_level_mix(spark: SparkSession, data_dir: str, spec: RateSpec = D
     return mixes.institution_level_mix(read_enrollment(spark, data_dir), spec)
 
 
-def rate_distribution_histogram(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def rate_distribution_histogram(
+    spark: SparkSession, data_dir: str,
+    report_path: str | None = None,
+) -> DataFrame:
     """School rates in ten-point bins per year and group."""
     return analytics.rate_distribution_histogram(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def top_districts_by_enrolled(spark: SparkSession, data_dir: str, n: int = 10, report_path: str | None = None) -> DataFrame:
+def top_districts_by_enrolled(
+    spark: SparkSession, data_dir: str,
+    n: int = 10, report_path: str | None = None,
+) -> DataFrame:
     """The districts with the most first-fall enrollees per year (All Students)."""
     return analytics.top_districts_by_enrolled(report_by_entity(spark, data_dir, report_path=report_path), n)
 
 
-def school_rank_within_district(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def school_rank_within_district(
+    spark: SparkSession, data_dir: str,
+    report_path: str | None = None,
+) -> DataFrame:
     """Each school's rate rank among its district's schools per year and group."""
     return analytics.school_rank_within_district(report_by_entity(spark, data_dir, report_path=report_path))
 
 
-def rate_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, report_path: str | None = None) -> DataFrame:
+def rate_outliers(
+    spark: SparkSession, data_dir: str,
+    k: float = 1.5, report_path: str | None = None,
+) -> DataFrame:
     """School rates outside the interquartile fences of their year and group."""
     return analytics.rate_outliers(report_by_entity(spark, data_dir, report_path=report_path), k)
 

@@ -58,7 +58,8 @@ def running_totals(enrollment: DataFrame, completion: DataFrame, spec: RateSpec
 
 def report_rows(totals: DataFrame, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
     """Report rows from running totals: keys with both sides, a numerator and a positive denominator."""
-    ready = totals.filter(F.col("value_numerator").isNotNull() & (F.col("value_denominator") > 0)).withColumn("value", percent_rate("value_numerator", "value_denominator"))
+    ready = totals.filter(F.col("value_numerator").isNotNull() & (F.col("value_denominator") > 0))
+    ready = ready.withColumn("value", percent_rate("value_numerator", "value_denominator"))
     return _report_columns(ready, spec)
 
 
@@ -124,5 +125,6 @@ def streaming_rate_report(
     spec: RateSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Run the report stream over everything landed so far and return the current report."""
-    run_rate_stream(spark, enrollment_location, completion_location, out_dir, max_files_per_trigger, spec).awaitTermination()
+    query = run_rate_stream(spark, enrollment_location, completion_location, out_dir, max_files_per_trigger, spec)
+    query.awaitTermination()
     return read_report(spark, f"{out_dir}/report")

@@ -50,7 +50,7 @@ def test_label_audit_suggests_the_reported_label(spark):
 
 
 def test_name_variants_tell_cosmetic_from_real_differences(spark):
-    nfd = "Crève Coeur High"  # made-up name in decomposed Unicode
+    nfd = unicodedata.normalize("NFD", "Cr\u00e8ve Coeur High")  # made-up name in decomposed Unicode
     rows = [
         enrollment_row(school_name="Crève Coeur High"),
         enrollment_row(school_name=nfd),
