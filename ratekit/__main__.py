@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ratekit import jobs
+from ratekit.sources.report_io import write_table
 
 
 def _job_names() -> list[str]:
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.show:
         result.show(50, truncate=False)
     elif args.out and not publishes:
-        result.write.mode("overwrite").parquet(args.out)
+        write_table(result, args.out)
     return 0
 
 

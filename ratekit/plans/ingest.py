@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ratekit.functions.columns import digit_count
 from ratekit.plans.audits import require_columns
 from ratekit.plans.validation import rejection_reason, rejection_reason_sql, strip_ws
+from ratekit.sources.report_io import write_table
 from ratekit.spec import (
     COMPLETION_REQUIRED,
     COMPLETION_TABLE,
@@ -203,12 +204,7 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> Dat
         if with_rejects:
             outputs.append((quarantined.filter(F.col("file_name").isin(with_rejects)), quarantine_path))
         for df, path in outputs:
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_name")
-                .parquet(path)
-            )
+            write_table(df, path, partition_by=["file_name"])
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         spark.createDataFrame(
             [(table, r.file_name, r.rows, now) for r in new_files], LEDGER_DDL

@@ -49,3 +49,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     base = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
+
+
+OUTPUT_MARKER = "_ratekit_output"
+
+
+class ForeignOutputError(RuntimeError):
+    """An output location holds data that this library did not write; it is never replaced."""
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only when it is absent, empty, or an earlier output of this library.
+
+    Writes that replace earlier output go through this check, so data the
+    library did not write itself is never deleted by an overwrite.  Hidden
+    entries (``_temporary`` of an interrupted write, ``_SUCCESS``) are not
+    data, so an interrupted output can be written again.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return
+    if not fs.getFileStatus(hpath).isDirectory():
+        raise ForeignOutputError(f"{path} is a file, not an output folder of this library")
+    if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, OUTPUT_MARKER)):
+        return
+    visible = [st for st in fs.listStatus(hpath) if not st.getPath().getName().startswith(("_", "."))]
+    if visible:
+        raise ForeignOutputError(f"{path} holds data this library did not write; choose another location")
+
+
+def mark_output(spark: SparkSession, path: str) -> None:
+    """Leave the marker that makes ``path`` replaceable by later runs (hidden from table readers)."""
+    fs, hpath = _fs_path(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, OUTPUT_MARKER)
+    if not fs.exists(marker):
+        fs.create(marker, True).close()

@@ -12,18 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratekit.session import check_replaceable, mark_output
 from ratekit.spec import REPORT_COLUMNS, REPORT_DDL
 
 
 def write_table(
     df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] | None = None,
-    mode: str = "overwrite",
+    fmt: str = "parquet", options: dict[str, object] | None = None,
 ) -> None:
-    """Write a table as Parquet, replacing earlier output (only the written partitions when partitioned)."""
-    writer = df.write.mode(mode)
+    """Write a table, replacing earlier output (only the written partitions when partitioned).
+
+    Only an absent or empty location, or an earlier output of this library,
+    is replaced; anything else raises ``ForeignOutputError``.
+    """
+    spark = df.sparkSession
+    check_replaceable(spark, path)
+    if partition_by:
+        # Partitioned writes keep the folder, so claiming it first covers a run that stops mid-write.
+        mark_output(spark, path)
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.save(path)
+    mark_output(spark, path)
 
 
 def read_with_schema(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> DataFrame:
@@ -64,12 +75,11 @@ def export_report_text(report: DataFrame, path: str) -> DataFrame:
     """
     ordered = report.select(*REPORT_COLUMNS).orderBy(*export_order())
     text = stringify_columns(ordered)
-    (
-        text.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    write_table(
+        text,
+        path,
+        fmt="csv",
+        options={"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     )
     return text
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratekit.plans.ingest import INGEST_KINDS, split_rows, typed_schema
+from ratekit.sources.report_io import write_table
 
 
 def stream_source(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None):
@@ -40,8 +41,8 @@ def stream_source(spark: SparkSession, location: str, table: str, max_files_per_
 def _write_batch(table: str, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         valid, quarantined = split_rows(batch, table)
-        valid.write.mode("overwrite").parquet(f"{out_dir}/typed/batch_id={batch_id}")
-        quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        write_table(valid, f"{out_dir}/typed/batch_id={batch_id}")
+        write_table(quarantined, f"{out_dir}/quarantine/batch_id={batch_id}")
 
     return write
 

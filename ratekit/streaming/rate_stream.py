@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ratekit.functions.columns import percent_rate
 from ratekit.plans.prepare import KEY_COLUMNS, completion_filter, enrollment_filter, tag_rows
 from ratekit.plans.report import _report_columns
-from ratekit.sources.report_io import read_report
+from ratekit.sources.report_io import read_report, write_table
 from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateSpec
 from ratekit.streaming.ingest_stream import stream_source
 
@@ -82,14 +82,8 @@ def _merge_batch(out_dir: str, spec: RateSpec):
         else:
             merged = fresh
         staging = f"{out_dir}/_staging/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            session.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(result_path)
-        )
+        write_table(merged, staging)
+        write_table(session.read.parquet(staging), result_path, partition_by=["year"])
         updates.unpersist()
 
     return merge

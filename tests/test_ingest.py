@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from helpers import completion_df, completion_row, enrollment_df, enrollment_row, sorted_rows
 from ratekit.plans import ingest
 from ratekit.plans.audits import MissingColumnsError, require_columns, schema_validation
+from ratekit.sources.report_io import write_table
 from ratekit.spec import COMPLETION_TABLE, ENROLLMENT_TABLE
 
 
@@ -78,9 +79,7 @@ def test_a_stop_between_data_and_ledger_does_not_duplicate_a_file(spark):
     out = tempfile.mkdtemp(prefix="ingest-")
     valid, _ = ingest.split_rows(raw, ENROLLMENT_TABLE)
     # Simulate a run that wrote its rows but stopped before recording the file.
-    valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(
-        f"{out}/typed"
-    )
+    write_table(valid, f"{out}/typed", partition_by=["file_name"])
     result = ingest.ingest(spark, raw, ENROLLMENT_TABLE, out)
     assert result.count() == valid.count()
 
