@@ -16,7 +16,7 @@ from ratekit.plans import analytics, audits, mixes, models, profiling, refresh,
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
 from ratekit.session import new_output_dir
-from ratekit.sources.raw import read_completion, read_enrollment, read_table, table_path
+from ratekit.sources.raw import read_completion, read_enrollment, read_landed_csv, read_table, table_path
 from ratekit.sources.report_io import export_report_text, read_report, read_text_export, write_table
 from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateSpec
 from ratekit.streaming import ingest_stream, rate_stream
@@ -422,19 +422,35 @@ def late_rows_impact(spark: SparkSession, data_dir: str, grace_days: float = 7.0
 # ---------------------------------------------------------------- ingest, streams, refresh, storage
 
 
-def _ingest(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, table: str, out_dir: str | None, source_format: str = "parquet"
+) -> DataFrame:
     path = out_dir or new_output_dir(spark, f"{table}_ingest")
-    return ingest_plans.ingest(spark, read_table(spark, data_dir, table), table, path)
+    if source_format == "csv":
+        raw = read_landed_csv(spark, f"{data_dir}/{table}")
+    else:
+        raw = read_table(spark, data_dir, table)
+    return ingest_plans.ingest(spark, raw, table, path)
+
 
+def enrollment_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source_format: str = "parquet"
+) -> DataFrame:
+    """Land enrollment rows as a typed table with a quarantine; rerun-safe per delivered file.
 
-def enrollment_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land enrollment rows as a typed table with a quarantine; rerun-safe per delivered file."""
-    return _ingest(spark, data_dir, ENROLLMENT_TABLE, out_dir)
+    With ``source_format="csv"`` the rows are the agency CSV files in ``data_dir``/postsecondary_enrollment.
+    """
+    return _ingest(spark, data_dir, ENROLLMENT_TABLE, out_dir, source_format)
 
 
-def completion_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land completion rows as a typed table with a quarantine; rerun-safe per delivered file."""
-    return _ingest(spark, data_dir, COMPLETION_TABLE, out_dir)
+def completion_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source_format: str = "parquet"
+) -> DataFrame:
+    """Land completion rows as a typed table with a quarantine; rerun-safe per delivered file.
+
+    With ``source_format="csv"`` the rows are the agency CSV files in ``data_dir``/hs_completion.
+    """
+    return _ingest(spark, data_dir, COMPLETION_TABLE, out_dir, source_format)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

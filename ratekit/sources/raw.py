@@ -85,7 +85,16 @@ def csv_scan(
 
 
 def with_file_lineage(df: DataFrame) -> DataFrame:
-    """Add file_name from the scan's file metadata when a raw file lacks the lineage column."""
-    if "file_name" in df.columns:
-        return df
-    return df.withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+    """Add the lineage columns a landing zone records, from the scan's file metadata, when absent:
+    file_name (the delivered file's name) and ingested_at (when the file landed)."""
+    if "file_name" not in [c.strip() for c in df.columns]:
+        df = df.withColumn("file_name", F.col("_metadata.file_name"))
+    if "ingested_at" not in [c.strip() for c in df.columns]:
+        df = df.withColumn("ingested_at", F.col("_metadata.file_modification_time"))
+    return df
+
+
+def read_landed_csv(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
+    """Agency CSV deliveries under ``location`` as a raw table: every column text, headers as
+    delivered (the ingest trims them), plus file_name and ingested_at from the files."""
+    return with_file_lineage(csv_scan(spark, location, multiline=multiline))
