@@ -464,7 +464,7 @@ def enrollment_stream_ingest(
     """Ingest landed enrollment files as a stream (resumable from its checkpoint)."""
     path = out_dir or new_output_dir(spark, "enrollment_stream")
     return ingest_stream.stream_ingest(
-        spark, table_path(data_dir, ENROLLMENT_TABLE), ENROLLMENT_TABLE, path, max_files_per_trigger
+        spark, table_path(data_dir, ENROLLMENT_TABLE, spark), ENROLLMENT_TABLE, path, max_files_per_trigger
     )
 
 
@@ -474,7 +474,7 @@ def completion_stream_ingest(
     """Ingest landed completion files as a stream (resumable from its checkpoint)."""
     path = out_dir or new_output_dir(spark, "completion_stream")
     return ingest_stream.stream_ingest(
-        spark, table_path(data_dir, COMPLETION_TABLE), COMPLETION_TABLE, path, max_files_per_trigger
+        spark, table_path(data_dir, COMPLETION_TABLE, spark), COMPLETION_TABLE, path, max_files_per_trigger
     )
 
 
@@ -485,8 +485,8 @@ def streaming_rate_report(
     path = out_dir or new_output_dir(spark, "streaming_rate_report")
     return rate_stream.streaming_rate_report(
         spark,
-        table_path(data_dir, ENROLLMENT_TABLE),
-        table_path(data_dir, COMPLETION_TABLE),
+        table_path(data_dir, ENROLLMENT_TABLE, spark),
+        table_path(data_dir, COMPLETION_TABLE, spark),
         path,
         max_files_per_trigger,
     )
@@ -635,7 +635,7 @@ def warehouse_load(
     for running a load in parts.
     """
     path = out_dir or new_output_dir(spark, "warehouse_load")
-    steps = warehouse.Steps(path, stop_after)
+    steps = warehouse.Steps(spark, path, stop_after)
     try:
         return _load_steps(spark, data_dir, path, steps)
     except warehouse.StopRequested:

@@ -39,8 +39,7 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     base = shared_dir(spark)
     path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    fs_mkdirs(spark, path)
     return path
 
 
@@ -90,3 +89,41 @@ def mark_output(spark: SparkSession, path: str) -> None:
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, OUTPUT_MARKER)
     if not fs.exists(marker):
         fs.create(marker, True).close()
+
+
+# Small control files (pointers, watermarks, step markers) on the shared storage.  They go through
+# the Hadoop FileSystem of the path, so the same code works on local disks, HDFS or object stores.
+
+
+def fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def fs_is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def fs_mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def fs_create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create (or rewrite) a small file with ``text``."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def fs_list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist), hidden ones excluded."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n for n in names if not n.startswith("."))

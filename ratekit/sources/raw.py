@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from ratekit.session import fs_exists
 from ratekit.spec import (
     COMPLETION_COLUMNS,
     COMPLETION_TABLE,
@@ -24,17 +25,17 @@ from ratekit.spec import (
 LINEAGE_TIMESTAMP = "ingested_at"
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """Location of table ``name`` under ``data_dir``: ``name.parquet`` if present, else ``name``."""
-    candidate = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(data_dir, name)
+    candidate = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if spark is not None:
+        return candidate if fs_exists(spark, candidate) else f"{data_dir.rstrip('/')}/{name}"
+    return candidate if os.path.exists(candidate) else f"{data_dir.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table by name from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name, spark))
 
 
 def read_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ every row exactly once whatever the batch sizes.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratekit.plans.ingest import INGEST_KINDS, split_rows, typed_schema
+from ratekit.session import fs_exists, fs_is_file
 from ratekit.sources.report_io import write_table
 
 
@@ -25,8 +24,8 @@ def stream_source(spark: SparkSession, location: str, table: str, max_files_per_
     The stored schema comes from the files' footers (metadata only) and is
     declared to the stream, so no inference runs per batch.
     """
-    if os.path.isfile(location):
-        folder, glob = os.path.dirname(location), os.path.basename(location)
+    if fs_is_file(spark, location):
+        folder, glob = location.rsplit("/", 1)
     else:
         folder, glob = location, None
     schema: StructType = spark.read.parquet(location).schema
@@ -76,7 +75,7 @@ def read_stream_output(spark: SparkSession, out_dir: str, table: str, part: str
     if part == "typed":
         ddl = ", ".join(f"{c} {t}" for c, t in typed_schema(table)) + ", batch_id bigint"
         path = f"{out_dir}/typed"
-        if not os.path.exists(path) and "://" not in path:
+        if not fs_exists(spark, path):
             return spark.createDataFrame([], ddl).select(*columns)
         return spark.read.schema(ddl).parquet(path).select(*columns)
     return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")

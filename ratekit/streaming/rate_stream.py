@@ -13,14 +13,13 @@ after a stop gives the same table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import percent_rate
 from ratekit.plans.prepare import KEY_COLUMNS, completion_filter, enrollment_filter, tag_rows
 from ratekit.plans.report import _report_columns
+from ratekit.session import fs_exists
 from ratekit.sources.report_io import read_report, write_table
 from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateSpec
 from ratekit.streaming.ingest_stream import stream_source
@@ -75,7 +74,7 @@ def _merge_batch(out_dir: str, spec: RateSpec):
             return
         touched = updates.select(*KEY_COLUMNS)
         fresh = report_rows(updates, spec)
-        if os.path.exists(result_path) or "://" in result_path:
+        if fs_exists(session, result_path):
             current = read_report(session, result_path).filter(F.col("year").isin(years))
             kept = current.join(touched, list(KEY_COLUMNS), "left_anti")
             merged = kept.unionByName(fresh)
