@@ -57,13 +57,24 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("copies"))
 
 
-def null_and_duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: table, position, name, type, NULL count and the table's duplicate count."""
+def null_and_duplicate_counts(
+    df: DataFrame, table_name: str, missing_tokens: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per column: table, position, name, type, NULL count and the table's duplicate count.
+
+    Only NULL counts as missing unless ``missing_tokens`` names text values
+    (such as 'NA') to count as missing too.
+    """
     grouped = row_copies(df)
+
+    def missing(c: str):
+        col = F.col(f"`{c}`")
+        return col.isNull() | col.cast("string").isin(*missing_tokens) if missing_tokens else col.isNull()
+
     counts = grouped.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         *[
-            F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col("copies"))), F.lit(0))
+            F.coalesce(F.sum(F.when(missing(c), F.col("copies"))), F.lit(0))
             .cast("bigint")
             .alias(f"null_{i}")
             for i, c in enumerate(df.columns)

@@ -70,18 +70,21 @@ def csv_scan(
     path: str,
     schema: StructType | None = None,
     multiline: bool = False,
+    infer: bool = False,
 ) -> DataFrame:
     """Read agency CSV files with a header.
 
     With ``schema`` the columns are taken as declared (no inference job);
-    without it every column is read as text.  ``multiline`` handles quoted
-    line breaks, at the cost of reading each file in one task.
+    without it every column is read as text, or, with ``infer``, typed by an
+    inference pass (for profiling only: inference can strip leading zeros
+    from codes).  ``multiline`` handles quoted line breaks, including one
+    inside a header, at the cost of reading each file in one task.
     """
     reader = spark.read.option("header", True).option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:
-        reader = reader.option("inferSchema", False)
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
 
 

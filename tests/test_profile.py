@@ -95,3 +95,11 @@ def test_late_rows_are_counted_after_the_grace_period(spark):
     row = audits.late_row_audit(enrollment_df(spark, rows), enrollment_df(spark, [])).first()
     assert (row.rows, row.late_rows) == (3, 1)
     assert abs(row.max_delay_days - (7 + 1 / 86400)) < 1e-9
+
+
+def test_missing_tokens_count_as_missing_only_when_asked(spark):
+    rows = [enrollment_row(count="NA"), enrollment_row(count="5")]
+    df = enrollment_df(spark, rows)
+    plain = {r.column_name: r.null_count for r in null_and_duplicate_counts(df, "t").collect()}
+    tokens = {r.column_name: r.null_count for r in null_and_duplicate_counts(df, "t", ("NA",)).collect()}
+    assert (plain["STUDENT_COUNT"], tokens["STUDENT_COUNT"]) == (0, 1)
