@@ -18,7 +18,8 @@ def total_order(df: DataFrame, first: str | None = None) -> list[Column]:
     return [F.col(f"`{c}`").asc_nulls_first() for c in cols]
 
 
-def _reverse(order: list[Column], df: DataFrame, first: str | None) -> list[Column]:
+def _reverse(df: DataFrame, first: str | None) -> list[Column]:
+    """The total order reversed: descending, NULLs last."""
     cols = ([first] if first else []) + [c for c in df.columns if c != first]
     return [F.col(f"`{c}`").desc_nulls_last() for c in cols]
 
@@ -40,7 +41,7 @@ def profile_head(df: DataFrame, n: int = 5, first: str | None = None) -> DataFra
 def profile_tail(df: DataFrame, n: int = 5, first: str | None = None) -> DataFrame:
     """Last ``n`` rows under the total order, numbered 1..n in ascending order."""
     order = total_order(df, first)
-    bottom = df.orderBy(*_reverse(order, df, first)).limit(n)
+    bottom = df.orderBy(*_reverse(df, first)).limit(n)
     return bottom.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("row_number"),
         *[F.col(f"`{c}`") for c in df.columns],
