@@ -25,6 +25,9 @@ from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateS
 from ratekit.streaming.ingest_stream import stream_source
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _side(stream: DataFrame, cond, side: str, spec: RateSpec) -> DataFrame:
     tagged = tag_rows(stream.filter(cond), spec)
     return tagged.select(
@@ -96,9 +99,21 @@ def run_rate_stream(
     max_files_per_trigger: int | None = None,
     spec: RateSpec = DEFAULT_SPEC,
 ):
-    """Start (or resume) the streaming report; it stops once everything landed so far is consumed."""
-    e = stream_source(spark, enrollment_location, ENROLLMENT_TABLE, max_files_per_trigger)
-    c = stream_source(spark, completion_location, COMPLETION_TABLE, max_files_per_trigger)
+    """Start (or resume) the streaming report; it stops once everything landed so far is consumed.
+
+    The stream runs in a child session whose state store is RocksDB with
+    changelog checkpoints, so the running totals (one per report key) live
+    on local disk and in the checkpoint rather than in executor memory; the
+    caller's session settings are left as they are.  The choice is recorded
+    in the checkpoint when the stream first starts.
+    """
+    session = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(key, spark.conf.get(key))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    e = stream_source(session, enrollment_location, ENROLLMENT_TABLE, max_files_per_trigger)
+    c = stream_source(session, completion_location, COMPLETION_TABLE, max_files_per_trigger)
     return (
         running_totals(e, c, spec)
         .writeStream.outputMode("update")
