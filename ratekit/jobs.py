@@ -404,6 +404,11 @@ def statewide_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.statewide_rollup_check(*_raw(spark, data_dir))
 
 
+def suppression_disclosure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District groups where one suppressed school count could be recovered from a published roll-up."""
+    return audits.suppression_disclosure_check(*_raw(spark, data_dir))
+
+
 def count_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, kept rows, usable keys, matched keys and report rows per school year."""
     return audits.count_funnel(*_raw(spark, data_dir))

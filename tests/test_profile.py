@@ -103,3 +103,27 @@ def test_missing_tokens_count_as_missing_only_when_asked(spark):
     plain = {r.column_name: r.null_count for r in null_and_duplicate_counts(df, "t").collect()}
     tokens = {r.column_name: r.null_count for r in null_and_duplicate_counts(df, "t", ("NA",)).collect()}
     assert (plain["STUDENT_COUNT"], tokens["STUDENT_COUNT"]) == (0, 1)
+
+
+def test_a_single_hidden_school_under_a_published_rollup_is_flagged(spark):
+    # Made-up district 5: roll-up 30, schools 10 and 12 published, one school suppressed.
+    rows = [
+        enrollment_row(district="5", school=None, school_name="[Districtwide]", count="30"),
+        enrollment_row(district="5", school="1", count="10"),
+        enrollment_row(district="5", school="2", count="12"),
+        enrollment_row(district="5", school="3", count="*"),
+        # District 6 has two suppressed schools, so neither can be singled out.
+        enrollment_row(district="6", school=None, school_name="[Districtwide]", count="9"),
+        enrollment_row(district="6", school="1", count="*"),
+        enrollment_row(district="6", school="2", count="*"),
+    ]
+    got = audits.suppression_disclosure_check(enrollment_df(spark, rows), _no_completion(spark)).collect()
+    assert [(r.district_code, r.state_id, r.hidden_rows, r.implied_hidden, r.recoverable) for r in got] == [
+        ("0005", "00050003", 1, 8, True)
+    ]
+
+
+def _no_completion(spark):
+    from helpers import completion_df
+
+    return completion_df(spark, [])
