@@ -249,6 +249,18 @@ def institution_level_mix(spark: SparkSession, data_dir: str, spec: RateSpec = D
     return mixes.institution_level_mix(read_enrollment(spark, data_dir), spec)
 
 
+def rate_trend_by_entity(
+    spark: SparkSession, data_dir: str, min_years: int = 3, report_path: str | None = None
+) -> DataFrame:
+    """Least-squares slope of each entity and group's rate over the report years, flagging declines."""
+    return analytics.rate_trend_by_entity(report_by_entity(spark, data_dir, report_path=report_path), min_years)
+
+
+def equity_gap_summary(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Per district and year, the widest gaps between a group's rate and All Students."""
+    return analytics.equity_gap_summary(report_by_entity(spark, data_dir, report_path=report_path))
+
+
 def rate_distribution_histogram(
     spark: SparkSession, data_dir: str,
     report_path: str | None = None,

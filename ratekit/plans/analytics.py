@@ -466,6 +466,50 @@ def small_cell_rates(report: DataFrame, min_students: int = 10) -> DataFrame:
     )
 
 
+def rate_trend_by_entity(report: DataFrame, min_years: int = 3, decline: float = -1.0) -> DataFrame:
+    """Least-squares slope of each entity and group's rate over the report years (points per year).
+
+    ``regr_slope`` is a built-in, partially aggregated regression (running
+    co-moments, numerically stable), so no group is ever collected.  Keys
+    with fewer than ``min_years`` years are absent; ``declining`` marks
+    slopes at or below ``decline`` points a year.
+    """
+    fits = report.groupBy("entity_type", "state_id", "breakdown").agg(
+        F.count("*").cast("bigint").alias("years"),
+        F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"),
+        F.regr_slope(F.col("value"), F.col("year").cast("double")).alias("slope"),
+    )
+    return fits.filter(F.col("years") >= min_years).withColumn(
+        "declining", F.coalesce(F.col("slope") <= F.lit(decline), F.lit(False))
+    )
+
+
+def equity_gap_summary(report: DataFrame, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per district and year: the widest gap between a student group's rate and All Students.
+
+    Uses the district's own rows; the group with the lowest and the highest
+    rate relative to All Students are named (ties to the first label in
+    code-point order).
+    """
+    gaps = rate_gaps_by_group(report.filter(F.col("entity_type") == "district"), spec)
+    picked = gaps.groupBy("year", "state_id").agg(
+        F.min(F.struct("gap", "breakdown")).alias("lo"),
+        F.min(F.struct((-F.col("gap")).alias("neg"), "breakdown")).alias("hi"),
+        F.first("all_students_rate").alias("all_students_rate"),
+    )
+    return picked.select(
+        "year",
+        F.col("state_id").alias("district_code"),
+        "all_students_rate",
+        F.col("lo.breakdown").alias("lowest_group"),
+        F.col("lo.gap").alias("lowest_gap"),
+        F.col("hi.breakdown").alias("highest_group"),
+        (-F.col("hi.neg")).alias("highest_gap"),
+        ((-F.col("hi.neg")) - F.col("lo.gap")).alias("spread"),
+    )
+
+
 # ---------------------------------------------------------------- distributions and ranks
 
 
@@ -800,3 +844,18 @@ SELECT year, entity_type, breakdown, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE value_denominator < 10)::BIGINT AS small_rows,
        (count(*) FILTER (WHERE value_denominator < 10))::DOUBLE / count(*)::DOUBLE AS small_share
 FROM {R} r GROUP BY ALL"""
+
+RATE_TREND_BY_ENTITY_SQL = f"""
+SELECT entity_type, state_id, breakdown, count(*)::BIGINT AS years, min(year)::INTEGER AS first_year,
+       max(year)::INTEGER AS last_year, regr_slope(value, year::DOUBLE) AS slope,
+       coalesce(regr_slope(value, year::DOUBLE) <= -1.0, false) AS declining
+FROM {R} r GROUP BY entity_type, state_id, breakdown HAVING count(*) >= 3"""
+
+EQUITY_GAP_SUMMARY_SQL = f"""
+WITH g AS ({RATE_GAPS_BY_GROUP_SQL}),
+d AS (SELECT * FROM g WHERE entity_type = 'district'),
+lo AS (SELECT *, row_number() OVER (PARTITION BY year, state_id ORDER BY gap, breakdown) AS rn FROM d),
+hi AS (SELECT *, row_number() OVER (PARTITION BY year, state_id ORDER BY gap DESC, breakdown) AS rn FROM d)
+SELECT lo.year, lo.state_id AS district_code, lo.all_students_rate, lo.breakdown AS lowest_group,
+       lo.gap AS lowest_gap, hi.breakdown AS highest_group, hi.gap AS highest_gap, hi.gap - lo.gap AS spread
+FROM lo JOIN hi ON lo.year = hi.year AND lo.state_id = hi.state_id WHERE lo.rn = 1 AND hi.rn = 1"""

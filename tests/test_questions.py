@@ -113,3 +113,16 @@ def test_entity_history_lists_missing_years(spark):
     row = analytics.entity_history(report).first()
     assert (row.first_year, row.last_year, row.years_present, list(row.missing_years)) == (2019, 2022, 2, [2020, 2021])
     assert analytics.entity_coverage_change(report, 2022).first().change == "gained"
+
+
+def test_trend_slope_of_an_exact_line_and_equity_gaps(spark):
+    rows = [(y, "WI", "district", "0001", "D", "[Districtwide]", "x", b, 1, 2, v, "f")
+            for y, b, v in [(2019, "All Students", 50.0), (2020, "All Students", 48.0), (2021, "All Students", 46.0),
+                            (2021, "Asian", 60.0), (2021, "Black", 30.0), (2021, "Male", 46.0)]]
+    report = spark.createDataFrame(rows, REPORT_DDL)
+    trend = {r.breakdown: (r.years, r.slope, r.declining) for r in analytics.rate_trend_by_entity(report).collect()}
+    assert trend == {"All Students": (3, -2.0, True)}
+    gap = analytics.equity_gap_summary(report).first()
+    assert (gap.lowest_group, gap.lowest_gap, gap.highest_group, gap.highest_gap, gap.spread) == (
+        "Black", -16.0, "Asian", 14.0, 30.0
+    )
