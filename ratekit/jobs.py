@@ -9,6 +9,8 @@ the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -519,8 +521,6 @@ def incremental_rate_refresh(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Load the report as of ``watermark`` (UTC), then refresh only the years with later rows."""
-    import datetime as dt
-
     path = out_dir or new_output_dir(spark, "incremental_rate_refresh")
     e, c = _raw(spark, data_dir)
     w = dt.datetime.fromisoformat(watermark)
@@ -551,9 +551,7 @@ def _directories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "school_directory"), read_table(spark, data_dir, "district_directory")
 
 
-def _now():
-    import datetime as dt
-
+def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
