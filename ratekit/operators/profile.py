@@ -1,9 +1,9 @@
 """Table profiling operators: head, tail, types, NULL counts, duplicates, distinct counts.
 
-Each returns a DataFrame rather than printing.  NULL and duplicate counts
-come from one grouped pass: grouping on every column collapses exact
-repeats map-side (so a row repeated a third of the table is one partial
-aggregate per task), and NULL counts are weighted sums over those groups.
+Each returns a DataFrame rather than printing.  NULL counts are one partial
+aggregate over the table.  Exact repeats are found by shuffling an 8-byte
+hash per row first and grouping full rows only where a hash repeats, so a
+mostly unique table never crosses the network whole.
 """
 
 from __future__ import annotations
@@ -58,29 +58,52 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("copies"))
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Every distinct row that occurs two or more times, with its ``copies``; exact.
+
+    Only an 8-byte hash of each row is shuffled first; rows whose hash
+    occurs once are certainly unique and drop out.  The remaining candidates
+    (true repeats plus any hash collisions) are grouped on all columns, so
+    full rows cross the network only for the few rows that repeat.  A row
+    repeated a third of the table collapses map-side in both steps.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    repeated = (
+        df.select(row_hash.alias("_row_hash"))
+        .groupBy("_row_hash")
+        .count()
+        .filter(F.col("count") > 1)
+        .select("_row_hash")
+    )
+    candidates = df.withColumn("_row_hash", row_hash).join(repeated, "_row_hash", "left_semi").drop("_row_hash")
+    return row_copies(candidates).filter(F.col("copies") >= 2)
+
+
+def duplicate_count(df: DataFrame) -> int:
+    """Rows equal in every column to an earlier row (three equal rows count 2), as one number."""
+    total = repeated_rows(df).agg(F.sum(F.col("copies") - 1).alias("d")).first().d
+    return int(total or 0)
+
+
 def null_and_duplicate_counts(
     df: DataFrame, table_name: str, missing_tokens: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per column: table, position, name, type, NULL count and the table's duplicate count.
 
-    Only NULL counts as missing unless ``missing_tokens`` names text values
-    (such as 'NA') to count as missing too.
+    NULL counts are one partial aggregate over the table (no shuffle); the
+    duplicate count comes from ``repeated_rows``.  Only NULL counts as
+    missing unless ``missing_tokens`` names text values (such as 'NA') to
+    count as missing too.
     """
-    grouped = row_copies(df)
 
     def missing(c: str):
         col = F.col(f"`{c}`")
         return col.isNull() | col.cast("string").isin(*missing_tokens) if missing_tokens else col.isNull()
 
-    counts = grouped.agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        *[
-            F.coalesce(F.sum(F.when(missing(c), F.col("copies"))), F.lit(0))
-            .cast("bigint")
-            .alias(f"null_{i}")
-            for i, c in enumerate(df.columns)
-        ],
+    counts = df.agg(
+        *[F.count_if(missing(c)).cast("bigint").alias(f"null_{i}") for i, c in enumerate(df.columns)]
     )
+    duplicates = duplicate_count(df)
     entries = [
         F.struct(
             F.lit(pos).cast("int").alias("column_position"),
@@ -90,13 +113,13 @@ def null_and_duplicate_counts(
         )
         for pos, name, dtype in column_types(df)
     ]
-    return counts.select(F.explode(F.array(*entries)).alias("e"), "duplicate_rows").select(
+    return counts.select(F.explode(F.array(*entries)).alias("e")).select(
         F.lit(table_name).alias("table_name"),
         "e.column_position",
         "e.column_name",
         "e.data_type",
         "e.null_count",
-        "duplicate_rows",
+        F.lit(duplicates).cast("bigint").alias("duplicate_rows"),
     )
 
 

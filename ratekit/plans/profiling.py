@@ -14,7 +14,7 @@ from ratekit.operators.profile import (
     null_and_duplicate_counts,
     profile_head,
     profile_tail,
-    row_copies,
+    repeated_rows,
 )
 from ratekit.spec import COMPLETION_COLUMNS, COMPLETION_TABLE, ENROLLMENT_COLUMNS, ENROLLMENT_TABLE
 
@@ -44,7 +44,7 @@ def tail_rows(df: DataFrame, n: int = 5) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every distinct row that occurs at least twice, with its number of copies."""
-    return row_copies(df).filter(F.col("copies") >= 2).withColumn("copies", F.col("copies").cast("bigint"))
+    return repeated_rows(df).withColumn("copies", F.col("copies").cast("bigint"))
 
 
 def dedup_stats(table_name: str, raw: DataFrame, deduped: DataFrame) -> DataFrame:

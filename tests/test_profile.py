@@ -127,3 +127,16 @@ def _no_completion(spark):
     from helpers import completion_df
 
     return completion_df(spark, [])
+
+
+def test_rows_with_equal_hashes_are_not_counted_as_repeats(spark):
+    from pyspark.sql import functions as F
+
+    from ratekit.operators.profile import duplicate_count, repeated_rows
+
+    # Made-up rows: NULLs are skipped by the row hash, so these two different rows hash alike.
+    df = spark.createDataFrame([(None, "a"), ("a", None), ("b", "b"), ("b", "b")], "x string, y string")
+    hashes = df.select(F.xxhash64("x", "y").alias("h")).distinct().count()
+    assert hashes == 2
+    assert duplicate_count(df) == 1
+    assert [(r.x, r.y, r.copies) for r in repeated_rows(df).collect()] == [("b", "b", 2)]
