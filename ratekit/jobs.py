@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ratekit.plans import analytics, audits, mixes, models, profiling, refresh, resolution, warehouse
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
+from ratekit.operators.profile import without_repeats
 from ratekit.session import new_output_dir
 from ratekit.sources.raw import read_completion, read_enrollment, read_landed_csv, read_table, table_path
 from ratekit.sources.report_io import export_report_text, read_report, read_text_export, write_table
@@ -349,7 +350,7 @@ def raw_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     stats = None
     for name, raw in _raw_tables(spark, data_dir).items():
         path = f"{base}/{name}"
-        write_table(raw.distinct(), path)
+        write_table(without_repeats(raw), path)
         part = profiling.dedup_stats(name, raw, spark.read.parquet(path))
         stats = part if stats is None else stats.unionByName(part)
     return stats

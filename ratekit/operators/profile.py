@@ -58,6 +58,19 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("copies"))
 
 
+def _repeated_hashes(df: DataFrame) -> tuple[Column, DataFrame]:
+    """The row-hash expression and the hashes that occur more than once (map-side combined)."""
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    repeated = (
+        df.select(row_hash.alias("_row_hash"))
+        .groupBy("_row_hash")
+        .count()
+        .filter(F.col("count") > 1)
+        .select("_row_hash")
+    )
+    return row_hash, repeated
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Every distinct row that occurs two or more times, with its ``copies``; exact.
 
@@ -67,18 +80,25 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     full rows cross the network only for the few rows that repeat.  A row
     repeated a third of the table collapses map-side in both steps.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    repeated = (
-        df.select(row_hash.alias("_row_hash"))
-        .groupBy("_row_hash")
-        .count()
-        .filter(F.col("count") > 1)
-        .select("_row_hash")
-    )
+    row_hash, repeated = _repeated_hashes(df)
     candidates = df.withColumn("_row_hash", row_hash).join(repeated, "_row_hash", "left_semi").drop("_row_hash")
     return row_copies(candidates).filter(F.col("copies") >= 2)
 
 
+def without_repeats(df: DataFrame) -> DataFrame:
+    """The table with exact repeated rows removed (one row kept per set of equal rows).
+
+    Rows whose 8-byte hash occurs once pass through untouched; only rows whose
+    hash repeats go through an exact ``distinct``.  The same result as
+    ``df.distinct()``, without shuffling the unique rows.
+    """
+    row_hash, repeated = _repeated_hashes(df)
+    tagged = df.withColumn("_row_hash", row_hash)
+    once = tagged.join(repeated, "_row_hash", "left_anti").drop("_row_hash")
+    repeats = tagged.join(repeated, "_row_hash", "left_semi").drop("_row_hash").distinct()
+    return once.unionByName(repeats)
+
+
 def duplicate_count(df: DataFrame) -> int:
     """Rows equal in every column to an earlier row (three equal rows count 2), as one number."""
     total = repeated_rows(df).agg(F.sum(F.col("copies") - 1).alias("d")).first().d

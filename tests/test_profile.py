@@ -140,3 +140,13 @@ def test_rows_with_equal_hashes_are_not_counted_as_repeats(spark):
     assert hashes == 2
     assert duplicate_count(df) == 1
     assert [(r.x, r.y, r.copies) for r in repeated_rows(df).collect()] == [("b", "b", 2)]
+
+
+def test_removing_repeats_equals_distinct(spark, odd_dir):
+    from helpers import sorted_rows
+
+    from ratekit.operators.profile import without_repeats
+    from ratekit.sources.raw import read_completion
+
+    raw = read_completion(spark, odd_dir)
+    assert sorted_rows(without_repeats(raw)) == sorted_rows(raw.distinct())
