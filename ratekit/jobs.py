@@ -264,6 +264,15 @@ def equity_gap_summary(spark: SparkSession, data_dir: str, report_path: str | No
     return analytics.equity_gap_summary(report_by_entity(spark, data_dir, report_path=report_path))
 
 
+def rate_volatility_screen(
+    spark: SparkSession, data_dir: str, min_change: float = 20.0, min_students: int = 20,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Year-over-year swings of at least ``min_change`` points resting on fewer than ``min_students``."""
+    report = report_by_entity(spark, data_dir, report_path=report_path)
+    return analytics.rate_volatility_screen(report, min_change, min_students)
+
+
 def rate_distribution_histogram(
     spark: SparkSession, data_dir: str,
     report_path: str | None = None,

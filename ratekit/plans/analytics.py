@@ -509,6 +509,32 @@ def equity_gap_summary(report: DataFrame, spec: RateSpec = DEFAULT_SPEC) -> Data
     )
 
 
+def rate_volatility_screen(report: DataFrame, min_change: float = 20.0, min_students: int = 20) -> DataFrame:
+    """Rates that moved by at least ``min_change`` points from the year before while resting on fewer
+    than ``min_students`` completers in either year: swings too noisy to show on a dashboard.
+
+    The previous year comes from a window over one entity and group's years
+    (a handful of rows), and must be exactly one year earlier.
+    """
+    by_key = Window.partitionBy("entity_type", "state_id", "breakdown").orderBy("year")
+    paired = report.select(
+        "year", "entity_type", "state_id", "breakdown", "value", "value_denominator",
+        F.lag("year").over(by_key).alias("previous_year"),
+        F.lag("value").over(by_key).alias("rate_last"),
+        F.lag("value_denominator").over(by_key).alias("denominator_last"),
+    )
+    swing = F.col("value") - F.col("rate_last")
+    return paired.filter(
+        (F.col("previous_year") == F.col("year") - 1)
+        & (F.abs(swing) >= F.lit(min_change))
+        & (F.least("denominator_last", "value_denominator") < F.lit(min_students))
+    ).select(
+        "year", "entity_type", "state_id", "breakdown", "rate_last",
+        F.col("value").alias("rate_current"), swing.alias("change"),
+        "denominator_last", F.col("value_denominator").alias("denominator_current"),
+    )
+
+
 # ---------------------------------------------------------------- distributions and ranks
 
 
@@ -858,3 +884,12 @@ hi AS (SELECT *, row_number() OVER (PARTITION BY year, state_id ORDER BY gap DES
 SELECT lo.year, lo.state_id AS district_code, lo.all_students_rate, lo.breakdown AS lowest_group,
        lo.gap AS lowest_gap, hi.breakdown AS highest_group, hi.gap AS highest_gap, hi.gap - lo.gap AS spread
 FROM lo JOIN hi ON lo.year = hi.year AND lo.state_id = hi.state_id WHERE lo.rn = 1 AND hi.rn = 1"""
+
+RATE_VOLATILITY_SCREEN_SQL = f"""
+WITH r AS {R}
+SELECT b.year, b.entity_type, b.state_id, b.breakdown, a.value AS rate_last, b.value AS rate_current,
+       b.value - a.value AS change, a.value_denominator AS denominator_last,
+       b.value_denominator AS denominator_current
+FROM r a JOIN r b ON a.entity_type = b.entity_type AND a.state_id = b.state_id AND a.breakdown = b.breakdown
+ AND a.year = b.year - 1
+WHERE abs(b.value - a.value) >= 20.0 AND least(a.value_denominator, b.value_denominator) < 20"""

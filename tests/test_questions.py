@@ -126,3 +126,15 @@ def test_trend_slope_of_an_exact_line_and_equity_gaps(spark):
     assert (gap.lowest_group, gap.lowest_gap, gap.highest_group, gap.highest_gap, gap.spread) == (
         "Black", -16.0, "Asian", 14.0, 30.0
     )
+
+
+def test_volatility_pairs_only_consecutive_years_on_small_denominators(spark):
+    rows = [
+        (2019, "WI", "school", "00010001", "D", "A", "x", "Asian", 5, 10, 50.0, "f"),
+        (2020, "WI", "school", "00010001", "D", "A", "x", "Asian", 9, 10, 90.0, "f"),
+        (2022, "WI", "school", "00010001", "D", "A", "x", "Asian", 1, 10, 10.0, "f"),
+        (2019, "WI", "school", "00010002", "D", "B", "x", "Asian", 50, 100, 50.0, "f"),
+        (2020, "WI", "school", "00010002", "D", "B", "x", "Asian", 90, 100, 90.0, "f"),
+    ]
+    got = analytics.rate_volatility_screen(spark.createDataFrame(rows, REPORT_DDL)).collect()
+    assert [(r.state_id, r.year, r.change) for r in got] == [("00010001", 2020, 40.0)]
