@@ -40,7 +40,7 @@ def _value(text: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ratekit", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=_job_names())
+    parser.add_argument("job", choices=_job_names(), metavar="job", help="job name, as in ratekit.jobs")
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--show", action="store_true", help="print the result instead of writing it")
