@@ -4,8 +4,8 @@
     python -m ratekit coverage_sentences /data/landing --show
 
 The job reads the stored tables under the data folder.  Its result is
-written as Parquet to ``--out`` (replacing earlier output) or shown with
-``--show``; jobs that publish tables themselves take ``--out`` as their
+written as Parquet to ``--out`` (replacing earlier output), shown with
+``--show``, or its physical plan printed with ``--explain``; jobs that publish tables themselves take ``--out`` as their
 output folder.  Keyword options of a job are passed as ``--param name=value``
 (values are parsed as Python literals when possible).
 """
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--show", action="store_true", help="print the result instead of writing it")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan of the result")
     parser.add_argument("--param", action="append", default=[], help="job option as name=value")
     args = parser.parse_args(argv)
 
@@ -58,7 +59,9 @@ def main(argv: list[str] | None = None) -> int:
     result = job(spark, args.data_dir, **kwargs)
     if result is None:
         return 0
-    if args.show:
+    if args.explain:
+        result.explain("formatted")
+    elif args.show:
         result.show(50, truncate=False)
     elif args.out and not publishes:
         write_table(result, args.out)

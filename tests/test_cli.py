@@ -18,3 +18,8 @@ def test_cli_hands_the_output_folder_to_publishing_jobs(spark, sf0001, tmp_path)
     out = str(tmp_path / "report")
     assert main(["rate_report_by_entity", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cli_prints_the_plan(spark, sf0001, capsys):
+    assert main(["coverage_by_year", sf0001, "--explain"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
