@@ -17,9 +17,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,21 +167,23 @@ class PairModel:
     def log_single(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1.0) / (self.train_tokens + self.vocabulary + 1.0))
 
-    def score(self, words: list[str]) -> tuple[int, float, float, dict[str, int]]:
-        """Known tokens, base score and model score of the frequent words, and the other words' counts.
+    def score(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per text, from the frequent words: known tokens, base score and model score; and which tokens are rare.
 
         The model score has all of a rare word's probability but its single-word part.
         """
-        ids = self.words.encode([END, *words])
-        left, right = ids[:-1], ids[1:]
-        frequent = right > 0
-        single = self.log_single(self.words.counts[right[frequent]])
-        observed = self.followers[left]
-        seen = self.filter.counts(pack(left[frequent], right[frequent])) * (left[frequent] > 0)
-        mixed = np.log10((seen + PRIOR * 10**single) / (observed[frequent] + PRIOR))
-        rest = np.log10(PRIOR / (observed[~frequent] + PRIOR))
-        rare = Counter(words[i] for i in np.flatnonzero(~frequent))
-        return int(frequent.sum()), float(single.sum()), float(mixed.sum() + rest.sum()), rare
+        sizes = np.array([len(t) for t in texts])
+        right, owner = self.words.encode(list(chain.from_iterable(texts))), np.repeat(np.arange(len(texts)), sizes)
+        left = np.append(0, right[:-1])
+        left[np.cumsum(sizes) - sizes] = self.words.number.get(END, 0)
+        frequent, observed = right > 0, self.followers[left] + PRIOR
+        single = np.where(frequent, self.log_single(self.words.counts[right]), 0.0)
+        weight, both = np.full(len(right), PRIOR), frequent & (left > 0)
+        pairs, place = np.unique(pack(left[both], right[both]), return_inverse=True)
+        weight[frequent] *= 10 ** single[frequent]
+        weight[both] += self.filter.counts(pairs)[place]
+        total = lambda x: np.bincount(owner, x, len(texts))
+        return total(frequent).astype(np.int64), total(single), total(np.log10(weight / observed)), ~frequent
 
 
 def learn_model(training: DataFrame, vocabulary: DataFrame) -> PairModel:
@@ -198,7 +202,7 @@ def learn_model(training: DataFrame, vocabulary: DataFrame) -> PairModel:
     return PairModel(words, followers, build_filter(pairs, least), int(total), int(size))
 
 
-SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare map<string,int>"
+SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<string>"
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -213,22 +217,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = learn_model(training, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                words = tokens(text or None)
-                rows.append((doc_id, len(words), *shared.value.score(words)))
-            found = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-            yield found.astype({"doc_id": "Int64"})
-
-    parts = docs.select("doc_id", "text").mapInPandas(score, SCORED).withColumn("row", F.monotonically_increasing_id())
+            texts = batch.column("text").to_pylist()
+            for a, b in text_slices([t or "" for t in texts]):
+                words = [tokens(t) for t in texts[a:b]]
+                known, base, mixed, rare = shared.value.score(words)
+                sizes = np.array([len(w) for w in words])
+                offsets = np.append(0, np.cumsum(rare)[np.cumsum(sizes) - 1]).astype(np.int32)
+                others = pa.array(list(compress(chain.from_iterable(words), rare.tolist())), pa.string())
+                columns = [batch.column("doc_id").slice(a, b - a), *map(pa.array, (sizes, known, base, mixed))]
+                columns.append(pa.ListArray.from_arrays(offsets, others))
+                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
+
+    columns = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = columns.mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id())
     parts = stored(parts, "frequent_word_scores")
-    rare = parts.select("row", F.explode("rare").alias("word", "times"))
+    rare = parts.select("row", F.explode("rare").alias("word"))
     known = vocabulary.select("word", F.col("n").alias("c"))
     single = F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(model.train_tokens + model.vocabulary + 1)))
     added = rare.join(known, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * single).alias("log")
+        F.count_if(F.col("c") > 0).alias("known"), F.sum(single).alias("log")
     )
     return parts.join(added, "row", "left").select(
         "doc_id",
