@@ -63,7 +63,7 @@ class Memo:
     worker's memory and never changes a result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 1_500_000) -> None:
         self.compute, self.limit, self.known = compute, limit, {}
 
     def learn(self, word_lists: list[list[str]]) -> Callable:

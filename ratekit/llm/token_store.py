@@ -162,8 +162,8 @@ class WaveletShard:
 
 # ---------------------------------------------------------------- encoding
 
-#: Lower-case Latin words, with a full stop or comma or without, need no normalisation.
-_PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([.,]?)")
+#: Lower-case Latin words, also with ASCII marks after them, need no normalisation.
+_PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -187,18 +187,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
         self.memo = Memo(self._encode)
-        self.marks = {m: self._whole(m) if m else b"" for m in ("", ".", ",")}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.marks = lru_cache(maxsize=4096)(self._whole)
 
     def _whole(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        tokenize, out = self.tokenizer.model.tokenize, []
+        tokenize, id_bytes, out = self.tokenizer.model.tokenize, self.id_bytes, []
         for word in words:
             plain = _PLAIN.fullmatch(word)
             if plain and (word.isascii() or word.lower() == word and unicodedata.is_normalized("NFC", word)):
                 letters = plain[1] if word.isascii() else plain[1].encode().decode("latin-1").translate(self.letters)
-                out.append(b"".join(t.id.to_bytes(4, "little") for t in tokenize(letters)) + self.marks[plain[2]])
+                ids = b"".join([id_bytes[t.id] for t in tokenize(letters)])
+                out.append(ids + self.marks(plain[2]) if plain[2] else ids)
             else:
                 out.append(self._whole(word) if word else b"")
         return out
