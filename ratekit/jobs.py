@@ -530,11 +530,15 @@ def incremental_rate_refresh(
     watermark: str = DEFAULT_REFRESH_WATERMARK,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the report as of ``watermark`` (UTC), then refresh only the years with later rows."""
+    """Load the report as of ``watermark`` (UTC), then refresh only the years with later rows.
+
+    A later run on the same ``out_dir`` goes on from the watermark that the last one stored.
+    """
     path = out_dir or new_output_dir(spark, "incremental_rate_refresh")
     e, c = _raw(spark, data_dir)
     w = dt.datetime.fromisoformat(watermark)
-    refresh.load_until(spark, e, c, f"{path}/report", f"{path}/state", w)
+    if refresh.read_watermark(spark, f"{path}/state") is None:
+        refresh.load_until(spark, e, c, f"{path}/report", f"{path}/state", w)
     return refresh.refresh_report(spark, e, c, f"{path}/report", f"{path}/state")
 
 
@@ -545,6 +549,15 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_text_export(spark, path)
 
 
+def rate_report_export(
+    spark: SparkSession, data_dir: str, school_year: str = "2020-21", out_dir: str | None = None
+) -> DataFrame:
+    """Publish the one-year report as ordered all-text CSV with one header line; returns the export read back."""
+    path = out_dir or new_output_dir(spark, "rate_report_export")
+    export_report_text(_one_year_report(spark, data_dir, school_year, DEFAULT_SPEC), path)
+    return read_text_export(spark, path)
+
+
 def report_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-entity report twice to one place and read it back with its declared types."""
     path = out_dir or new_output_dir(spark, "report_roundtrip")
@@ -654,7 +667,8 @@ def warehouse_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_after: str | None = None
 ) -> DataFrame | None:
     """The scheduled load, in restartable steps: ingest, report by year, directory merges, fact merge,
-    key checks.  A rerun of the same ``out_dir`` after a stop skips the steps that finished.
+    key checks.  A rerun of the same ``out_dir`` after a stop skips the steps that finished; after a whole
+    run it loads what has landed since on top of the last published tables.
 
     ``stop_after`` names a step after which the run stops (returning None),
     for running a load in parts.
@@ -684,12 +698,14 @@ def _load_steps(spark: SparkSession, data_dir: str, path: str, steps) -> DataFra
 
     def schools_step():
         seen = warehouse.raw_school_entities(landed(ENROLLMENT_TABLE), landed(COMPLETION_TABLE))
-        merged = warehouse.directory_upsert(schools, seen, _now(), {"school_type": F.lit(None).cast("string")})
+        known = warehouse.current_or(spark, f"{path}/school_directory", schools)
+        merged = warehouse.directory_upsert(known, seen, _now(), {"school_type": F.lit(None).cast("string")})
         warehouse.publish(merged, f"{path}/school_directory")
 
     def districts_step():
         seen = warehouse.raw_district_entities(landed(ENROLLMENT_TABLE), landed(COMPLETION_TABLE))
-        warehouse.publish(warehouse.directory_upsert(districts, seen, _now()), f"{path}/district_directory")
+        known = warehouse.current_or(spark, f"{path}/district_directory", districts)
+        warehouse.publish(warehouse.directory_upsert(known, seen, _now()), f"{path}/district_directory")
 
     steps.run("school_directory", schools_step)
     steps.run("district_directory", districts_step)
@@ -699,7 +715,7 @@ def _load_steps(spark: SparkSession, data_dir: str, path: str, steps) -> DataFra
         "value_data",
         lambda: _merge_facts(
             spark, read_report(spark, f"{path}/report"), merged_schools, merged_districts,
-            read_table(spark, data_dir, "value_data"), path,
+            warehouse.current_or(spark, f"{path}/value_data", read_table(spark, data_dir, "value_data")), path,
         ),
     )
     value_data = warehouse.read_current(spark, f"{path}/value_data")
@@ -709,6 +725,7 @@ def _load_steps(spark: SparkSession, data_dir: str, path: str, steps) -> DataFra
             warehouse.key_violations(value_data, merged_schools, merged_districts), f"{path}/key_violations"
         ),
     )
+    steps.finish()
     return value_data
 
 
@@ -724,9 +741,9 @@ def school_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.school_entity_resolution(*_raw(spark, data_dir))
 
 
-def suppression_imputation(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+def suppression_imputation(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Fit suppressed school cells to district roll-ups and school totals (IPF)."""
-    return models.suppression_imputation(*_raw(spark, data_dir), rounds=rounds)
+    return models.suppression_imputation(*_raw(spark, data_dir), tolerance=tolerance)
 
 
 def suppressed_count_model(spark: SparkSession, data_dir: str) -> DataFrame:

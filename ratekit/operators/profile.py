@@ -1,9 +1,7 @@
 """Table profiling operators: head, tail, types, NULL counts, duplicates, distinct counts.
 
-Each returns a DataFrame rather than printing.  NULL counts are one partial
-aggregate over the table.  Exact repeats are found by shuffling an 8-byte
-hash per row first and grouping full rows only where a hash repeats, so a
-mostly unique table never crosses the network whole.
+Each returns a DataFrame rather than printing.  Exact repeats and NULL counts
+come from one grouping of the rows, combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -58,51 +56,14 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("copies"))
 
 
-def _repeated_hashes(df: DataFrame) -> tuple[Column, DataFrame]:
-    """The row-hash expression and the hashes that occur more than once (map-side combined)."""
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    repeated = (
-        df.select(row_hash.alias("_row_hash"))
-        .groupBy("_row_hash")
-        .count()
-        .filter(F.col("count") > 1)
-        .select("_row_hash")
-    )
-    return row_hash, repeated
-
-
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Every distinct row that occurs two or more times, with its ``copies``; exact.
-
-    Only an 8-byte hash of each row is shuffled first; rows whose hash
-    occurs once are certainly unique and drop out.  The remaining candidates
-    (true repeats plus any hash collisions) are grouped on all columns, so
-    full rows cross the network only for the few rows that repeat.  A row
-    repeated a third of the table collapses map-side in both steps.
-    """
-    row_hash, repeated = _repeated_hashes(df)
-    candidates = df.withColumn("_row_hash", row_hash).join(repeated, "_row_hash", "left_semi").drop("_row_hash")
-    return row_copies(candidates).filter(F.col("copies") >= 2)
+    """Every distinct row that occurs two or more times, with its ``copies``."""
+    return row_copies(df).filter(F.col("copies") >= 2)
 
 
 def without_repeats(df: DataFrame) -> DataFrame:
-    """The table with exact repeated rows removed (one row kept per set of equal rows).
-
-    Rows whose 8-byte hash occurs once pass through untouched; only rows whose
-    hash repeats go through an exact ``distinct``.  The same result as
-    ``df.distinct()``, without shuffling the unique rows.
-    """
-    row_hash, repeated = _repeated_hashes(df)
-    tagged = df.withColumn("_row_hash", row_hash)
-    once = tagged.join(repeated, "_row_hash", "left_anti").drop("_row_hash")
-    repeats = tagged.join(repeated, "_row_hash", "left_semi").drop("_row_hash").distinct()
-    return once.unionByName(repeats)
-
-
-def duplicate_count(df: DataFrame) -> int:
-    """Rows equal in every column to an earlier row (three equal rows count 2), as one number."""
-    total = repeated_rows(df).agg(F.sum(F.col("copies") - 1).alias("d")).first().d
-    return int(total or 0)
+    """The table with exact repeated rows removed (one row kept per set of equal rows)."""
+    return df.distinct()
 
 
 def null_and_duplicate_counts(
@@ -110,8 +71,8 @@ def null_and_duplicate_counts(
 ) -> DataFrame:
     """One row per column: table, position, name, type, NULL count and the table's duplicate count.
 
-    NULL counts are one partial aggregate over the table (no shuffle); the
-    duplicate count comes from ``repeated_rows``.  Only NULL counts as
+    Both come from the grouped distinct rows and their copies: one scan and
+    one shuffle of the table.  Only NULL counts as
     missing unless ``missing_tokens`` names text values (such as 'NA') to
     count as missing too.
     """
@@ -120,10 +81,13 @@ def null_and_duplicate_counts(
         col = F.col(f"`{c}`")
         return col.isNull() | col.cast("string").isin(*missing_tokens) if missing_tokens else col.isNull()
 
-    counts = df.agg(
-        *[F.count_if(missing(c)).cast("bigint").alias(f"null_{i}") for i, c in enumerate(df.columns)]
+    counts = row_copies(df).agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        *[
+            F.coalesce(F.sum(F.when(missing(c), F.col("copies"))), F.lit(0)).cast("bigint").alias(f"null_{i}")
+            for i, c in enumerate(df.columns)
+        ],
     )
-    duplicates = duplicate_count(df)
     entries = [
         F.struct(
             F.lit(pos).cast("int").alias("column_position"),
@@ -133,25 +97,26 @@ def null_and_duplicate_counts(
         )
         for pos, name, dtype in column_types(df)
     ]
-    return counts.select(F.explode(F.array(*entries)).alias("e")).select(
+    return counts.select("duplicate_rows", F.explode(F.array(*entries)).alias("e")).select(
         F.lit(table_name).alias("table_name"),
         "e.column_position",
         "e.column_name",
         "e.data_type",
         "e.null_count",
-        F.lit(duplicates).cast("bigint").alias("duplicate_rows"),
+        "duplicate_rows",
     )
 
 
 def approx_distinct_columns(df: DataFrame, table_name: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct non-NULL values per column from HLL sketches, in one pass over the table.
 
-    Values are compared as text; small counts are exact (the sketch keeps
+    Values are compared as text, each behind a fixed character, as the sketch
+    skips empty text; small counts are exact (the sketch keeps
     individual hashes until it fills).
     """
     aggs = [
         F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{c}`").cast("string"), lg_config_k)),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), lg_config_k)),
             F.lit(0),
         )
         .cast("double")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.session import check_replaceable, mark_output
+from ratekit.session import check_replaceable, fs_create, mark_output
 from ratekit.spec import REPORT_COLUMNS, REPORT_DDL
 
 
@@ -55,6 +55,9 @@ def stringify_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+HEADER_FILE = "header.csv"
+
+
 def export_order() -> list:
     """Entity type descending, then district, school, group and code ascending, NULLs last."""
     return [
@@ -70,8 +73,8 @@ def export_report_text(report: DataFrame, path: str) -> DataFrame:
     """Write the report as ordered text CSV with a header line, replacing earlier output.
 
     The sort is a distributed range sort, so part files concatenated in name
-    order give the full ordering; each part carries the header line so that
-    any CSV reader with headers reads every part back.
+    order give the full ordering.  The header line is a small file of its own
+    whose name sorts first: all files in name order are one CSV text.
     """
     ordered = report.select(*REPORT_COLUMNS).orderBy(*export_order())
     text = stringify_columns(ordered)
@@ -79,8 +82,9 @@ def export_report_text(report: DataFrame, path: str) -> DataFrame:
         text,
         path,
         fmt="csv",
-        options={"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+        options={"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     )
+    fs_create(report.sparkSession, f"{path}/{HEADER_FILE}", ",".join(REPORT_COLUMNS) + "\n")
     return text
 
 
@@ -89,7 +93,7 @@ def read_text_export(spark: SparkSession, path: str, columns: tuple[str, ...] =
     ddl = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(ddl)
-        .option("header", True)
+        .option("pathGlobFilter", "part-*")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -91,15 +91,30 @@ def test_proportional_fitting_meets_district_totals(spark):
         enrollment_row(district="9", school="1", group_by="All Students", label="All Students", count="40"),
         enrollment_row(district="9", school="2", group_by="All Students", label="All Students", count="25"),
     ]
-    got = models.suppression_imputation(enrollment_df(spark, rows), _no_completion(spark), rounds=30)
+    got = models.suppression_imputation(enrollment_df(spark, rows), _no_completion(spark), tolerance=1e-7)
     est = {r.state_id: r.imputed_hidden for r in got.collect()}
     assert abs(sum(est.values()) - 30) < 1e-6
     assert abs(est["00090001"] - 20) < 0.5 and abs(est["00090002"] - 10) < 0.5
 
 
+def test_a_district_total_below_the_known_counts_is_a_conflict_and_keeps_positive_estimates(spark):
+    rows = [
+        enrollment_row(district="9", school=None, school_name="[Districtwide]", count="10"),
+        enrollment_row(district="9", school="1", count="30"),
+        enrollment_row(district="9", school="2", count="*"),
+    ]
+    got = models.suppression_imputation(enrollment_df(spark, rows), _no_completion(spark)).collect()
+    assert [(r.state_id, r.conflict) for r in got] == [("00090002", True)] and got[0].imputed_hidden > 0
+
+
+def test_no_feature_tells_a_count_itself(spark):
+    rows = [enrollment_row(school=str(i), label="All Students", group_by="All Students", count=str(i * 7)) for i in range(1, 9)]
+    features = models.count_features(enrollment_df(spark, rows), _no_completion(spark)).collect()
+    assert len(features) == 8 and {r.f_entity_all for r in features} == {0.0}
+
+
 def test_count_model_beats_the_share_baseline_on_held_out_counts(spark, sf001):
-    features = models.count_features(read_enrollment(spark, sf001), read_completion(spark, sf001))
-    err = models.held_out_error(features, max_iter=20).first()
+    err = models.held_out_error(read_enrollment(spark, sf001), read_completion(spark, sf001), max_iter=20).first()
     assert err.held_out_rows > 1000
     assert err.model_mae < err.baseline_mae
 

@@ -6,6 +6,8 @@ import datetime as dt
 import unicodedata
 
 from helpers import T0, enrollment_df, enrollment_row
+from pyspark.sql import functions as F
+
 from ratekit.operators.profile import null_and_duplicate_counts
 from ratekit.plans import audits, profiling
 
@@ -129,19 +131,32 @@ def _no_completion(spark):
     return completion_df(spark, [])
 
 
-def test_rows_with_equal_hashes_are_not_counted_as_repeats(spark):
-    from pyspark.sql import functions as F
-
-    from ratekit.operators.profile import duplicate_count, repeated_rows
+def test_rows_that_differ_only_in_where_null_stands_are_no_repeats(spark):
+    from ratekit.operators.profile import repeated_rows
 
-    # Made-up rows: NULLs are skipped by the row hash, so these two different rows hash alike.
     df = spark.createDataFrame([(None, "a"), ("a", None), ("b", "b"), ("b", "b")], "x string, y string")
-    hashes = df.select(F.xxhash64("x", "y").alias("h")).distinct().count()
-    assert hashes == 2
-    assert duplicate_count(df) == 1
+    assert {r.duplicate_rows for r in null_and_duplicate_counts(df, "t").collect()} == {1}
     assert [(r.x, r.y, r.copies) for r in repeated_rows(df).collect()] == [("b", "b", 2)]
 
 
+def test_empty_text_is_a_distinct_value(spark):
+    from ratekit.operators.profile import approx_distinct_columns
+
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "x string")
+    assert [r.distinct_estimate for r in approx_distinct_columns(df, "t").collect()] == [3]
+
+
+def test_two_headers_that_trim_to_one_name_are_ambiguous(spark):
+    from helpers import completion_df
+
+    from ratekit.plans.audits import schema_validation
+    from ratekit.spec import COMPLETION_TABLE
+
+    df = completion_df(spark, []).withColumn("SCHOOL_CODE ", F.lit("x"))
+    found = {r.required_column: r.status for r in schema_validation(spark, {COMPLETION_TABLE: df}).collect()}
+    assert found["SCHOOL_CODE"] == "ambiguous" and found["DISTRICT_CODE"] == "exact"
+
+
 def test_removing_repeats_equals_distinct(spark, odd_dir):
     from helpers import sorted_rows
 
