@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -45,34 +45,41 @@ def split_words(text: str) -> list[str]:
 
 def text_slices(texts: list[str], max_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges of ``texts`` of about ``max_chars`` characters, one text at least."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > max_chars:
+    return size_slices(map(len, texts), max_chars)
+
+
+def size_slices(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive index ranges whose ``sizes`` add up to ``most`` or less, or hold one item."""
+    start = total = end = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
             yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total, end = total + size, i + 1
+    if start < end:
+        yield start, end
 
 
 class Memo:
     """Results per distinct word, computed for all unseen words of a slice at once.
 
-    Natural text repeats most of its words, so each is worked out once.  The
-    memo is emptied when it holds more than ``limit`` words, which bounds a
-    worker's memory and never changes a result.
+    Natural text repeats most of its words, so each is worked out once.  When
+    the memo would hold more than ``limit`` words it keeps those of the slice
+    at hand, which are mostly the frequent ones.  That bounds a worker's
+    memory and never changes a result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 1_500_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 400_000) -> None:
         self.compute, self.limit, self.known = compute, limit, {}
 
     def learn(self, word_lists: list[list[str]]) -> Callable:
         """Make every word of ``word_lists`` known; returns the lookup function."""
-        if len(self.known) > self.limit:
-            self.known = {}
-        unseen = list(set().union(*word_lists).difference(self.known))
-        self.known.update(zip(unseen, self.compute(unseen)))
-        return self.known.__getitem__
+        needed, known = set().union(*word_lists), self.known
+        unseen = list(needed.difference(known))
+        if len(known) + len(unseen) > self.limit:
+            self.known = known = {w: known[w] for w in needed.difference(unseen)}
+        known.update(zip(unseen, self.compute(unseen)))
+        return known.__getitem__
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -23,10 +23,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import Memo, read_corpus, text_slices, tokenizer_path
+from ratekit.llm.corpus import Memo, read_corpus, size_slices, text_slices, tokenizer_path
 
 SPACE = "▁"
 _LONG, _NEVER = 40, np.iinfo(np.int32).max
@@ -53,7 +54,7 @@ class PieceEncoder:
             raise ValueError("a piece continues past a space or a line break")
         self.guard = len(sp.encode("\n"))
         self._pair_table(pieces)
-        self.memo = Memo(self._segments)
+        self.memo = Memo(self._segments, limit=250_000)
 
     def _pair_table(self, pieces: dict[str, int]) -> None:
         """All pairs of pieces that form a piece: sorted keys, the piece, and its place in the order of scores."""
@@ -148,7 +149,7 @@ class PieceEncoder:
                 ids.update(zip(part, self.merge_words(part)))
         found = [ids[s] for s in segments]
         # A line break in front keeps the library from adding a space mark to the segment itself.
-        for a, b in text_slices(segments):
+        for a, b in text_slices(segments, 500_000):
             checked = self.library.encode(["\n" + s for s in segments[a:b]], num_threads=1)
             theirs = np.fromiter(chain.from_iterable(t[self.guard :] for t in checked), "<i4")
             lengths = [4 * (len(t) - self.guard) for t in checked]
@@ -178,9 +179,10 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in text_slices(texts):
-                ids = encoder.encode(texts[a:b])
+            column = batch.column("text")
+            # Short slices, as lists of ids take many times a text's memory.
+            for a, b in size_slices(pc.binary_length(column).fill_null(0).to_pylist(), 1_000_000):
+                ids = encoder.encode([t or "" for t in column.slice(a, b - a).to_pylist()])
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 decoded = encoder.library.decode([x.tolist() for x in ids], num_threads=1)
                 yield pa.RecordBatch.from_arrays(
