@@ -1,6 +1,6 @@
 """Run one ratekit job from the command line.
 
-    spark-submit --py-files ratekit.zip -m ratekit rate_report_by_entity /data/landing --out /data/published/report
+    spark-submit --py-files ratekit.zip run_job.py rate_report_by_entity /data/landing --out /data/published/report
     python -m ratekit coverage_sentences /data/landing --show
 
 The job reads the stored tables under the data folder.  Its result is

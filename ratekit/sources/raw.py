@@ -9,6 +9,7 @@ landing zone stores each raw table as Parquet (one folder or file per table);
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 def csv_scan(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None = None,
     multiline: bool = False,
     infer: bool = False,
@@ -99,6 +100,15 @@ def with_file_lineage(df: DataFrame) -> DataFrame:
 
 
 def read_landed_csv(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
-    """Agency CSV deliveries under ``location`` as a raw table: every column text, headers as
-    delivered (the ingest trims them), plus file_name and ingested_at from the files."""
-    return with_file_lineage(csv_scan(spark, location, multiline=multiline))
+    """Agency CSV deliveries under ``location`` as a raw table: every column text, plus file_name and
+    ingested_at from the files.
+
+    Deliveries differ in column order and in white space around headers, so
+    files are read by their own header and put together by trimmed column
+    name, never by position.  A file with other columns than the rest is an error.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(location).inputFiles()):
+        by_header.setdefault(tuple(csv_scan(spark, file, multiline=multiline).columns), []).append(file)
+    parts = [trim_headers(with_file_lineage(csv_scan(spark, files, multiline=multiline))) for files in by_header.values()]
+    return reduce(DataFrame.unionByName, parts)

@@ -32,3 +32,13 @@ def test_csv_files_land_with_trimmed_headers_and_file_lineage(spark, tmp_path):
     assert typed.filter("ingested_at IS NULL").count() == 0
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert [r.reason for r in quarantine] == ["bad_cohort"]
+
+
+def test_files_with_other_column_orders_and_header_spaces_land_by_name(spark, tmp_path):
+    from ratekit.sources.raw import read_landed_csv
+
+    (tmp_path / "a.csv").write_text("DISTRICT_CODE,SCHOOL_CODE,SCHOOL_NAME\n0007,0020,Alder\n")
+    (tmp_path / "b.csv").write_text("SCHOOL_CODE ,SCHOOL_NAME, DISTRICT_CODE\n0021,Birch,0008\n")
+    rows = read_landed_csv(spark, str(tmp_path)).collect()
+    found = sorted((r.file_name, r.DISTRICT_CODE, r.SCHOOL_CODE, r.SCHOOL_NAME) for r in rows)
+    assert found == [("a.csv", "0007", "0020", "Alder"), ("b.csv", "0008", "0021", "Birch")]
