@@ -186,7 +186,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
-        self.memo = Memo(self._encode)
+        self.memo = Memo(self._encode, limit=1_000_000)
         self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.marks = lru_cache(maxsize=4096)(self._whole)
 
@@ -194,17 +194,24 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        tokenize, id_bytes, out = self.tokenizer.model.tokenize, self.id_bytes, []
+        stems, out = {}, []
         for word in words:
             plain = _PLAIN.fullmatch(word)
             if plain and (word.isascii() or word.lower() == word and unicodedata.is_normalized("NFC", word)):
-                letters = plain[1] if word.isascii() else plain[1].encode().decode("latin-1").translate(self.letters)
-                ids = b"".join([id_bytes[t.id] for t in tokenize(letters)])
-                out.append(ids + self.marks(plain[2]) if plain[2] else ids)
+                stem, marks = plain.groups()
+                # A word is met with and without marks; its letters are encoded once.
+                ids = self.memo.known.get(stem) or stems.get(stem)
+                if ids is None:
+                    ids = stems[stem] = self._letters(stem)
+                out.append(ids + self.marks(marks) if marks else ids)
             else:
                 out.append(self._whole(word) if word else b"")
         return out
 
+    def _letters(self, word: str) -> bytes:
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.id_bytes[t.id] for t in self.tokenizer.model.tokenize(letters)])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         # A special token's string counts only as written, so texts with "<|" keep their capitals.
         lowered = [t if "<|" in t else t.encode().lower().decode() for t in texts]
