@@ -18,10 +18,14 @@ from ratekit.plans import analytics, audits, mixes, models, profiling, refresh,
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
 from ratekit.operators.profile import without_repeats
-from ratekit.session import new_output_dir
-from ratekit.sources.raw import read_completion, read_enrollment, read_landed_csv, read_table, table_path
+from ratekit.session import new_output_dir, stored
+from ratekit.sources.raw import (
+    read_completion, read_enrollment, read_landed_csv, read_landed_parquet, read_table, table_path,
+)
 from ratekit.sources.report_io import export_report_text, read_report, read_text_export, write_table
-from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateSpec
+from ratekit.spec import (
+    COMPLETION_REQUIRED, COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_REQUIRED, ENROLLMENT_TABLE, RateSpec,
+)
 from ratekit.streaming import ingest_stream, rate_stream
 
 
@@ -63,6 +67,28 @@ def rate_report(
     return read_report(spark, path)
 
 
+def csv_rate_report(
+    spark: SparkSession,
+    data_dir: str,
+    school_year: str = "2020-21",
+    out_dir: str | None = None,
+    spec: RateSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Build both rate reports from the agency's CSV files alone; returns the per-entity report.
+
+    The files lie in ``data_dir``/postsecondary_enrollment and
+    ``data_dir``/hs_completion.  ``out_dir`` gets the folders rate_report (one
+    ``school_year``) and rate_report_by_entity.
+    """
+    path = out_dir or new_output_dir(spark, "csv_rate_report")
+    # Text is parsed once; the reports then scan only the columns they need.
+    e = stored(read_landed_csv(spark, f"{data_dir}/{ENROLLMENT_TABLE}", ENROLLMENT_REQUIRED), "csv_enrollment")
+    c = stored(read_landed_csv(spark, f"{data_dir}/{COMPLETION_TABLE}", COMPLETION_REQUIRED), "csv_completion")
+    write_table(report_plans.rate_report(e, c, school_year, spec), f"{path}/rate_report")
+    write_table(report_plans.rate_report_by_entity(e, c, spec), f"{path}/rate_report_by_entity", partition_by=["year"])
+    return read_report(spark, f"{path}/rate_report_by_entity")
+
+
 def joined_counts(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
     """Row-level enrollment/completion pairs on the report's join keys, ordered by student group."""
     e, c = _raw(spark, data_dir)
@@ -456,9 +482,9 @@ def _ingest(
 ) -> DataFrame:
     path = out_dir or new_output_dir(spark, f"{table}_ingest")
     if source_format == "csv":
-        raw = read_landed_csv(spark, f"{data_dir}/{table}")
+        raw = read_landed_csv(spark, f"{data_dir}/{table}", ingest_plans.INGEST_KINDS[table][0])
     else:
-        raw = read_table(spark, data_dir, table)
+        raw = read_landed_parquet(spark, data_dir, table)
     return ingest_plans.ingest(spark, raw, table, path)
 
 

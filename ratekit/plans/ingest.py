@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import digit_count
-from ratekit.plans.audits import require_columns
 from ratekit.plans.validation import rejection_reason, rejection_reason_sql, strip_ws
+from ratekit.session import fs_exists
+from ratekit.sources.raw import require_columns
 from ratekit.sources.report_io import write_table
 from ratekit.spec import (
     COMPLETION_REQUIRED,
@@ -167,10 +168,9 @@ def quarantine_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    if fs_exists(spark, path):
         return spark.read.schema(LEDGER_DDL).parquet(path)
-    except Exception:  # the ledger does not exist before the first run
-        return spark.createDataFrame([], LEDGER_DDL)
+    return spark.createDataFrame([], LEDGER_DDL)
 
 
 def ingest(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> DataFrame:

@@ -131,6 +131,12 @@ def fs_create(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def fs_remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    fs, hpath = _fs_path(spark, folder)
+    fs.delete(hpath, True)
+
+
 def fs_list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist), hidden ones excluded."""
     fs, hpath = _fs_path(spark, folder)

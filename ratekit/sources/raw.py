@@ -81,7 +81,7 @@ def csv_scan(
     from codes).  ``multiline`` handles quoted line breaks, including one
     inside a header, at the cost of reading each file in one task.
     """
-    reader = spark.read.option("header", True).option("multiLine", multiline)
+    reader = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:
@@ -99,16 +99,63 @@ def with_file_lineage(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_landed_csv(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
+class MissingColumnsError(ValueError):
+    """A required column is absent or appears twice."""
+
+
+def require_columns(df: DataFrame, required: tuple[str, ...], table: str) -> DataFrame:
+    """Trim header names and fail when a required column is missing or ambiguous."""
+    trimmed = [c.strip() for c in df.columns]
+    problems = [need for need in required if trimmed.count(need) != 1]
+    if problems:
+        raise MissingColumnsError(f"{table}: missing or ambiguous required columns {problems}")
+    return trim_headers(df)
+
+
+def read_landed_csv(
+    spark: SparkSession, location: str, required: tuple[str, ...] = (), multiline: bool = True
+) -> DataFrame:
     """Agency CSV deliveries under ``location`` as a raw table: every column text, plus file_name and
     ingested_at from the files.
 
     Deliveries differ in column order and in white space around headers, so
     files are read by their own header and put together by trimmed column
-    name, never by position.  A file with other columns than the rest is an error.
+    name, never by position.  Every file must have each ``required`` column
+    once.  Empty fields are NULL.  ``multiline`` allows line breaks in headers
+    and values; a file is then read in one task.
     """
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.text(location).inputFiles()):
+    for file in sorted(spark.read.option("recursiveFileLookup", True).text(location).inputFiles()):
         by_header.setdefault(tuple(csv_scan(spark, file, multiline=multiline).columns), []).append(file)
-    parts = [trim_headers(with_file_lineage(csv_scan(spark, files, multiline=multiline))) for files in by_header.values()]
-    return reduce(DataFrame.unionByName, parts)
+    parts = []
+    for header, files in by_header.items():
+        part = require_columns(csv_scan(spark, files, raw_text_schema(header), multiline), required, files[0])
+        texts = [F.nullif(F.col(c), F.lit("")).alias(c) for c in part.columns]
+        parts.append(with_file_lineage(part).select(*texts, "file_name", "ingested_at"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def one_column_per_name(df: DataFrame) -> DataFrame:
+    """Put columns whose names differ only in surrounding white space together under the trimmed name.
+
+    Files of one table may spell a header differently, so each row has its
+    value under one spelling; a row with values under two is an error.
+    """
+    spellings: dict[str, list[str]] = {}
+    for column in df.columns:
+        spellings.setdefault(column.strip(), []).append(column)
+    columns = []
+    for name, spelled in spellings.items():
+        own = [F.col(f"`{c}`") for c in spelled]
+        value = own[0]
+        if len(own) > 1:
+            filled = sum((c.isNotNull().cast("int") for c in own[1:]), own[0].isNotNull().cast("int"))
+            twice = F.raise_error(F.lit(f"two columns named {name} in one file")).cast(df.schema[spelled[0]].dataType)
+            value = F.when(filled > 1, twice).otherwise(F.coalesce(*own))
+        columns.append(value.alias(name))
+    return df.select(*columns)
+
+
+def read_landed_parquet(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A raw table of Parquet deliveries whose files may differ in column order and header white space."""
+    return one_column_per_name(spark.read.option("mergeSchema", True).parquet(table_path(data_dir, table, spark)))

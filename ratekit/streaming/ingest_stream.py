@@ -15,26 +15,28 @@ from pyspark.sql.types import StructType
 
 from ratekit.plans.ingest import INGEST_KINDS, split_rows, typed_schema
 from ratekit.session import fs_exists, fs_is_file
+from ratekit.sources.raw import one_column_per_name
 from ratekit.sources.report_io import write_table
 
 
 def stream_source(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None):
     """A file stream of a raw table stored at ``location`` (a folder of files or one Parquet file).
 
-    The stored schema comes from the files' footers (metadata only) and is
-    declared to the stream, so no inference runs per batch.
+    The columns of all files come from their footers (metadata only) and are
+    declared to the stream, so no inference runs per batch; spellings of one
+    header that differ in white space are put together.
     """
     if fs_is_file(spark, location):
         folder, glob = location.rsplit("/", 1)
     else:
         folder, glob = location, None
-    schema: StructType = spark.read.parquet(location).schema
+    schema: StructType = spark.read.option("mergeSchema", True).parquet(location).schema
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return one_column_per_name(reader.parquet(folder))
 
 
 def _write_batch(table: str, out_dir: str):

@@ -8,7 +8,8 @@ the totals without double counting.  In update mode each micro-batch emits
 the new totals of the keys it touched, and ``foreachBatch`` merges them into
 the report table, replacing only the year partitions those keys belong to.
 Because the emitted figures are totals, not increments, replaying a batch
-after a stop gives the same table.
+after a stop gives the same table.  The merged years are staged first, so a
+stop between two year folders loses nothing: the replay publishes that copy.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from ratekit.functions.columns import percent_rate
 from ratekit.plans.prepare import KEY_COLUMNS, completion_filter, enrollment_filter, tag_rows
 from ratekit.plans.report import _report_columns
-from ratekit.session import fs_exists
+from ratekit.session import fs_exists, fs_remove_own
 from ratekit.sources.report_io import read_report, write_table
-from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, RateSpec
+from ratekit.spec import COMPLETION_TABLE, DEFAULT_SPEC, ENROLLMENT_TABLE, REPORT_DDL, RateSpec
 from ratekit.streaming.ingest_stream import stream_source
 
 
@@ -70,22 +71,21 @@ def _merge_batch(out_dir: str, spec: RateSpec):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        staging = f"{out_dir}/_staging/batch_id={batch_id}"
+        if fs_exists(session, f"{staging}/_SUCCESS"):
+            # An earlier run stopped while it replaced year folders; its finished copy has all their rows.
+            write_table(session.read.schema(REPORT_DDL).parquet(staging), result_path, partition_by=["year"])
+            return
         updates = batch.persist()
         years = [r.year for r in updates.select("year").distinct().collect()]
-        if not years:
-            updates.unpersist()
-            return
-        touched = updates.select(*KEY_COLUMNS)
-        fresh = report_rows(updates, spec)
-        if fs_exists(session, result_path):
-            current = read_report(session, result_path).filter(F.col("year").isin(years))
-            kept = current.join(touched, list(KEY_COLUMNS), "left_anti")
-            merged = kept.unionByName(fresh)
-        else:
-            merged = fresh
-        staging = f"{out_dir}/_staging/batch_id={batch_id}"
-        write_table(merged, staging)
-        write_table(session.read.parquet(staging), result_path, partition_by=["year"])
+        if years:
+            merged = report_rows(updates, spec)
+            if fs_exists(session, result_path):
+                current = read_report(session, result_path).filter(F.col("year").isin(years))
+                merged = current.join(updates.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti").unionByName(merged)
+            write_table(merged, staging)
+            write_table(session.read.schema(REPORT_DDL).parquet(staging), result_path, partition_by=["year"])
+            fs_remove_own(session, staging)
         updates.unpersist()
 
     return merge

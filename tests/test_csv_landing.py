@@ -6,7 +6,10 @@ space, quoted names with commas, a suppressed count and a malformed cohort.
 
 from __future__ import annotations
 
+import pytest
+
 from ratekit import jobs
+from ratekit.sources.raw import MissingColumnsError, read_landed_csv, read_landed_parquet
 
 CSV = (
     "SCHOOL_YEAR,DISTRICT_CODE ,SCHOOL_CODE,DISTRICT_NAME,SCHOOL_NAME,GROUP_BY,GROUP_BY_VALUE,COHORT,TIMEFRAME,"
@@ -35,10 +38,31 @@ def test_csv_files_land_with_trimmed_headers_and_file_lineage(spark, tmp_path):
 
 
 def test_files_with_other_column_orders_and_header_spaces_land_by_name(spark, tmp_path):
-    from ratekit.sources.raw import read_landed_csv
-
     (tmp_path / "a.csv").write_text("DISTRICT_CODE,SCHOOL_CODE,SCHOOL_NAME\n0007,0020,Alder\n")
     (tmp_path / "b.csv").write_text("SCHOOL_CODE ,SCHOOL_NAME, DISTRICT_CODE\n0021,Birch,0008\n")
     rows = read_landed_csv(spark, str(tmp_path)).collect()
     found = sorted((r.file_name, r.DISTRICT_CODE, r.SCHOOL_CODE, r.SCHOOL_NAME) for r in rows)
     assert found == [("a.csv", "0007", "0020", "Alder"), ("b.csv", "0008", "0021", "Birch")]
+
+
+def test_line_breaks_quotes_and_spaces_in_fields_survive(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"SCHOOL_CODE\n",SCHOOL_NAME,GROUP_BY\n0021," Birch ""A"",\nEast ",\n0022,"",x\n')
+    rows = read_landed_csv(spark, str(tmp_path), ("SCHOOL_CODE",)).collect()
+    found = sorted((r.SCHOOL_CODE, r.SCHOOL_NAME, r.GROUP_BY) for r in rows)
+    assert found == [("0021", ' Birch "A",\nEast ', None), ("0022", None, "x")]
+
+
+def test_a_file_without_a_required_column_or_with_it_twice_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("SCHOOL_CODE,SCHOOL_NAME\n1,Alder\n")
+    for header in ("SCHOOL_NAME,X", "SCHOOL_CODE,SCHOOL_CODE ", "SCHOOL_CODE,SCHOOL_CODE"):
+        (tmp_path / "b.csv").write_text(f"{header}\n1,2\n")
+        with pytest.raises(MissingColumnsError):
+            read_landed_csv(spark, str(tmp_path), ("SCHOOL_CODE",))
+
+
+def test_parquet_files_with_differing_headers_land_by_name(spark, tmp_path):
+    folder = str(tmp_path / "t.parquet")
+    spark.createDataFrame([("0007", "0020")], "DISTRICT_CODE string, SCHOOL_CODE string").write.parquet(folder)
+    spark.createDataFrame([("0021", "0008")], "SCHOOL_CODE string, `DISTRICT_CODE ` string").write.mode("append").parquet(folder)
+    rows = read_landed_parquet(spark, str(tmp_path), "t").collect()
+    assert sorted((r.DISTRICT_CODE, r.SCHOOL_CODE) for r in rows) == [("0007", "0020"), ("0008", "0021")]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from helpers import completion_df, completion_row, enrollment_df, enrollment_row, sorted_rows
 from ratekit.plans import ingest
-from ratekit.plans.audits import MissingColumnsError, require_columns, schema_validation
+from ratekit.plans.audits import schema_validation
+from ratekit.sources.raw import MissingColumnsError, require_columns
 from ratekit.sources.report_io import write_table
 from ratekit.spec import COMPLETION_TABLE, ENROLLMENT_TABLE
 

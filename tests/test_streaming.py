@@ -7,13 +7,15 @@ from helpers import sorted_rows
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratekit.plans import ingest
 from ratekit.plans.report import rate_report_by_entity
 from ratekit.plans.refresh import load_until, refresh_report
 from ratekit.sources.raw import read_completion, read_enrollment
-from ratekit.spec import ENROLLMENT_TABLE
+from ratekit.spec import DEFAULT_SPEC, ENROLLMENT_TABLE
+from ratekit.streaming import rate_stream
 from ratekit.streaming.ingest_stream import read_stream_output, run_stream_ingest
 from ratekit.streaming.rate_stream import run_rate_stream
 from ratekit.sources.report_io import read_report
@@ -92,3 +94,27 @@ def test_incremental_refresh_rewrites_only_changed_years(spark, sf0001):
     cols = ["year", "entity_type", "state_id", "breakdown", "value_numerator", "value_denominator", "value"]
     expected = rate_report_by_entity(e, c)
     assert sorted_rows(got.select(*cols)) == sorted_rows(expected.select(*cols))
+
+
+def test_replay_after_a_stop_between_year_folders_gives_the_full_report(spark, sf0001, tmp_path, monkeypatch):
+    e, c = read_enrollment(spark, sf0001), read_completion(spark, sf0001)
+    out, expected = str(tmp_path), sorted_rows(rate_report_by_entity(e, c).select("year", "state_id", "breakdown", "value"))
+    totals = rate_stream.running_totals(e, c)
+    rate_stream._merge_batch(out, DEFAULT_SPEC)(totals, 0)
+    assert not os.path.exists(f"{out}/_staging/batch_id=0")
+    one_key = totals.filter("breakdown = 'Hispanic'")
+    write, lost = rate_stream.write_table, tmp_path / "lost"
+
+    def stop_between_years(df, path, partition_by=None):
+        if partition_by:
+            os.rename(f"{path}/year=2021", lost)
+            raise KeyboardInterrupt
+        write(df, path)
+
+    monkeypatch.setattr(rate_stream, "write_table", stop_between_years)
+    with pytest.raises(KeyboardInterrupt):
+        rate_stream._merge_batch(out, DEFAULT_SPEC)(one_key, 1)
+    monkeypatch.setattr(rate_stream, "write_table", write)
+    rate_stream._merge_batch(out, DEFAULT_SPEC)(one_key, 1)
+    found = read_report(spark, f"{out}/report").select("year", "state_id", "breakdown", "value")
+    assert sorted_rows(found) == expected
