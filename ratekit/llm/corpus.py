@@ -64,20 +64,24 @@ class Memo:
     """Results per distinct word, computed for all unseen words of a slice at once.
 
     Natural text repeats most of its words, so each is worked out once.  When
-    the memo would hold more than ``limit`` words it keeps those of the slice
-    at hand, which are mostly the frequent ones.  That bounds a worker's
-    memory and never changes a result.
+    the memo would hold more than ``limit`` words it keeps those that slices
+    have met again, which are mostly the frequent ones.  That bounds a
+    worker's memory and never changes a result.
     """
 
     def __init__(self, compute: Callable[[list[str]], list], limit: int = 400_000) -> None:
-        self.compute, self.limit, self.known = compute, limit, {}
+        self.compute, self.limit, self.known, self.again = compute, limit, {}, set()
 
     def learn(self, word_lists: list[list[str]]) -> Callable:
         """Make every word of ``word_lists`` known; returns the lookup function."""
         needed, known = set().union(*word_lists), self.known
         unseen = list(needed.difference(known))
+        met = needed.difference(unseen)
+        self.again |= met
         if len(known) + len(unseen) > self.limit:
-            self.known = known = {w: known[w] for w in needed.difference(unseen)}
+            kept = self.again if len(self.again) + len(unseen) <= self.limit else met
+            self.known, self.again = {w: known[w] for w in kept}, set()
+            known = self.known
         known.update(zip(unseen, self.compute(unseen)))
         return known.__getitem__
 

@@ -34,6 +34,14 @@ _LONG, _NEVER = 40, np.iinfo(np.int32).max
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 
 
+def split_segments(text: str) -> list[str]:
+    """Parts of a normalised text that never merge with each other."""
+    if SPACE * 2 in text or " " in text:
+        return _SEGMENT.findall(text)
+    # Without runs of spaces a plain split gives the same parts sooner, but for line breaks one by one.
+    return list(filter(None, text.replace(SPACE, f" {SPACE}").replace("\n", " \n ").split(" ")))
+
+
 class PieceEncoder:
     """Encoder for one model file; refuses vocabularies for which cutting at spaces or line breaks is not exact."""
 
@@ -159,7 +167,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids per text, without begin or end ids."""
-        segments = [_SEGMENT.findall(t) for t in self.library.normalize(texts)] if texts else []
+        segments = [split_segments(t) for t in self.library.normalize(texts)] if texts else []
         ids = self.memo.learn(segments)
         return [np.frombuffer(b"".join(map(ids, s)), "<i4") for s in segments]
 
