@@ -6,10 +6,13 @@ to its own; probing level after level until one is missing gives the rounded
 count back.  So a model of millions of pairs takes a few bytes for each and
 fits in every task's memory.
 
-Single words keep exact counts.  Frequent ones travel with the filter; the
-counts of all others are joined, so no word is left out.  Both thresholds
-are shares of the corpus, which bounds what is broadcast at any size:
-at most 1 / ``HEAD_SHARE`` words and 1 / ``PAIR_SHARE`` pairs.
+Every pair seen ``LEAST`` times or more is put in, whatever the corpus's size
+and however rare its words, so the filter grows with the corpus.  Pairs are
+known by hashes of their words, which needs no list of all words.
+
+Single words keep exact counts.  Those of the frequent words, at most
+1 / ``HEAD_SHARE``, travel with the filter; all others are joined.  Which way
+a word's counts come makes no difference to a score.
 """
 
 from __future__ import annotations
@@ -30,7 +33,9 @@ from ratekit.session import stored
 
 #: Stands for a text's end; no word can hold a line break.
 END = "\n"
-HEAD_SHARE, PAIR_SHARE = 1e-6, 1e-7
+HEAD_SHARE = 1e-6
+#: Occurrences from which a pair is stored: one alone says little about what follows a word.
+LEAST = 2
 #: Levels grow by this factor.
 BASE = 1.5
 BLOCK_BITS, PROBES, BITS_PER_KEY = 1 << 16, 4, 14
@@ -43,8 +48,19 @@ def tokens(text: str | None) -> list[str]:
     return [*split_words(lower_ascii(text)), END] if text else [END]
 
 
+def word_ids(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    return pd.util.hash_array(np.array(words, object), categorize=False).view(np.int64)
+
+
+def numbered(words: list[str]) -> tuple[list[str], np.ndarray]:
+    """The distinct words, and for each of ``words`` its place among them."""
+    number = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    return list(number), np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts of ``docs``, ends included."""
+    """(word, id, n) over all texts of ``docs``, ends included; ``id`` is the word's hash."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -53,43 +69,36 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 counts: Counter = Counter()
                 for text in texts[a:b]:
                     counts.update(tokens(text))
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Words:
-    """The frequent words: each one's number (from 1; 0 is any other word) and count."""
+                yield pd.DataFrame({"word": list(counts), "id": word_ids(list(counts)), "n": list(counts.values())})
 
-    number: dict[str, int]
-    counts: np.ndarray
+    counted = docs.select("text").mapInPandas(count, "word string, id long, n long")
+    return counted.groupBy("word", "id").agg(F.sum("n").alias("n"))
 
-    def encode(self, words: list[str]) -> np.ndarray:
-        get = self.number.get
-        return np.fromiter((get(w, 0) for w in words), np.int64, len(words))
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of places in ``ids``: the left word's hash, the pair's hash, where each pair went, how often."""
+    pairs, place, n = np.unique(left << 32 | right, return_inverse=True, return_counts=True)
+    first, second = ids[pairs >> 32], ids[pairs & 0xFFFFFFFF]
+    return first, _mixed(_mixed(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64), place, n
 
-def pack(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left << 32 | right
 
-
-def pair_counts(docs: DataFrame, shared) -> DataFrame:
-    """(pair, n): adjacent frequent words of all texts, packed into one number."""
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(left, pair, n): adjacent words of all texts, as the hashes of the left word and of both."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             for a, b in text_slices(texts, 16_000_000):
-                ids = shared.value.encode([w for t in texts[a:b] for w in (END, *tokens(t))])
-                ends = shared.value.number.get(END, 0)
-                left, right = ids[:-1], ids[1:]
+                # Each text begins after an end; the place of an end is 0.
+                words, at = numbered([w for t in texts[a:b] for w in (END, *tokens(t))])
+                left, right = at[:-1], at[1:]
                 # An end after an end is a text's start, not a pair, unless the text is empty.
-                kept = (left > 0) & (right > 0) & ~((left == ends) & (right == ends))
-                pairs, n = np.unique(pack(left[kept], right[kept]), return_counts=True)
-                yield pd.DataFrame({"pair": pairs, "n": n})
+                kept = (left > 0) | (right > 0)
+                first, pairs, _, n = distinct_pairs(left[kept], right[kept], word_ids(words))
+                yield pd.DataFrame({"left": first, "pair": pairs, "n": n})
 
-    return docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInPandas(count, "left long, pair long, n long")
+    return counted.groupBy("left", "pair").agg(F.sum("n").alias("n"))
 
 
 def level_of(n: Column, least: float) -> Column:
@@ -112,7 +121,7 @@ def bit_places(pairs: np.ndarray, levels: np.ndarray | int, blocks: int) -> tupl
 
 
 class FrequencyFilter:
-    """Rounded counts of packed pairs; ``bits`` has one row of bytes per block."""
+    """Rounded counts of hashed pairs; ``bits`` has one row of bytes per block."""
 
     def __init__(self, bits: np.ndarray, least: float) -> None:
         self.bits, self.least = bits, least
@@ -156,9 +165,13 @@ def build_filter(pairs: DataFrame, least: float) -> FrequencyFilter:
 
 @dataclass
 class PairModel:
-    """What scoring needs in every task, besides the counts of rare words."""
+    """What scoring needs in every task, besides the counts of rare words.
 
-    words: Words
+    ``number`` has the frequent words' places in ``counts`` and ``followers``, from 1; 0 is any other word.
+    """
+
+    number: dict[str, int]
+    counts: np.ndarray
     followers: np.ndarray
     filter: FrequencyFilter
     train_tokens: int
@@ -167,42 +180,47 @@ class PairModel:
     def log_single(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1.0) / (self.train_tokens + self.vocabulary + 1.0))
 
-    def score(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per text, from the frequent words: known tokens, base score and model score; and which tokens are rare.
+    def score(self, texts: list[list[str]]) -> tuple[np.ndarray, ...]:
+        """Per text, from the frequent words: known tokens, base score and model score.  Then per token whether
+        it is rare, and how often it was seen after the word before it.
 
-        The model score has all of a rare word's probability but its single-word part.
+        The model score has the parts of frequent words only: as a token, and as the word before one.
         """
         sizes = np.array([len(t) for t in texts])
-        right, owner = self.words.encode(list(chain.from_iterable(texts))), np.repeat(np.arange(len(texts)), sizes)
+        words, right = numbered([END, *chain.from_iterable(texts)])
+        right, owner = right[1:], np.repeat(np.arange(len(texts)), sizes)
         left = np.append(0, right[:-1])
-        left[np.cumsum(sizes) - sizes] = self.words.number.get(END, 0)
-        frequent, observed = right > 0, self.followers[left] + PRIOR
-        single = np.where(frequent, self.log_single(self.words.counts[right]), 0.0)
-        weight, both = np.full(len(right), PRIOR), frequent & (left > 0)
-        pairs, place = np.unique(pack(left[both], right[both]), return_inverse=True)
-        weight[frequent] *= 10 ** single[frequent]
-        weight[both] += self.filter.counts(pairs)[place]
+        left[np.cumsum(sizes) - sizes] = 0
+        _, pairs, place, _ = distinct_pairs(left, right, word_ids(words))
+        seen = self.filter.counts(pairs)[place]
+        get = self.number.get
+        head = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
+        frequent, single = head[right] > 0, self.log_single(self.counts[head])[right]
+        # Rare words have no followers here: theirs are counted when they are joined.
+        observed = np.where(head > 0, np.log10(self.followers[head] + PRIOR), 0.0)[left]
+        mixed = np.where(frequent, np.log10(PRIOR * 10**single + seen), 0.0) - observed
         total = lambda x: np.bincount(owner, x, len(texts))
-        return total(frequent).astype(np.int64), total(single), total(np.log10(weight / observed)), ~frequent
+        return total(frequent).astype(np.int64), total(np.where(frequent, single, 0.0)), total(mixed), ~frequent, seen
 
 
-def learn_model(training: DataFrame, vocabulary: DataFrame) -> PairModel:
-    """The model of ``training`` texts, whose ``word_counts`` are ``vocabulary``."""
-    spark = training.sparkSession
+def learn_model(training: DataFrame, vocabulary: DataFrame) -> tuple[PairModel, DataFrame]:
+    """The model of ``training`` texts, whose ``word_counts`` are ``vocabulary``; and (id, followers) of all words."""
     total, size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = vocabulary.filter(F.col("n") >= max(2.0, total * HEAD_SHARE)).orderBy("word").toPandas()
-    words = Words({w: i for i, w in enumerate(head["word"], 1)}, np.append(0, head["n"].to_numpy(np.int64)))
-    least = max(2.0, total * PAIR_SHARE)
-    counted = pair_counts(training, spark.sparkContext.broadcast(words)).filter(F.col("n") >= least)
-    pairs = stored(counted.select("pair", level_of(F.col("n"), least).alias("level")), "pair_levels")
-    rounded = F.lit(least) * F.pow(F.lit(BASE), F.col("level") - 1)
-    by_left = pairs.groupBy(F.shiftright("pair", 32).alias("word")).agg(F.sum(rounded).alias("n")).toPandas()
-    followers = np.zeros(len(words.counts))
-    followers[by_left["word"].to_numpy(np.int64)] = by_left["n"]
-    return PairModel(words, followers, build_filter(pairs, least), int(total), int(size))
+    counted = pair_counts(training).filter(F.col("n") >= LEAST)
+    pairs = stored(counted.select("left", "pair", level_of(F.col("n"), LEAST).alias("level")), "pair_levels")
+    rounded = F.lit(float(LEAST)) * F.pow(F.lit(BASE), F.col("level") - 1)
+    followers = stored(pairs.groupBy(F.col("left").alias("id")).agg(F.sum(rounded).alias("followers")), "followers")
+    # The end is before every text's first word, so it is always at hand.
+    frequent = vocabulary.filter((F.col("n") >= total * HEAD_SHARE) & (F.col("n") >= 2) | (F.col("word") == END))
+    head = frequent.join(followers, "id", "left").select("word", "n", "followers").fillna(0.0).toPandas()
+    if head.empty:
+        head = pd.DataFrame({"word": [END], "n": [0], "followers": [0.0]})
+    number = {w: i for i, w in enumerate(head["word"], 1)}
+    counts, after = np.append(0, head["n"].to_numpy(np.int64)), np.append(0.0, head["followers"].to_numpy(float))
+    return PairModel(number, counts, after, build_filter(pairs, LEAST), int(total), int(size)), followers
 
 
-SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<string>"
+SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word:string,seen:double>>"
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -214,7 +232,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     is as unlikely as any other.
     """
     vocabulary = stored(word_counts(training), "word_counts")
-    model = learn_model(training, vocabulary)
+    model, followers = learn_model(training, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,10 +240,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             texts = batch.column("text").to_pylist()
             for a, b in text_slices([t or "" for t in texts]):
                 words = [tokens(t) for t in texts[a:b]]
-                known, base, mixed, rare = shared.value.score(words)
+                known, base, mixed, rare, seen = shared.value.score(words)
                 sizes = np.array([len(w) for w in words])
                 offsets = np.append(0, np.cumsum(rare)[np.cumsum(sizes) - 1]).astype(np.int32)
                 others = pa.array(list(compress(chain.from_iterable(words), rare.tolist())), pa.string())
+                others = pa.StructArray.from_arrays([others, pa.array(seen[rare])], ["word", "seen"])
                 columns = [batch.column("doc_id").slice(a, b - a), *map(pa.array, (sizes, known, base, mixed))]
                 columns.append(pa.ListArray.from_arrays(offsets, others))
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
@@ -233,11 +252,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     columns = docs.select(F.col("doc_id").cast("long"), "text")
     parts = columns.mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id())
     parts = stored(parts, "frequent_word_scores")
-    rare = parts.select("row", F.explode("rare").alias("word"))
-    known = vocabulary.select("word", F.col("n").alias("c"))
-    single = F.log10((F.coalesce("c", F.lit(0)) + 1) / F.lit(float(model.train_tokens + model.vocabulary + 1)))
+    rare = parts.select("row", F.explode("rare").alias("token")).select("row", "token.*")
+    known = vocabulary.join(followers, "id", "left").select("word", F.col("n").alias("c"), "followers")
+    single = (F.coalesce("c", F.lit(0)) + 1) / F.lit(float(model.train_tokens + model.vocabulary + 1))
+    observed = F.coalesce("followers", F.lit(0.0)) + PRIOR
     added = rare.join(known, "word", "left").groupBy("row").agg(
-        F.count_if(F.col("c") > 0).alias("known"), F.sum(single).alias("log")
+        F.count_if(F.col("c") > 0).alias("known"),
+        F.sum(F.log10(single)).alias("log"),
+        F.sum(F.log10((single * PRIOR + F.col("seen")) / observed)).alias("mixed"),
     )
     return parts.join(added, "row", "left").select(
         "doc_id",
@@ -245,7 +267,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("log", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("log", F.lit(0.0))).alias("score"),
+        (F.col("score") + F.coalesce("mixed", F.lit(0.0))).alias("score"),
     )
 
 

@@ -56,6 +56,15 @@ def test_word_order_raises_held_out_scores(spark):
     assert len(found) == 50 and all(r.score > r.base_score * 0.95 for r in found)
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    # Made-up texts: two words seen together three times among millions of others.
+    rows = [(i, "filler " * 500_000) for i in range(8)] + [(8 + i, "alpha beta") for i in range(3)]
+    training = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "x alpha beta"), (2, "x beta alpha")], "doc_id long, text string")
+    seen, turned = sorted(score_texts(docs, training).collect(), key=lambda r: r.doc_id)
+    assert seen.base_score == pytest.approx(turned.base_score) and seen.score > turned.score + 2
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, None, 1.0), (2, "", 1.0), (None, "New words", 1.0), (1, None, 1.0), (3, "\n a \x0b", 1.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
