@@ -5,12 +5,16 @@ compared with the items through the CGK embedding: a random walk copies a
 word and moves on in its input or stays, as a random bit per step and word
 says, so two sequences a few edits apart become strings of the same length
 that differ in few places.  Samples of those places serve as hash keys;
-enough walks find a window with the target recall, and the exact edit
-distance decides about every pair found.
-
-An edit touches at most q runs of q words, so a window near enough to an item
-keeps a known number of its runs.  Windows with fewer runs of items of their
-size are left out before, which loses nothing.
+enough walks find a window with the target recall.  A passage with words
+inserted or deleted is longer or shorter than the item, so a window is only
+the place to look at: the exact edit distance of the best passage around it,
+wherever that begins and ends, decides about every pair found.
+
+An edit touches at most q runs of q words, so a passage near enough to an item
+keeps a known number of its runs.  A window inside a longer passage lacks at
+most the runs that the inserted words add to that number, and a window around
+a shorter one has them all.  Windows with fewer runs of items of their size
+are left out before, which loses nothing.
 """
 
 from __future__ import annotations
@@ -29,23 +33,46 @@ from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, text_slice
 #: Keys per random walk, and the places of the embedding that each key samples.
 KEYS, SAMPLED = 6, 4
 #: Measured chance that a walk misses a passage at the greatest allowed distance under all its keys, rounded up.
-MISSED = 0.6
+#: Taken from items of 60 words with all edits insertions at even distances, the hardest to find; longer items
+#: edited that way are missed more often.
+MISSED = 0.87
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Words to insert, delete or replace to turn ``a`` into ``b``; ``most`` + 1 if more are needed."""
-    if abs(len(a) - len(b)) > most:
-        return most + 1
-    if np.array_equal(a, b):
-        return 0
+def _distances(a: np.ndarray, b: np.ndarray, most: int, anywhere: bool = False) -> np.ndarray:
+    """Edits between ``a`` and the first 0, 1, 2... words of ``b``, or with ``anywhere`` the best passage that
+    ends there.  Where all are over ``most`` the numbers may be too low, but not ``most`` or less."""
     steps = np.arange(len(b) + 1)
-    row = steps
+    row = np.zeros_like(steps) if anywhere else steps
     for i, word in enumerate(a, 1):
         best = np.minimum(row[:-1] + (b != word), row[1:] + 1)
         row = np.minimum.accumulate(np.concatenate([[i], best]) - steps) + steps
         if row.min() > most:
-            return most + 1
-    return min(int(row[-1]), most + 1)
+            break
+    return row
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
+    """Words to insert, delete or replace to turn ``a`` into ``b``; ``most`` + 1 if more are needed."""
+    if abs(len(a) - len(b)) > most:
+        return most + 1
+    return min(int(_distances(a, b, most)[-1]), most + 1)
+
+
+def nearest_passage(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:
+    """(first word, words, edits) of the passage of ``text`` nearest to ``item``; None if it is over ``most`` edits away.
+
+    Of passages equally near, the first of those whose length is closest to the item's.
+    """
+    to_ends = _distances(item, text, most, anywhere=True)
+    edits = int(to_ends.min())
+    if edits > most:
+        return None
+    found = []
+    for end in np.flatnonzero(to_ends == edits).tolist():
+        sizes = np.flatnonzero(_distances(item[::-1], text[:end][::-1], edits) == edits).tolist()
+        found += [(abs(size - len(item)), end - size, size) for size in sizes]
+    _, first, size = min(found)
+    return first, size, edits
 
 
 @dataclass
@@ -66,7 +93,7 @@ class BenchmarkIndex:
         longest = max([len(w) for _, w in self.known], default=0)
         rng = np.random.default_rng(self.seed)
         self.moves = rng.integers(0, 2, (2 * longest, self.walks, len(self.vocabulary) + 1), dtype=np.int8)
-        self.places = {n: rng.integers(0, 2 * n, (KEYS, SAMPLED)) for n in {len(w) for _, w in self.known}}
+        self.places = {n: rng.integers(0, 2 * n, (KEYS, SAMPLED, self.walks)) for n in {len(w) for _, w in self.known}}
         self.mix = rng.integers(1, 1 << 62, (SAMPLED, 1, 1)) | 1
         by_size = defaultdict(list)
         for k, (_, words) in enumerate(self.known):
@@ -92,7 +119,7 @@ class BenchmarkIndex:
             word = np.where(at < ends, padded[np.minimum(at, len(words))], 0)
             walked[step] = word
             at = at + self.moves[step, walk, word]
-        sampled = np.stack([(walked[places] * self.mix).sum(axis=0) for places in self.places[n]])
+        sampled = np.stack([(walked[places, walk[:, 0]] * self.mix).sum(axis=0) for places in self.places[n]])
         salt = np.arange(KEYS * self.walks).reshape(KEYS, self.walks, 1) * 0x1E3779B97F4A7C15
         return (sampled ^ salt).reshape(KEYS * self.walks, len(starts))
 
@@ -119,7 +146,7 @@ class BenchmarkIndex:
     def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
         """(text index, item index, first word, words, edits) per text and item that it repeats.
 
-        Of several windows near the same item the one that met it under the most keys is given.
+        Of several passages near the same item the one whose window met it under the most keys is given.
         """
         number = self.vocabulary.get
         encoded = [np.array([number(w, 0) for w in split_words(lower_ascii(t or ""))], np.int64) for t in texts]
@@ -139,15 +166,18 @@ class BenchmarkIndex:
             for hit in np.flatnonzero(high > low).tolist():
                 for k in items[low[hit] : high[hit]].tolist():
                     votes[int(starts[hit % len(starts)]), k] += 1
-            seen = set()
+            seen, most = set(), self.allowed(n)
             for (start, k), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
-                text = int(np.searchsorted(firsts, start, "right")) - 1
+                # Texts lie further apart than a window is long, so its last word is in its text or after it.
+                text = int(np.searchsorted(firsts, start + n - 1, "right")) - 1
                 if text < 0 or (text, k) in seen:
                     continue
-                end = min(start + n, int(firsts[text]) + len(encoded[text]))
-                if start < end and (edits := edit_distance(words[start:end], self.known[k][1], self.allowed(n))) <= self.allowed(n):
+                # The window can be twice the allowed edits away from the item, and off by as many words.
+                first, end = int(firsts[text]), int(firsts[text]) + len(encoded[text])
+                low = max(start - 2 * most, first)
+                if passage := nearest_passage(self.known[k][1], words[low : min(start + n + 2 * most, end)], most):
                     seen.add((text, k))
-                    matches.append((text, k, start - int(firsts[text]), end - start, edits))
+                    matches.append((text, k, low - first + passage[0], *passage[1:]))
         return matches
 
 
@@ -162,8 +192,8 @@ MATCHES = "doc_id long, item_id long, first_word int, n_words int, edits int"
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """The benchmark items that each document repeats: one row per document row and item (``MATCHES``).
 
-    A match is a window of as many words as the item (fewer at a text's
-    end) that ``1 - similarity`` of the item's words, edited, turn into the item.
+    A match is a passage of any length that ``1 - similarity`` of the item's
+    words, inserted, deleted or replaced, turn into the item.
     Letters A-Z count without case.  NULL and empty texts, and items without
     words, match nothing; repeated rows each give their matches.  The
     benchmark is a published test set, small by nature: its index goes to every task.

@@ -49,8 +49,7 @@ def test_recall_on_edited_passages_and_none_in_clean_texts():
     texts, planted = [], set()
     for i, item in enumerate(items):
         for _ in range(4):
-            # Up to half the allowed edits, as the window has the item's length and not the passage's.
-            passage = _edited(item, RNG.randint(0, index.allowed(len(item)) // 2))
+            passage = _edited(item, RNG.randint(0, index.allowed(len(item))))
             planted.add((len(texts), i))
             texts.append(" ".join([*_text(RNG.randint(0, 90)), *passage, *_text(RNG.randint(0, 90))]).title())
     clean = range(len(texts), len(texts) + 300)
@@ -63,6 +62,15 @@ def test_recall_on_edited_passages_and_none_in_clean_texts():
     assert pairs <= planted
 
 
+def test_passages_longer_and_shorter_than_the_item():
+    items = [_text(20) for _ in range(30)]
+    index = BenchmarkIndex([(i, " ".join(w)) for i, w in enumerate(items)])
+    for passage in (lambda w: [*w[:10], "new1", "new2", "new3", *w[10:]], lambda w: [*w[:9], *w[12:]]):
+        found = index.find([" ".join([*_text(40), *passage(w), *_text(40)]) for w in items])
+        assert {(t, k) for t, k, *_ in found} == {(i, i) for i in range(30)}
+        assert all(edits <= 3 for *_, edits in found)
+
+
 def test_tables_with_odd_rows(spark):
     item = "One two three four five six seven eight nine ten"
     docs = spark.createDataFrame(
