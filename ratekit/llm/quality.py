@@ -78,8 +78,9 @@ def transformed() -> list[Column]:
     ]
 
 
-#: Variance added to each statistic, so that one that hardly varies in a group can't reject on its own.
-FLOOR = (0.002, 0.002, 0.002, 0.01)
+#: Variance added to each statistic, so that small differences in one that hardly varies in a group don't reject.
+#: For repeated words it lets a phrase said twice in a short text pass, but not a third of a text or more.
+FLOOR = (0.002, 0.002, 0.002, 0.004)
 DIMENSIONS = len(FLOOR)
 
 

@@ -45,6 +45,21 @@ def test_planted_outliers_go_and_usual_texts_stay(spark):
     assert all(found[i].base_failed and not found[i].kept for i in (950, 951, 952))
 
 
+def test_repetition_alone_makes_an_outlier(spark):
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 8))) for _ in range(n)]
+    rows = [(i, " ".join(words(rng.randint(80, 400))), "en", "web") for i in range(600)]
+    # Made-up texts: 45 % of the words in a passage said twice, and a short text with one phrase said twice.
+    for i in range(5):
+        passage, phrase = words(45), words(3)
+        rows.append((600 + i, " ".join([*passage, *words(110), *passage]), "en", "web"))
+        rows.append((700 + i, " ".join([*phrase, *words(54), *phrase]), "en", "web"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in quality_verdicts(docs).collect()}
+    assert not any(found[600 + i].kept or found[600 + i].base_failed for i in range(5))
+    assert all(r.kept for i, r in found.items() if i < 600 or i >= 700)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_verdicts(docs).count() == 0
