@@ -5,8 +5,8 @@ identifiers, long hex strings.  Others, such as a bare random string or a
 service address, mean nothing alone, but a secret key beside its access
 identifier, or a login beside its endpoint, is a credential.  Such weak
 candidates are joined by interval with the parts that complement them: both
-must begin in the same scope (text without an empty line) and lie within a
-given distance.  Only then are they reported.
+must begin in the same scope (text without an empty line), and an address
+must also lie within a given distance.  Only then are they reported.
 """
 
 from __future__ import annotations
@@ -40,12 +40,16 @@ STRONG = {
 _HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: Weak kinds: a bare secret key, and an address with a host that services use.
 WEAK = {
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_=-])"),
+    "secret": re.compile(
+        r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z0-9+/]{40}|(?<![.?&#%])[A-Za-z0-9+/_-]{22,128}={0,2})(?![A-Za-z0-9+/_=-])"
+    ),
     "endpoint": re.compile(r"(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]{4,}"),
 }
 #: What makes a weak candidate a part of a credential: a part of one of these kinds nearby.
 COMPLEMENTS = {"secret": ("access", "endpoint"), "endpoint": ("access", "assign", "secret")}
 KINDS = (*STRONG, *WEAK)
+#: Where letters change case, or letters and digits meet.
+_CHANGE = re.compile(r"(?=[a-z][A-Z0-9]|[A-Z][a-z0-9]|[0-9][A-Za-z])")
 _SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
 
 Span = tuple[int, int, str]
@@ -56,6 +60,21 @@ def _varied(text: str, least_bits: float = 3.5) -> bool:
     return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()) >= least_bits
 
 
+def _bare_key(text: str) -> bool:
+    """Whether a string is as mixed as a secret key.
+
+    Keys of 40 characters are a known form.  Of other lengths, from 128 bits in
+    base64 on, paths and long names occur too; random characters change their
+    kind at every second place, and those don't.
+    """
+    if not _varied(text):
+        return False
+    if len(text) == 40 and not set("_=-") & set(text):
+        return True
+    kinds = any(map(str.isupper, text)) and any(map(str.islower, text)) and any(map(str.isdigit, text))
+    return kinds and len(_CHANGE.findall(text)) >= 0.3 * len(text)
+
+
 def strong_spans(text: str) -> list[Span]:
     """(start, end, kind) of what is a secret by its form, leftmost first and without overlaps per kind."""
     found = []
@@ -68,9 +87,13 @@ def strong_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, strong: list[Span], distance: int = 400) -> list[Span]:
-    """Weak candidates that begin in the scope of a complementary part and at most ``distance`` from it."""
+    """Weak candidates that begin in the scope of a complementary part.
+
+    An address and its complement are at most ``distance`` apart; an access
+    identifier and its secret key belong together anywhere in their scope.
+    """
     weak = [(m.start(), m.end(), k) for k, p in WEAK.items() if k != "endpoint" or "://" in text for m in p.finditer(text)]
-    weak = [s for s in weak if s[2] != "secret" or _varied(text[s[0] : s[1]])]
+    weak = [s for s in weak if s[2] != "secret" or _bare_key(text[s[0] : s[1]])]
     ordered = sorted(strong)
     starts, reach = [s[0] for s in ordered], list(accumulate((s[1] for s in ordered), max))
     weak = [w for w in weak if not (i := bisect_left(starts, w[1])) or reach[i - 1] <= w[0]]
@@ -81,10 +104,10 @@ def linked_spans(text: str, strong: list[Span], distance: int = 400) -> list[Spa
     found = []
     for start, end, kind in weak:
         scope = np.searchsorted(ends, start)
-        low = max(start - distance, int(ends[scope - 1]) if scope else 0)
-        high = min(end + distance, int(ends[scope]) if scope < len(ends) else len(text))
+        first, last = int(ends[scope - 1]) if scope else 0, int(ends[scope]) if scope < len(ends) else len(text)
         for other in COMPLEMENTS[kind]:
-            starts = by_kind[other]
+            starts, near = by_kind[other], "endpoint" in (kind, other)
+            low, high = (max(start - distance, first), min(end + distance, last)) if near else (first, last)
             if np.searchsorted(starts, high) > np.searchsorted(starts, low):
                 found.append((start, end, kind))
                 break
