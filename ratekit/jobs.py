@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.plans import analytics, audits, mixes, models, profiling, refresh, resolution, warehouse
+from ratekit.plans import (
+    analytics, audits, comparisons, disclosure, history, mixes, models, profiling, refresh, repair, resolution, warehouse,
+)
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
 from ratekit.operators.profile import without_repeats
@@ -299,6 +301,16 @@ def rate_volatility_screen(
     return analytics.rate_volatility_screen(report, min_change, min_students)
 
 
+def mix_expected_rates(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Each school's rate against the one expected from its share of economically disadvantaged students."""
+    return comparisons.mix_expected_rates(report_by_entity(spark, data_dir, report_path=report_path))
+
+
+def rate_change_drivers(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Why each district's rate moved since the year before: own rates, shifts between schools, new and gone ones."""
+    return comparisons.rate_change_drivers(report_by_entity(spark, data_dir, report_path=report_path))
+
+
 def rate_distribution_histogram(
     spark: SparkSession, data_dir: str,
     report_path: str | None = None,
@@ -459,6 +471,11 @@ def suppression_disclosure_check(spark: SparkSession, data_dir: str) -> DataFram
     return audits.suppression_disclosure_check(*_raw(spark, data_dir))
 
 
+def subgroup_suppression_plan(spark: SparkSession, data_dir: str, spec: RateSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per report row, whether it helps to reveal a suppressed count, and whether to hold it back."""
+    return disclosure.suppression_plan(disclosure.report_cells(*_raw(spark, data_dir), spec), spec)
+
+
 def count_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, kept rows, usable keys, matched keys and report rows per school year."""
     return audits.count_funnel(*_raw(spark, data_dir))
@@ -568,6 +585,16 @@ def incremental_rate_refresh(
     return refresh.refresh_report(spark, e, c, f"{path}/report", f"{path}/state")
 
 
+def rate_report_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: RateSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Publish every version of each report rate with the days it was valid, partitioned by year."""
+    path = out_dir or new_output_dir(spark, "rate_report_versions")
+    versions = history.rate_report_versions(*_raw(spark, data_dir), spec)
+    write_table(versions, path, partition_by=["year"])
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
+
+
 def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the per-entity report as ordered all-text CSV with a header; returns the export read back."""
     path = out_dir or new_output_dir(spark, "report_export")
@@ -670,6 +697,21 @@ def value_data_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def value_data_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish value_data without lost and repeated facts; the removed ones go to the table ``quarantine``."""
+    path = out_dir or new_output_dir(spark, "value_data_repair")
+    repaired, removed = repair.value_data_repair(read_table(spark, data_dir, "value_data"), *_directories(spark, data_dir))
+    warehouse.publish(removed, f"{path}/quarantine")
+    warehouse.publish(repaired, f"{path}/value_data")
+    return warehouse.read_current(spark, f"{path}/value_data")
+
+
+def published_rate_revisions(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Stored rates that loading the current report would change, add or leave without support."""
+    fact = warehouse.value_data_fact(report_by_entity(spark, data_dir), *_directories(spark, data_dir))
+    return repair.published_rate_revisions(read_table(spark, data_dir, "value_data"), fact, tolerance)
+
+
 def school_directory_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add schools seen in the raw files but missing from the school directory."""
     path = out_dir or new_output_dir(spark, "school_directory_upsert")

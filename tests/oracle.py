@@ -46,6 +46,8 @@ def _norm(v, digits: int):
         return v.to_pydatetime()
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())  # DuckDB's frames hold dates as timestamps
     if v is pd.NA:
         return None
     return v
