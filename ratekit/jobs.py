@@ -19,6 +19,7 @@ from ratekit.plans import (
 )
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
+from ratekit.plans.year_versions import publications, publish_years, read_years, undo_years
 from ratekit.operators.profile import without_repeats
 from ratekit.session import new_output_dir, stored
 from ratekit.sources.raw import (
@@ -678,25 +679,36 @@ def directory_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_facts(spark, report, schools, districts, value_data, path):
-    fact = warehouse.value_data_fact(report, schools, districts)
-    write_table(fact, f"{path}/fact", partition_by=["year"])
+    """Resolve ``report`` and load it into the facts published by year under ``path``."""
+    write_table(warehouse.value_data_fact(report, schools, districts), f"{path}/fact", partition_by=["year"])
     fact = spark.read.parquet(f"{path}/fact")
-    merged, unresolved = warehouse.value_data_upsert(fact, value_data, _now())
+    unresolved = warehouse.load_facts(fact, value_data, f"{path}/value_data", _now())
     write_table(unresolved, f"{path}/unresolved")
-    warehouse.publish(merged, f"{path}/value_data")
-    return warehouse.read_current(spark, f"{path}/value_data")
+    return read_years(spark, f"{path}/value_data")
 
 
 def value_data_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the resolved report facts into value_data at its grain and publish the new version."""
+    """Merge the resolved report facts into value_data at its grain, writing only the years that they touch."""
     path = out_dir or new_output_dir(spark, "value_data_upsert")
-    schools, districts = _directories(spark, data_dir)
     return _merge_facts(
-        spark, report_by_entity(spark, data_dir), schools, districts,
+        spark, report_by_entity(spark, data_dir), *_directories(spark, data_dir),
         read_table(spark, data_dir, "value_data"), path,
     )
 
 
+def value_data_rollback(
+    spark: SparkSession, data_dir: str, year: int = 2020, out_dir: str | None = None
+) -> DataFrame:
+    """Load the report into value_data, then undo that load for one data year; other years stay as loaded."""
+    path = out_dir or new_output_dir(spark, "value_data_rollback")
+    if not publications(spark, f"{path}/value_data"):
+        publish_years(read_table(spark, data_dir, "value_data"), f"{path}/value_data")
+    _merge_facts(spark, report_by_entity(spark, data_dir), *_directories(spark, data_dir), None, path)
+    load = publications(spark, f"{path}/value_data")[-1]
+    undo_years(spark, f"{path}/value_data", load, [year])
+    return read_years(spark, f"{path}/value_data")
+
+
 def value_data_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish value_data without lost and repeated facts; the removed ones go to the table ``quarantine``."""
     path = out_dir or new_output_dir(spark, "value_data_repair")
@@ -783,10 +795,10 @@ def _load_steps(spark: SparkSession, data_dir: str, path: str, steps) -> DataFra
         "value_data",
         lambda: _merge_facts(
             spark, read_report(spark, f"{path}/report"), merged_schools, merged_districts,
-            warehouse.current_or(spark, f"{path}/value_data", read_table(spark, data_dir, "value_data")), path,
+            read_table(spark, data_dir, "value_data"), path,
         ),
     )
-    value_data = warehouse.read_current(spark, f"{path}/value_data")
+    value_data = read_years(spark, f"{path}/value_data")
     steps.run(
         "key_violations",
         lambda: write_table(

@@ -131,6 +131,16 @@ def fs_create(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def fs_read(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs_path(spark, path)
+    source = fs.open(hpath)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
+
+
 def fs_remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the calling run has made itself."""
     fs, hpath = _fs_path(spark, folder)
