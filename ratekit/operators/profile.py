@@ -1,7 +1,8 @@
 """Table profiling operators: head, tail, types, NULL counts, duplicates, distinct counts.
 
-Each returns a DataFrame rather than printing.  Exact repeats and NULL counts
-come from one grouping of the rows, combined before the shuffle.
+Each returns a DataFrame rather than printing.  NULL counts need no shuffle.
+Exact repeats are looked for among short digests of the rows; whole rows are
+compared only where a digest occurs again.
 """
 
 from __future__ import annotations
@@ -9,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratekit.session import stored
+
+#: Up to so many digests that occur again go to every task (some 100 MB); more are met by a shuffled join.
+MOST_SHARED_DIGESTS = 4_000_000
+
 
 def total_order(df: DataFrame, first: str | None = None) -> list[Column]:
     """Ascending, NULLs-first order over ``first`` then every other column in stored order."""
@@ -56,14 +62,27 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("copies"))
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
+def _by_digest(df: DataFrame, most_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose digest no other row has, and all others (equal rows are among these)."""
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    counted = df.select(digest.alias("_digest")).groupBy("_digest").agg(F.count("*").alias("n"))
+    again = stored(counted.filter("n > 1").select("_digest"), "repeated_digests")
+    if again.count() <= most_shared:
+        again = F.broadcast(again)
+    rows = df.withColumn("_digest", digest)
+    return tuple(rows.join(again, "_digest", how).drop("_digest") for how in ("left_anti", "left_semi"))
+
+
+def repeated_rows(df: DataFrame, most_shared: int = MOST_SHARED_DIGESTS) -> DataFrame:
     """Every distinct row that occurs two or more times, with its ``copies``."""
-    return row_copies(df).filter(F.col("copies") >= 2)
+    _, others = _by_digest(df, most_shared)
+    return row_copies(others).filter(F.col("copies") >= 2)
 
 
-def without_repeats(df: DataFrame) -> DataFrame:
+def without_repeats(df: DataFrame, most_shared: int = MOST_SHARED_DIGESTS) -> DataFrame:
     """The table with exact repeated rows removed (one row kept per set of equal rows)."""
-    return df.distinct()
+    single, others = _by_digest(df, most_shared)
+    return single.unionByName(others.distinct())
 
 
 def null_and_duplicate_counts(
@@ -71,9 +90,7 @@ def null_and_duplicate_counts(
 ) -> DataFrame:
     """One row per column: table, position, name, type, NULL count and the table's duplicate count.
 
-    Both come from the grouped distinct rows and their copies: one scan and
-    one shuffle of the table.  Only NULL counts as
-    missing unless ``missing_tokens`` names text values (such as 'NA') to
+    Only NULL counts as missing unless ``missing_tokens`` names text values (such as 'NA') to
     count as missing too.
     """
 
@@ -81,13 +98,13 @@ def null_and_duplicate_counts(
         col = F.col(f"`{c}`")
         return col.isNull() | col.cast("string").isin(*missing_tokens) if missing_tokens else col.isNull()
 
-    counts = row_copies(df).agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        *[
-            F.coalesce(F.sum(F.when(missing(c), F.col("copies"))), F.lit(0)).cast("bigint").alias(f"null_{i}")
-            for i, c in enumerate(df.columns)
-        ],
+    repeats = repeated_rows(df).agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
     )
+    nulls = df.agg(*[F.count_if(missing(c)).alias(f"null_{i}") for i, c in enumerate(df.columns)])
+    # Two single rows put together into one.
+    both = nulls.unionByName(repeats, allowMissingColumns=True)
+    counts = both.agg(*[F.max(c).alias(c) for c in both.columns])
     entries = [
         F.struct(
             F.lit(pos).cast("int").alias("column_position"),

@@ -64,6 +64,7 @@ COMPLETION_TYPED_COLUMNS = (
     "ingested_at",
 )
 
+MOST_FILES_IN_FILTER = 1000
 LEDGER_DDL = "table_name string, file_name string, rows bigint, processed_at timestamp"
 
 
@@ -173,6 +174,13 @@ def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_DDL)
 
 
+def _of_files(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The rows of some delivered files: a filter for the scan, or a join where the list would swell the plan."""
+    if len(names) <= MOST_FILES_IN_FILTER:
+        return rows.filter(F.col("file_name").isin(names))
+    return rows.join(rows.sparkSession.createDataFrame([(n,) for n in names], "file_name string"), "file_name", "left_semi")
+
+
 def ingest(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> DataFrame:
     """Land ``raw`` into ``out_dir``/typed and ``out_dir``/quarantine; returns the typed table.
 
@@ -198,11 +206,11 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, out_dir: str) -> Dat
     new_files = pending.collect()
     if new_files:
         names = [r.file_name for r in new_files]
-        valid, quarantined = split_rows(checked.filter(F.col("file_name").isin(names)), table)
+        valid, quarantined = split_rows(_of_files(checked, names), table)
         outputs = [(valid, typed_path)]
         with_rejects = [r.file_name for r in new_files if r.rejected]
         if with_rejects:
-            outputs.append((quarantined.filter(F.col("file_name").isin(with_rejects)), quarantine_path))
+            outputs.append((_of_files(quarantined, with_rejects), quarantine_path))
         for df, path in outputs:
             write_table(df, path, partition_by=["file_name"])
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -8,8 +8,11 @@ landing zone stores each raw table as Parquet (one folder or file per table);
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,15 +106,56 @@ class MissingColumnsError(ValueError):
     """A required column is absent or appears twice."""
 
 
-def require_columns(df: DataFrame, required: tuple[str, ...], table: str) -> DataFrame:
-    """Trim header names and fail when a required column is missing or ambiguous."""
-    trimmed = [c.strip() for c in df.columns]
+def require_names(names: list[str] | tuple[str, ...], required: tuple[str, ...], where: str) -> None:
+    """Fail when a required column is missing or ambiguous among trimmed header ``names``."""
+    trimmed = [c.strip() for c in names]
     problems = [need for need in required if trimmed.count(need) != 1]
     if problems:
-        raise MissingColumnsError(f"{table}: missing or ambiguous required columns {problems}")
+        raise MissingColumnsError(f"{where}: missing or ambiguous required columns {problems}")
+
+
+def require_columns(df: DataFrame, required: tuple[str, ...], table: str) -> DataFrame:
+    """Trim header names and fail when a required column is missing or ambiguous."""
+    require_names(df.columns, required, table)
     return trim_headers(df)
 
 
+#: A header may run over so many lines, where quoted column names hold line breaks.
+MOST_HEADER_LINES = 100
+
+
+def header_catalogue(spark: SparkSession, location: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``location`` by their header (column names as written), from one pass over all files.
+
+    Every file is a task of its own, so the place of a line in its task is its
+    place in the file, and only first lines reach the driver.  Files without a
+    line have the header ``()``.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    lines = session.read.option("recursiveFileLookup", True).text(location)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    first = (
+        lines.select("value", place.alias("line"), F.input_file_name().alias("file"), "_metadata.file_block_start")
+        .filter((F.col("file_block_start") == 0) & (F.col("line") < MOST_HEADER_LINES))
+        .groupBy("file")
+        .agg(F.sort_array(F.collect_list(F.struct("line", "value"))).alias("lines"))
+        # Only lines up to the one that closes the header's quotes are needed.
+        .select("file", F.aggregate(
+            "lines", F.lit(""),
+            lambda text, line: F.when(
+                (text != "") & (F.length(F.regexp_replace(text, '[^"]', "")) % 2 == 0), text
+            ).otherwise(F.concat(text, line["value"], F.lit("\n"))),
+        ).alias("header"))
+    )
+    headers = {r.file: r.header for r in first.toLocalIterator()}
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(lines.inputFiles()):
+        names = next(csv.reader(io.StringIO(headers.get(file, ""), newline="")), [])
+        by_header.setdefault(tuple(names), []).append(unquote(file))
+    return by_header
+
+
 def read_landed_csv(
     spark: SparkSession, location: str, required: tuple[str, ...] = (), multiline: bool = True
 ) -> DataFrame:
@@ -121,17 +165,18 @@ def read_landed_csv(
     Deliveries differ in column order and in white space around headers, so
     files are read by their own header and put together by trimmed column
     name, never by position.  Every file must have each ``required`` column
-    once.  Empty fields are NULL.  ``multiline`` allows line breaks in headers
-    and values; a file is then read in one task.
+    once.  Empty fields are NULL.  ``multiline`` allows line breaks in
+    values; a file is then read in one task.
     """
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(spark.read.option("recursiveFileLookup", True).text(location).inputFiles()):
-        by_header.setdefault(tuple(csv_scan(spark, file, multiline=multiline).columns), []).append(file)
     parts = []
-    for header, files in by_header.items():
-        part = require_columns(csv_scan(spark, files, raw_text_schema(header), multiline), required, files[0])
-        texts = [F.nullif(F.col(c), F.lit("")).alias(c) for c in part.columns]
-        parts.append(with_file_lineage(part).select(*texts, "file_name", "ingested_at"))
+    for header, files in header_catalogue(spark, location).items():
+        require_names(header, required, files[0])
+        if header:
+            part = trim_headers(csv_scan(spark, files, raw_text_schema(header), multiline))
+            texts = [F.nullif(F.col(c), F.lit("")).alias(c) for c in part.columns]
+            parts.append(with_file_lineage(part).select(*texts, "file_name", "ingested_at"))
+    if not parts:
+        raise FileNotFoundError(f"no CSV rows under {location}")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 

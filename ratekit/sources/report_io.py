@@ -56,6 +56,8 @@ def stringify_columns(df: DataFrame) -> DataFrame:
 
 
 HEADER_FILE = "header.csv"
+#: Quotes are doubled and spaces kept; an empty field is NULL, an empty text a pair of quotes.
+EXPORT_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_order() -> list:
@@ -78,23 +80,20 @@ def export_report_text(report: DataFrame, path: str) -> DataFrame:
     """
     ordered = report.select(*REPORT_COLUMNS).orderBy(*export_order())
     text = stringify_columns(ordered)
-    write_table(
-        text,
-        path,
-        fmt="csv",
-        options={"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-    )
+    write_table(text, path, fmt="csv", options=EXPORT_FORMAT | {"nullValue": "", "emptyValue": '""'})
     fs_create(report.sparkSession, f"{path}/{HEADER_FILE}", ",".join(REPORT_COLUMNS) + "\n")
     return text
 
 
 def read_text_export(spark: SparkSession, path: str, columns: tuple[str, ...] = REPORT_COLUMNS) -> DataFrame:
-    """Read a text export back with every column as text, spaces kept."""
+    """Read a text export back with every column as text, exactly as written: spaces, line breaks, quotes and
+    empty texts are kept, and NULL stays NULL.  As texts may hold line breaks, a file is read in one task."""
     ddl = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(ddl)
         .option("pathGlobFilter", "part-*")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        # The reader calls an empty field by this name, so that no text is taken for NULL.
+        .options(**EXPORT_FORMAT, nullValue="\0null\0", emptyValue="")
         .csv(path)
     )

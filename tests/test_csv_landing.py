@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from ratekit import jobs
-from ratekit.sources.raw import MissingColumnsError, read_landed_csv, read_landed_parquet
+from ratekit.sources.raw import MissingColumnsError, header_catalogue, read_landed_csv, read_landed_parquet
 
 CSV = (
     "SCHOOL_YEAR,DISTRICT_CODE ,SCHOOL_CODE,DISTRICT_NAME,SCHOOL_NAME,GROUP_BY,GROUP_BY_VALUE,COHORT,TIMEFRAME,"
@@ -60,6 +60,38 @@ def test_a_file_without_a_required_column_or_with_it_twice_is_refused(spark, tmp
             read_landed_csv(spark, str(tmp_path), ("SCHOOL_CODE",))
 
 
+def test_headers_of_many_files_are_read_in_one_pass(spark, tmp_path):
+    folder = tmp_path / "many files"
+    for i in range(40):
+        (folder / str(i)).mkdir(parents=True)
+        header = ("SCHOOL_CODE,NAME", 'NAME,"SCHOOL_CODE\n\n"')[i % 2]
+        (folder / str(i) / "a.csv").write_text(f"{header}\n" + "1,2\n" * 300)
+    (folder / "empty.csv").write_text("")
+    tracker, group = spark.sparkContext.statusTracker(), "header pass"
+    spark.sparkContext.setJobGroup(group, "")
+    found = header_catalogue(spark, str(folder))
+    jobs_run = len(tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setJobGroup("", "")
+    assert {header: len(files) for header, files in found.items()} == {
+        ("SCHOOL_CODE", "NAME"): 20, ("NAME", "SCHOOL_CODE\n\n"): 20, (): 1,
+    }
+    assert jobs_run < 12
+    rows = read_landed_csv(spark, str(folder))
+    assert rows.groupBy("SCHOOL_CODE", "NAME").count().count() == 2 and rows.count() == 12_000
+
+
+def test_an_empty_landing_folder_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=str(tmp_path)):
+        read_landed_csv(spark, str(tmp_path))
+
+
+def test_long_lists_of_files_are_joined(spark, sf0001, tmp_path, monkeypatch):
+    whole = jobs.completion_ingest(spark, sf0001, out_dir=str(tmp_path / "a"))
+    monkeypatch.setattr("ratekit.plans.ingest.MOST_FILES_IN_FILTER", 0)
+    joined = jobs.completion_ingest(spark, sf0001, out_dir=str(tmp_path / "b"))
+    assert joined.count() == whole.count() > 0 and joined.exceptAll(whole).count() == 0
+
+
 def test_parquet_files_with_differing_headers_land_by_name(spark, tmp_path):
     folder = str(tmp_path / "t.parquet")
     spark.createDataFrame([("0007", "0020")], "DISTRICT_CODE string, SCHOOL_CODE string").write.parquet(folder)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from helpers import sorted_rows
 
 from ratekit.session import ForeignOutputError
-from ratekit.sources.report_io import write_table
+from ratekit.sources.report_io import export_report_text, read_text_export, write_table
+from ratekit.spec import REPORT_DDL
 
 
 def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
@@ -29,3 +31,14 @@ def test_own_output_is_replaced_and_interrupted_writes_are_redone(spark, tmp_pat
     write_table(spark.range(2), str(interrupted))
     assert spark.read.parquet(str(interrupted)).count() == 2
     assert os.path.exists(os.path.join(ours, "_ratekit_output"))
+
+
+def test_text_exports_keep_every_text_and_null(spark, tmp_path):
+    # Names made up for the test: line breaks, quotes, separators, outer spaces, marks that mean NULL elsewhere.
+    names = ["a\nb", "a\r\nb\r", "", None, '"', '""', ' "q", ', "\\", '\\"', "\\N", "null", "NULL", "\0", "é\t,", "#x"]
+    row = lambda i, name: (2021, "WI", "school", f"{i:08d}", name, name, "Percent", "Asian", 1, 3, 1 / 3, None)
+    report = spark.createDataFrame([row(i, name) for i, name in enumerate(names)], REPORT_DDL)
+    export_report_text(report, str(tmp_path / "export"))
+    back = read_text_export(spark, str(tmp_path / "export"))
+    typed = back.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in report.schema])
+    assert sorted_rows(typed) == sorted_rows(report)

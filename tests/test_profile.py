@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import unicodedata
 
-from helpers import T0, enrollment_df, enrollment_row
+import pytest
+from helpers import T0, enrollment_df, enrollment_row, sorted_rows
 from pyspark.sql import functions as F
 
-from ratekit.operators.profile import null_and_duplicate_counts
+from ratekit.operators.profile import null_and_duplicate_counts, repeated_rows, row_copies, without_repeats
 from ratekit.plans import audits, profiling
 
 
@@ -35,6 +36,24 @@ def test_null_and_duplicate_counts(spark):
     assert [r.copies for r in copies] == [3]
 
 
+@pytest.mark.parametrize("most_shared", [0, 1000])
+def test_repeats_are_told_from_rows_with_equal_digests(spark, most_shared):
+    # NULLs don't count in a digest, so the first three rows share theirs.
+    rows = [("a", None, 1), (None, "a", 1), ("a", None, 1), ("b", "a", 1), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, `y z` string, copies_of int")
+    assert sorted_rows(repeated_rows(df, most_shared)) == sorted_rows([("a", None, 1, 2), (None, None, None, 2)])
+    assert sorted_rows(without_repeats(df, most_shared)) == sorted_rows(set(rows))
+
+
+def test_whole_rows_are_not_shuffled_to_find_repeats(spark, sf0001):
+    df = spark.read.parquet(f"{sf0001}/hs_completion.parquet")
+    found = without_repeats(df)
+    assert found.count() == df.distinct().count()
+    plan = repeated_rows(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted_rows(repeated_rows(df)) == sorted_rows(row_copies(df).filter("copies > 1"))
+
+
 def test_dedup_counts_per_file(spark):
     rows = [enrollment_row()] * 3 + [enrollment_row(file_name="other.csv")]
     raw = enrollment_df(spark, rows)
