@@ -43,7 +43,7 @@ def split_words(text: str) -> list[str]:
     return list(filter(None, text.split(" ")))
 
 
-def text_slices(texts: list[str], max_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def text_slices(texts: list[str], max_chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges of ``texts`` of about ``max_chars`` characters, one text at least."""
     return size_slices(map(len, texts), max_chars)
 

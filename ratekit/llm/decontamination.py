@@ -10,6 +10,10 @@ inserted or deleted is longer or shorter than the item, so a window is only
 the place to look at: the exact edit distance of the best passage around it,
 wherever that begins and ends, decides about every pair found.
 
+The longer a sequence and the more edits it allows, the less of a walk agrees.
+Items of over ``LONGEST`` words are therefore looked for in parts: of a passage
+within the allowed share of edits, some part has no more than that share either.
+
 An edit touches at most q runs of q words, so a passage near enough to an item
 keeps a known number of its runs.  A window inside a longer passage lacks at
 most the runs that the inserted words add to that number, and a window around
@@ -33,9 +37,14 @@ from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, text_slice
 #: Keys per random walk, and the places of the embedding that each key samples.
 KEYS, SAMPLED = 6, 4
 #: Measured chance that a walk misses a passage at the greatest allowed distance under all its keys, rounded up.
-#: Taken from items of 60 words with all edits insertions at even distances, the hardest to find; longer items
-#: edited that way are missed more often.
+#: Taken from items of 60 words with all edits insertions at even distances, the hardest to find.
 MISSED = 0.87
+#: Words of an item, or part of one, that is looked for as a whole.
+LONGEST = 40
+#: Windows that are walked at once, which bounds memory for texts that repeat an item over and over.
+PORTION = 4096
+#: Walks that take their bits from one random number.
+_BITS = 32
 
 
 def _distances(a: np.ndarray, b: np.ndarray, most: int, anywhere: bool = False) -> np.ndarray:
@@ -61,18 +70,16 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
 def nearest_passage(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:
     """(first word, words, edits) of the passage of ``text`` nearest to ``item``; None if it is over ``most`` edits away.
 
-    Of passages equally near, the first of those whose length is closest to the item's.
+    Of passages equally near, one with the first end, and of these the one whose length is closest to the item's.
     """
     to_ends = _distances(item, text, most, anywhere=True)
     edits = int(to_ends.min())
     if edits > most:
         return None
-    found = []
-    for end in np.flatnonzero(to_ends == edits).tolist():
-        sizes = np.flatnonzero(_distances(item[::-1], text[:end][::-1], edits) == edits).tolist()
-        found += [(abs(size - len(item)), end - size, size) for size in sizes]
-    _, first, size = min(found)
-    return first, size, edits
+    end = int(to_ends.argmin())
+    sizes = np.flatnonzero(_distances(item[::-1], text[:end][::-1], edits) == edits)
+    size = int(sizes[np.abs(sizes - len(item)).argmin()])
+    return end - size, size, edits
 
 
 @dataclass
@@ -90,19 +97,28 @@ class BenchmarkIndex:
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.known = [(i, np.array([self.vocabulary[w] for w in words], np.int64)) for i, words in split if words]
         self.walks = math.ceil(math.log(1 - self.recall) / math.log(MISSED))
-        longest = max([len(w) for _, w in self.known], default=0)
+        # (item, first word, words) of every part, in order.
+        self.parts = []
+        for k, (_, words) in enumerate(self.known):
+            cuts = np.linspace(0, len(words), -(-len(words) // LONGEST) + 1).astype(int)
+            self.parts += [(k, words[a:b], int(a)) for a, b in zip(cuts, cuts[1:])]
+        self.longest = max([len(words) for _, words, _ in self.parts], default=0)
         rng = np.random.default_rng(self.seed)
-        self.moves = rng.integers(0, 2, (2 * longest, self.walks, len(self.vocabulary) + 1), dtype=np.int8)
-        self.places = {n: rng.integers(0, 2 * n, (KEYS, SAMPLED, self.walks)) for n in {len(w) for _, w in self.known}}
+        # A walk's bit at a step is one bit of the product of the word's random number and the step's.
+        whole = np.iinfo(np.uint64).max
+        self.of_word = rng.integers(0, whole, (-(-self.walks // _BITS), len(self.vocabulary) + 1), np.uint64)
+        self.of_step = rng.integers(0, whole, 2 * self.longest, np.uint64) | np.uint64(1)
+        sizes = sorted({len(words) for _, words, _ in self.parts})
+        self.places = {n: rng.integers(0, 2 * n, (KEYS, SAMPLED, self.walks)) for n in sizes}
         self.mix = rng.integers(1, 1 << 62, (SAMPLED, 1, 1)) | 1
         by_size = defaultdict(list)
-        for k, (_, words) in enumerate(self.known):
-            by_size[len(words)].append(k)
+        for part, (_, words, _) in enumerate(self.parts):
+            by_size[len(words)].append(part)
         for n, items in by_size.items():
             # The longest runs of which the allowed edits must leave some.
             q = max(q for q in (1, 2, 3) if n - q + 1 > q * self.allowed(n) or q == 1)
-            runs = np.unique(np.concatenate([self._runs(self.known[k][1], q) for k in items]))
-            keys = np.stack([self.keys(self.known[k][1], np.array([0]), n)[:, 0] for k in items], axis=1)
+            runs = np.unique(np.concatenate([self._runs(self.parts[i][1], q) for i in items]))
+            keys = np.stack([self.keys(self.parts[i][1], np.array([0]), n)[:, 0] for i in items], axis=1)
             order = np.argsort(keys, axis=None)
             self.tables[n] = q, runs, keys.ravel()[order], np.tile(items, len(keys))[order]
 
@@ -115,10 +131,11 @@ class BenchmarkIndex:
         at, ends = np.tile(starts, (self.walks, 1)), np.minimum(starts + n, len(words))
         walked = np.zeros((2 * n, self.walks, len(starts)), np.int32)
         padded, walk = np.append(words, 0), np.arange(self.walks)[:, None]
+        source, bit = walk // _BITS, (63 - walk % _BITS).astype(np.uint64)
         for step in range(2 * n):
             word = np.where(at < ends, padded[np.minimum(at, len(words))], 0)
             walked[step] = word
-            at = at + self.moves[step, walk, word]
+            at = at + (self.of_word[source, word] * self.of_step[step] >> bit & np.uint64(1)).view(np.int64)
         sampled = np.stack([(walked[places, walk[:, 0]] * self.mix).sum(axis=0) for places in self.places[n]])
         salt = np.arange(KEYS * self.walks).reshape(KEYS, self.walks, 1) * 0x1E3779B97F4A7C15
         return (sampled ^ salt).reshape(KEYS * self.walks, len(starts))
@@ -146,38 +163,44 @@ class BenchmarkIndex:
     def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
         """(text index, item index, first word, words, edits) per text and item that it repeats.
 
-        Of several passages near the same item the one whose window met it under the most keys is given.
+        Of several passages near the same item one of those met under the most keys is given.
         """
         number = self.vocabulary.get
         encoded = [np.array([number(w, 0) for w in split_words(lower_ascii(t or ""))], np.int64) for t in texts]
-        gap = np.zeros(max([len(w) for _, w in self.known], default=0) + 3, np.int64)
+        gap = np.zeros(self.longest + 3, np.int64)
         words = np.concatenate([gap, *(part for e in encoded for part in (e, gap))])
         firsts = np.cumsum([len(gap), *(len(e) + len(gap) for e in encoded)])
         if not self.known:
             return []
-        runs, matches = {q: self._runs(words, q) for q in (1, 2, 3)}, []
-        for n, (q, _, table, items) in self.tables.items():
-            starts = self._starts(runs[q], n)
-            if not len(starts):
-                continue
-            keys = self.keys(words, starts, n).ravel()
-            low, high = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
-            votes = Counter()
-            for hit in np.flatnonzero(high > low).tolist():
-                for k in items[low[hit] : high[hit]].tolist():
-                    votes[int(starts[hit % len(starts)]), k] += 1
-            seen, most = set(), self.allowed(n)
-            for (start, k), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
-                # Texts lie further apart than a window is long, so its last word is in its text or after it.
-                text = int(np.searchsorted(firsts, start + n - 1, "right")) - 1
-                if text < 0 or (text, k) in seen:
-                    continue
-                # The window can be twice the allowed edits away from the item, and off by as many words.
-                first, end = int(firsts[text]), int(firsts[text]) + len(encoded[text])
-                low = max(start - 2 * most, first)
-                if passage := nearest_passage(self.known[k][1], words[low : min(start + n + 2 * most, end)], most):
-                    seen.add((text, k))
-                    matches.append((text, k, low - first + passage[0], *passage[1:]))
+        runs, matches, seen = {q: self._runs(words, q) for q in (1, 2, 3)}, [], set()
+        for n, (q, _, table, parts) in self.tables.items():
+            windows = self._starts(runs[q], n)
+            for at in range(0, len(windows), PORTION):
+                starts = windows[at : at + PORTION]
+                keys = self.keys(words, starts, n).ravel()
+                low, high = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
+                votes = Counter()
+                for hit in np.flatnonzero(high > low).tolist():
+                    for part in parts[low[hit] : high[hit]].tolist():
+                        votes[int(starts[hit % len(starts)]), part] += 1
+                for (start, part), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0])):
+                    # Texts lie further apart than a window is long, so its last word is in its text or after it.
+                    text, (k, sought, offset) = int(np.searchsorted(firsts, start + n - 1, "right")) - 1, self.parts[part]
+                    if text < 0 or (text, k) in seen:
+                        continue
+                    # The window can be twice the allowed edits away from the item, and off by as many words.
+                    item, first, end = self.known[k][1], int(firsts[text]), int(firsts[text]) + len(encoded[text])
+                    most, begin = self.allowed(len(item)), start - offset
+                    if n < len(item):
+                        few = self.allowed(n)
+                        near = words[max(start - 2 * few, 0) : start + n + 2 * few]
+                        if _distances(sought, near, few, anywhere=True).min() > few:
+                            continue  # not even this part is here
+                    from_word = max(begin - 2 * most, first)
+                    around = words[from_word : max(from_word, min(begin + len(item) + 2 * most, end))]
+                    if passage := nearest_passage(item, around, most):
+                        seen.add((text, k))
+                        matches.append((text, k, from_word - first + passage[0], *passage[1:]))
         return matches
 
 

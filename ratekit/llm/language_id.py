@@ -25,6 +25,8 @@ from ratekit.llm.corpus import read_corpus, text_slices, with_columns_schema
 UNKNOWN = "und"
 GRAM = 3
 _CODE_BITS = 21
+#: Scripts from here on (Chinese characters, kana, Yi, Hangul) have thousands of letters.
+_MANY_LETTERS = 0x2E80
 #: Odd multipliers for the positions of an n-gram in the filters.
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -37,18 +39,29 @@ def _letters() -> np.ndarray:
 
 def text_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed letter n-grams of all texts (lower case, a run of other characters as one break), the index
-    of each one's text, and per text whether it has a letter."""
+    of each one's text, and per text whether it has a letter.
+
+    Where a script has thousands of letters, a letter says as much as three
+    elsewhere; it is an n-gram by itself and a break to its neighbours.  So a
+    language's n-grams stay few enough to be met again.
+    """
     lowered = [f" {t.lower()} " for t in texts]
     codes = _letters()[np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)]
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in lowered])
     kept = np.ones(len(codes), bool)
     kept[1:] = (codes[1:] > 0) | (codes[:-1] > 0) | (owner[1:] != owner[:-1])
     has_letter = np.bincount(owner[codes > 0], minlength=len(texts)) > 0
     codes, owner = codes[kept], owner[kept]
+    alone = codes >= _MANY_LETTERS
+    parts = np.where(alone, np.uint64(0), codes) if alone.any() else codes
     grams = np.zeros(max(0, len(codes) - GRAM + 1), np.uint64)
     for i in range(GRAM):
-        grams = grams << np.uint64(_CODE_BITS) | codes[i : len(codes) - GRAM + 1 + i]
+        grams = grams << np.uint64(_CODE_BITS) | parts[i : len(codes) - GRAM + 1 + i]
     inside = owner[: len(grams)] == owner[GRAM - 1 :]
+    if alone.any():
+        middle = slice(GRAM // 2, GRAM // 2 + len(grams))
+        grams = np.where(alone[middle], codes[middle], grams)
+        inside &= grams > 0  # nothing but breaks
     return grams[inside], owner[: len(grams)][inside], has_letter
 
 
@@ -116,7 +129,11 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     return rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn_filters(labelled: DataFrame, min_share: float = 2e-5, min_ratio: float = 0.5) -> LanguageFilters:
+#: So an n-gram counts if a language has it once in a million: all that its texts hold but for chance finds.
+MIN_SHARE = 1e-6
+
+
+def learn_filters(labelled: DataFrame, min_share: float = MIN_SHARE, min_ratio: float = 0.5) -> LanguageFilters:
     """Learn the filters from all ``labelled`` rows (text, lang).
 
     An n-gram is typical of a language if it makes up ``min_share`` of the

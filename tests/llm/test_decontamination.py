@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from ratekit.llm.decontamination import BenchmarkIndex, benchmark_matches, edit_distance, without_benchmark_texts
 
@@ -71,6 +72,31 @@ def test_passages_longer_and_shorter_than_the_item():
         assert all(edits <= 3 for *_, edits in found)
 
 
+@pytest.mark.parametrize("n", [25, 60, 100, 200, 400])
+def test_recall_at_every_length_with_all_allowed_edits_of_one_kind(n):
+    items = [_text(n) for _ in range(40)]
+    index = BenchmarkIndex([(i, " ".join(w)) for i, w in enumerate(items)])
+    edits = index.allowed(n)
+    places = [round((i + 0.5) * n / edits) for i in range(edits)]
+    kinds = {
+        "inserted": lambda w: [x for i, word in enumerate(w) for x in ([f"new{i}", word] if i in places else [word])],
+        "deleted": lambda w: [word for i, word in enumerate(w) if i not in places],
+        "replaced": lambda w: [f"new{i}" if i in places else word for i, word in enumerate(w)],
+    }
+    found = {}
+    for kind, edit in kinds.items():
+        texts = [" ".join([*_text(50), *edit(item), *_text(50)]) for item in items]
+        found[kind] = len({(t, k) for t, k, *_ in index.find(texts) if t == k}) / len(items)
+    assert sum(found.values()) / 3 >= 0.99 and min(found.values()) >= 0.97, found
+
+
+def test_a_text_that_repeats_an_item_over_and_over():
+    item = " ".join(_text(40))
+    index = BenchmarkIndex([(0, item), (1, " ".join(_text(300)))])
+    ((text, k, _, n, edits),) = index.find([f"{item} " * 1500])
+    assert (text, k, n, edits) == (0, 0, 40, 0)
+
+
 def test_tables_with_odd_rows(spark):
     item = "One two three four five six seven eight nine ten"
     docs = spark.createDataFrame(
