@@ -1,26 +1,30 @@
 """Language-model scores from a log-frequency Bloom filter of word pairs.
 
-The filter stores no pairs and no counts.  A pair's count is rounded to a
-level on a logarithmic scale, and the pair is put in once for every level up
-to its own; probing level after level until one is missing gives the rounded
-count back.  So a model of millions of pairs takes a few bytes for each and
-fits in every task's memory.
+The filter stores no pairs and no counts.  A count is rounded to a level on a
+logarithmic scale, and its key is put in once for every level up to its own;
+probing level after level until one is missing gives the rounded count back.
+So a model of millions of pairs takes a few bytes for each and fits in every
+task's memory.
 
 Every pair seen ``LEAST`` times or more is put in, whatever the corpus's size
-and however rare its words, so the filter grows with the corpus.  Pairs are
-known by hashes of their words, which needs no list of all words.
+and however rare its words, so the filter grows with the corpus.  Beside the
+pairs it holds, for each word, how often it occurs, how often it comes before
+another word in a stored pair, and how many different words follow it there.
+Words and pairs are known by hashes, which needs no list of all words.
 
-Single words keep exact counts.  Those of the frequent words, at most
-1 / ``HEAD_SHARE``, travel with the filter; all others are joined.  Which way
-a word's counts come makes no difference to a score.
+A word's probability after another one is smoothed by the number of different
+followers: the more a word has, the more likely is a new one, and the more
+counts the word's own frequency.
+
+``base_score`` needs exact counts of single words.  Those of the frequent words,
+at most 1 / ``HEAD_SHARE``, travel with the filter; all others are joined.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -39,8 +43,10 @@ LEAST = 2
 #: Levels grow by this factor.
 BASE = 1.5
 BLOCK_BITS, PROBES, BITS_PER_KEY = 1 << 16, 4, 14
-#: Weight of the single-word probability, in observations.
-PRIOR = 5000.0
+#: Blocks that a task fills together.
+PART = 128
+#: What a word's keys in the filter stand for: its count, its count before stored followers, their number.
+COUNT, BEFORE, FOLLOWERS = 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x27BB2EE687B0B0FD
 
 
 def tokens(text: str | None) -> list[str]:
@@ -59,22 +65,6 @@ def numbered(words: list[str]) -> tuple[list[str], np.ndarray]:
     return list(number), np.fromiter(map(number.__getitem__, words), np.int64, len(words))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, id, n) over all texts of ``docs``, ends included; ``id`` is the word's hash."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for a, b in text_slices(texts, 16_000_000):
-                counts: Counter = Counter()
-                for text in texts[a:b]:
-                    counts.update(tokens(text))
-                yield pd.DataFrame({"word": list(counts), "id": word_ids(list(counts)), "n": list(counts.values())})
-
-    counted = docs.select("text").mapInPandas(count, "word string, id long, n long")
-    return counted.groupBy("word", "id").agg(F.sum("n").alias("n"))
-
-
 def distinct_pairs(left: np.ndarray, right: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of places in ``ids``: the left word's hash, the pair's hash, where each pair went, how often."""
     pairs, place, n = np.unique(left << 32 | right, return_inverse=True, return_counts=True)
@@ -82,23 +72,39 @@ def distinct_pairs(left: np.ndarray, right: np.ndarray, ids: np.ndarray) -> tupl
     return first, _mixed(_mixed(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64), place, n
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """(left, pair, n): adjacent words of all texts, as the hashes of the left word and of both."""
+def word_and_pair_counts(docs: DataFrame) -> DataFrame:
+    """(word, id, pair, n) over all texts of ``docs``, from one pass.
+
+    A row with a ``word`` counts that word, ends included; ``id`` is its hash.
+    A row without one counts a pair of adjacent words, seen ``LEAST`` times or
+    more: ``id`` is the hash of the left word and ``pair`` that of both.
+    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
+            texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in text_slices(texts, 16_000_000):
                 # Each text begins after an end; the place of an end is 0.
                 words, at = numbered([w for t in texts[a:b] for w in (END, *tokens(t))])
+                ids, n_words = word_ids(words), np.bincount(at)
+                n_words[0] -= b - a
                 left, right = at[:-1], at[1:]
                 # An end after an end is a text's start, not a pair, unless the text is empty.
                 kept = (left > 0) | (right > 0)
-                first, pairs, _, n = distinct_pairs(left[kept], right[kept], word_ids(words))
-                yield pd.DataFrame({"left": first, "pair": pairs, "n": n})
-
-    counted = docs.select("text").mapInPandas(count, "left long, pair long, n long")
-    return counted.groupBy("left", "pair").agg(F.sum("n").alias("n"))
+                first, pairs, _, n = distinct_pairs(left[kept], right[kept], ids)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.chunked_array([pa.array(words, pa.string()), pa.nulls(len(n), pa.string())]).combine_chunks(),
+                        pa.array(np.append(ids, first)),
+                        pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(pairs)]).combine_chunks(),
+                        pa.array(np.append(n_words, n)),
+                    ],
+                    ["word", "id", "pair", "n"],
+                )
+
+    counted = docs.select("text").mapInArrow(count, "word string, id long, pair long, n long")
+    summed = counted.groupBy("word", "id", "pair").agg(F.sum("n").alias("n"))
+    return summed.filter(F.col("word").isNotNull() | (F.col("n") >= LEAST))
 
 
 def level_of(n: Column, least: float) -> Column:
@@ -112,115 +118,119 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(31)
 
 
-def bit_places(pairs: np.ndarray, levels: np.ndarray | int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each (pair, level) and its places (probe, key) in the block."""
-    hashed = _mixed(pairs.astype(np.uint64) + np.asarray(levels, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    places = _mixed(hashed + np.uint64(1))
-    probes = np.stack([places >> np.uint64(16 * i) & np.uint64(BLOCK_BITS - 1) for i in range(PROBES)])
-    return (hashed % np.uint64(blocks)).astype(np.int64), probes.astype(np.int64)
+def bit_places(keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    """The places (probe, key) of each key and level in the key's block."""
+    hashed = _mixed(keys.view(np.uint64) + np.asarray(levels, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return np.stack([hashed >> np.uint64(16 * i) & np.uint64(BLOCK_BITS - 1) for i in range(PROBES)]).astype(np.int64)
 
 
 class FrequencyFilter:
-    """Rounded counts of hashed pairs; ``bits`` has one row of bytes per block."""
+    """Rounded counts of hashed keys; ``bits`` has one row of bytes per block."""
 
     def __init__(self, bits: np.ndarray, least: float) -> None:
         self.bits, self.least = bits, least
 
-    def contains(self, pairs: np.ndarray, level: int) -> np.ndarray:
-        block, places = bit_places(pairs, level, len(self.bits))
+    def contains(self, keys: np.ndarray, level: int) -> np.ndarray:
+        block, places = keys % len(self.bits), bit_places(keys, level)
         return np.all(self.bits[block, places >> 3] >> (places & 7).astype(np.uint8) & 1, axis=0)
 
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The rounded count of each pair, 0 for those not stored."""
-        levels, left = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The rounded count of each key, 0 for those not stored."""
+        levels, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
         while len(left):
-            left = left[self.contains(pairs[left], int(levels[left[0]]) + 1)]
+            left = left[self.contains(keys[left], int(levels[left[0]]) + 1)]
             levels[left] += 1
         return np.where(levels > 0, self.least * BASE ** (levels - 1.0), 0.0)
 
 
-def build_filter(pairs: DataFrame, least: float) -> FrequencyFilter:
-    """Put ``pairs`` (pair, level) into a filter; its blocks are filled by the tasks, each from its own keys."""
-    keys = pairs.agg(F.sum("level")).first()[0] or 0
-    blocks = max(1, -(-keys * BITS_PER_KEY // BLOCK_BITS))
-    empty = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            block, places = bit_places(batch["pair"].to_numpy(), batch["level"].to_numpy(), blocks)
-            yield pd.DataFrame({"block": np.tile(block, PROBES), "place": places.ravel()})
+def build_filter(keys: DataFrame, least: float) -> FrequencyFilter:
+    """Put ``keys`` (key, level) into a filter.
 
-    def fill(block: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(BLOCK_BITS, bool)
-        bits[block["place"]] = True
-        data = np.packbits(bits, bitorder="little").tobytes()
-        return pd.DataFrame({"block": [block["block"].iloc[0]], "bits": [data]})
+    A key's levels share a block, so each key is shuffled once, to the task that
+    fills its part of the filter.
+    """
+    entries = keys.agg(F.sum("level")).first()[0] or 0
+    blocks = max(1, -(-entries * BITS_PER_KEY // BLOCK_BITS))
 
-    every_level = pairs.select("pair", F.explode(F.sequence(F.lit(1), "level")).alias("level"))
-    placed = every_level.mapInPandas(place, "block long, place int")
-    for row in placed.groupBy("block").applyInPandas(fill, "block long, bits binary").toLocalIterator():
-        empty[row.block] = np.frombuffer(row.bits, np.uint8)
-    return FrequencyFilter(empty, least)
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            levels = batch["level"].to_numpy(np.int64)
+            key = np.repeat(batch["key"].to_numpy(np.int64), levels)
+            level = np.arange(1, len(key) + 1) - np.repeat(np.cumsum(levels) - levels, levels)
+            block, places = key % blocks, bit_places(key, level)
+            for part in np.unique(block // PART).tolist():
+                bits = parts.setdefault(part, np.zeros(PART * BLOCK_BITS, bool))
+                own = block // PART == part
+                bits[(block[own] - part * PART) * BLOCK_BITS + places[:, own]] = True
+        for part, bits in parts.items():
+            yield pd.DataFrame({"part": [part], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    part = F.floor(F.pmod(F.col("key"), F.lit(blocks)) / PART)
+    filled = keys.repartition(-(-blocks // PART), part).mapInPandas(fill, "part long, bits binary")
+    bits = np.zeros((-(-blocks // PART) * PART, BLOCK_BITS // 8), np.uint8)
+    for row in stored(filled, "filter_parts").toLocalIterator():
+        bits[row.part * PART : (row.part + 1) * PART] = np.frombuffer(row.bits, np.uint8).reshape(PART, -1)
+    return FrequencyFilter(bits[:blocks], least)
 
 
 @dataclass
 class PairModel:
-    """What scoring needs in every task, besides the counts of rare words.
+    """What scoring needs in every task, besides the exact counts of rare words.
 
-    ``number`` has the frequent words' places in ``counts`` and ``followers``, from 1; 0 is any other word.
+    ``number`` has the frequent words' places in ``counts``, from 1; 0 is any other word.
     """
 
     number: dict[str, int]
     counts: np.ndarray
-    followers: np.ndarray
     filter: FrequencyFilter
     train_tokens: int
     vocabulary: int
 
-    def log_single(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1.0) / (self.train_tokens + self.vocabulary + 1.0))
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words seen ``counts`` times, with one added."""
+        return (counts + 1.0) / (self.train_tokens + self.vocabulary + 1.0)
 
     def score(self, texts: list[list[str]]) -> tuple[np.ndarray, ...]:
-        """Per text, from the frequent words: known tokens, base score and model score.  Then per token whether
-        it is rare, and how often it was seen after the word before it.
-
-        The model score has the parts of frequent words only: as a token, and as the word before one.
-        """
+        """Per text the number of frequent words, their base score and the model score; then which tokens are rare."""
         sizes = np.array([len(t) for t in texts])
         words, right = numbered([END, *chain.from_iterable(texts)])
-        right, owner = right[1:], np.repeat(np.arange(len(texts)), sizes)
+        right, owner, ids = right[1:], np.repeat(np.arange(len(texts)), sizes), word_ids(words)
         left = np.append(0, right[:-1])
         left[np.cumsum(sizes) - sizes] = 0
-        _, pairs, place, _ = distinct_pairs(left, right, word_ids(words))
+        first, pairs, place, _ = distinct_pairs(left, right, ids)
         seen = self.filter.counts(pairs)[place]
-        get = self.number.get
-        head = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
-        frequent, single = head[right] > 0, self.log_single(self.counts[head])[right]
-        # Rare words have no followers here: theirs are counted when they are joined.
-        observed = np.where(head > 0, np.log10(self.followers[head] + PRIOR), 0.0)[left]
-        mixed = np.where(frequent, np.log10(PRIOR * 10**single + seen), 0.0) - observed
+        count, before, followers = (self.filter.counts(ids ^ kind) for kind in (COUNT, BEFORE, FOLLOWERS))
+        # A word without stored pairs says nothing about the next one.
+        followers = np.maximum(followers, 1.0)
+        mixed = (seen + (followers[left] * self.single(count)[right])) / (before + followers)[left]
+        head = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))[right]
+        base = np.where(head > 0, np.log10(self.single(self.counts[head])), 0.0)
         total = lambda x: np.bincount(owner, x, len(texts))
-        return total(frequent).astype(np.int64), total(np.where(frequent, single, 0.0)), total(mixed), ~frequent, seen
+        return total(head > 0).astype(np.int64), total(base), total(np.log10(mixed)), head == 0
+
 
+def learn_model(counted: DataFrame) -> PairModel:
+    """The model of the texts whose ``word_and_pair_counts`` are given."""
+    words, pairs = counted.filter(F.col("word").isNotNull()), counted.filter(F.col("word").isNull())
+    total, size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = words.filter((F.col("n") >= total * HEAD_SHARE) & (F.col("n") >= 2)).select("word", "n").toPandas()
+    before = pairs.groupBy("id").agg(F.sum("n").alias("n"), F.count("*").alias("followers"))
 
-def learn_model(training: DataFrame, vocabulary: DataFrame) -> tuple[PairModel, DataFrame]:
-    """The model of ``training`` texts, whose ``word_counts`` are ``vocabulary``; and (id, followers) of all words."""
-    total, size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    counted = pair_counts(training).filter(F.col("n") >= LEAST)
-    pairs = stored(counted.select("left", "pair", level_of(F.col("n"), LEAST).alias("level")), "pair_levels")
-    rounded = F.lit(float(LEAST)) * F.pow(F.lit(BASE), F.col("level") - 1)
-    followers = stored(pairs.groupBy(F.col("left").alias("id")).agg(F.sum(rounded).alias("followers")), "followers")
-    # The end is before every text's first word, so it is always at hand.
-    frequent = vocabulary.filter((F.col("n") >= total * HEAD_SHARE) & (F.col("n") >= 2) | (F.col("word") == END))
-    head = frequent.join(followers, "id", "left").select("word", "n", "followers").fillna(0.0).toPandas()
-    if head.empty:
-        head = pd.DataFrame({"word": [END], "n": [0], "followers": [0.0]})
-    number = {w: i for i, w in enumerate(head["word"], 1)}
-    counts, after = np.append(0, head["n"].to_numpy(np.int64)), np.append(0.0, head["followers"].to_numpy(float))
-    return PairModel(number, counts, after, build_filter(pairs, LEAST), int(total), int(size)), followers
+    def keys(rows: DataFrame, key: Column, n: str = "n") -> DataFrame:
+        return rows.filter(F.col(n) >= LEAST).select(key.alias("key"), level_of(F.col(n), LEAST).alias("level"))
+
+    of_word = lambda kind: F.col("id").bitwiseXOR(F.lit(kind))
+    everything = (
+        keys(pairs, F.col("pair")).unionByName(keys(words, of_word(COUNT)))
+        .unionByName(keys(before, of_word(BEFORE))).unionByName(keys(before, of_word(FOLLOWERS), "followers"))
+    )
+    number = {w: i for i, w in enumerate(frequent["word"], 1)}
+    counts = np.append(0, frequent["n"].to_numpy(np.int64))
+    return PairModel(number, counts, build_filter(everything, LEAST), int(total), int(size))
 
 
-SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word:string,seen:double>>"
+SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<string>"
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -231,8 +241,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Repeated rows are scored one by one; without training texts every word
     is as unlikely as any other.
     """
-    vocabulary = stored(word_counts(training), "word_counts")
-    model, followers = learn_model(training, vocabulary)
+    counted = stored(word_and_pair_counts(training), "word_and_pair_counts")
+    model = learn_model(counted)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,11 +250,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             texts = batch.column("text").to_pylist()
             for a, b in text_slices([t or "" for t in texts]):
                 words = [tokens(t) for t in texts[a:b]]
-                known, base, mixed, rare, seen = shared.value.score(words)
+                known, base, mixed, rare = shared.value.score(words)
                 sizes = np.array([len(w) for w in words])
                 offsets = np.append(0, np.cumsum(rare)[np.cumsum(sizes) - 1]).astype(np.int32)
                 others = pa.array(list(compress(chain.from_iterable(words), rare.tolist())), pa.string())
-                others = pa.StructArray.from_arrays([others, pa.array(seen[rare])], ["word", "seen"])
                 columns = [batch.column("doc_id").slice(a, b - a), *map(pa.array, (sizes, known, base, mixed))]
                 columns.append(pa.ListArray.from_arrays(offsets, others))
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
@@ -252,14 +261,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     columns = docs.select(F.col("doc_id").cast("long"), "text")
     parts = columns.mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id())
     parts = stored(parts, "frequent_word_scores")
-    rare = parts.select("row", F.explode("rare").alias("token")).select("row", "token.*")
-    known = vocabulary.join(followers, "id", "left").select("word", F.col("n").alias("c"), "followers")
+    rare = parts.select("row", F.explode("rare").alias("word"))
+    known = counted.filter(F.col("word").isNotNull()).select("word", F.col("n").alias("c"))
     single = (F.coalesce("c", F.lit(0)) + 1) / F.lit(float(model.train_tokens + model.vocabulary + 1))
-    observed = F.coalesce("followers", F.lit(0.0)) + PRIOR
     added = rare.join(known, "word", "left").groupBy("row").agg(
-        F.count_if(F.col("c") > 0).alias("known"),
-        F.sum(F.log10(single)).alias("log"),
-        F.sum(F.log10((single * PRIOR + F.col("seen")) / observed)).alias("mixed"),
+        F.count_if(F.col("c") > 0).alias("known"), F.sum(F.log10(single)).alias("log")
     )
     return parts.join(added, "row", "left").select(
         "doc_id",
@@ -267,7 +273,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("log", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("mixed", F.lit(0.0))).alias("score"),
+        "score",
     )
 
 

@@ -62,7 +62,7 @@ class PieceEncoder:
             raise ValueError("a piece continues past a space or a line break")
         self.guard = len(sp.encode("\n"))
         self._pair_table(pieces)
-        self.memo = Memo(self._segments, limit=250_000)
+        self.memo = Memo(self._segments, limit=500_000)
 
     def _pair_table(self, pieces: dict[str, int]) -> None:
         """All pairs of pieces that form a piece: sorted keys, the piece, and its place in the order of scores."""

@@ -17,7 +17,7 @@ def test_filter_returns_rounded_counts(spark):
     rng = np.random.default_rng(2)
     pairs = np.unique(rng.integers(1, 1 << 60, 3000))
     levels = rng.integers(1, 9, len(pairs))
-    table = spark.createDataFrame(list(zip(pairs.tolist(), levels.tolist())), "pair long, level int")
+    table = spark.createDataFrame(list(zip(pairs.tolist(), levels.tolist())), "key long, level int")
     found = build_filter(table, 2.0)
     got = found.counts(pairs)
     expected = 2.0 * BASE ** (levels - 1.0)
@@ -53,7 +53,36 @@ def test_word_order_raises_held_out_scores(spark):
     rows = [(i, text()) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = score_texts(docs.filter("doc_id >= 350"), docs.filter("doc_id < 350")).collect()
-    assert len(found) == 50 and all(r.score > r.base_score * 0.95 for r in found)
+    # Two followers each: about 0.3 a token where the word alone gives 1.8.
+    assert len(found) == 50 and all(r.score > r.base_score * 0.25 for r in found)
+
+
+def rounded(n):
+    """A count as the filter gives it back: the highest step of its scale that is not above it."""
+    return 2.0 * BASE ** math.floor(math.log(n / 2) / math.log(BASE) + 1e-9) if n >= 2 else 0.0
+
+
+def test_model_scores_match_the_plain_formula(spark):
+    # Made-up texts in which the next word is one of two.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(("a", "b")) + str(i % 3) for i in range(rng.randint(1, 60))) for _ in range(60)]
+    texts += ["only once", "", None]
+    words = [["\n", *tokens(t)] for t in texts]
+    single = Counter(w for t in words for w in t[1:])
+    pairs = Counter(p for t in words for p in zip(t, t[1:]) if len(t) > 2)
+    stored = {p: n for p, n in pairs.items() if n >= 2}
+    everything = sum(single.values()) + len(single) + 1
+
+    def probability(left, right):
+        followers = [n for (first, _), n in stored.items() if first == left]
+        weight = max(1.0, rounded(len(followers)))
+        base = (rounded(single[right]) + 1) / everything
+        return (rounded(stored.get((left, right), 0)) + weight * base) / (rounded(sum(followers)) + weight)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in score_texts(docs, docs).collect():
+        text = words[row.doc_id]
+        assert row.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(text, text[1:])), abs=1e-6)
 
 
 def test_rare_pairs_count_in_a_large_corpus(spark):
