@@ -85,6 +85,10 @@ class Memo:
         known.update(zip(unseen, self.compute(unseen)))
         return known.__getitem__
 
+    def forget(self) -> None:
+        """Free the memory of all results; the memo can't be used any more."""
+        self.compute, self.known, self.again = None, {}, set()
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder that TOKENIZER_DIR names."""

@@ -83,7 +83,7 @@ def word_and_pair_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in text_slices(texts, 16_000_000):
+            for a, b in text_slices(texts, 4_000_000):
                 # Each text begins after an end; the place of an end is 0.
                 words, at = numbered([w for t in texts[a:b] for w in (END, *tokens(t))])
                 ids, n_words = word_ids(words), np.bincount(at)

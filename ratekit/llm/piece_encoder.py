@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -172,11 +171,6 @@ class PieceEncoder:
         return [np.frombuffer(b"".join(map(ids, s)), "<i4") for s in segments]
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
-
-
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """doc_id, ``ids`` (array of int) and ``decoded`` (the text that the ids give back) per row of ``docs``.
 
@@ -185,7 +179,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        # The task owns the encoder, so that its memory is free for whatever the worker does next.
+        encoder = PieceEncoder(model)
         for batch in batches:
             column = batch.column("text")
             # Short slices, as lists of ids take many times a text's memory.
@@ -201,6 +196,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                     ],
                     ["doc_id", "ids", "decoded"],
                 )
+        encoder.memo.forget()
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
     return columns.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
