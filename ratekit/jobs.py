@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.plans import (
-    analytics, audits, comparisons, disclosure, history, mixes, models, profiling, refresh, repair, resolution, warehouse,
+    analytics, audits, comparisons, disclosure, history, mixes, models, profiles, profiling, refresh, repair, resolution,
+    warehouse,
 )
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
@@ -718,6 +719,15 @@ def value_data_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.read_current(spark, f"{path}/value_data")
 
 
+def school_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one document per school: all its stored rates beside those of its district and the state."""
+    path = out_dir or new_output_dir(spark, "school_profiles")
+    directories = _directories(spark, data_dir)
+    repaired, _ = repair.value_data_repair(read_table(spark, data_dir, "value_data"), *directories)
+    profiles.publish_profiles(profiles.school_profiles(repaired, *directories), path)
+    return profiles.read_profiles(spark, path)
+
+
 def published_rate_revisions(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Stored rates that loading the current report would change, add or leave without support."""
     fact = warehouse.value_data_fact(report_by_entity(spark, data_dir), *_directories(spark, data_dir))

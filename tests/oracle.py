@@ -31,6 +31,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, np.ndarray):
         return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, (list, tuple)):
