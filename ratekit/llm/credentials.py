@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import read_corpus, with_columns_schema
+from ratekit.llm.corpus import read_corpus, tidy, with_columns_schema
 
 #: Strong kinds in the order of their report: pattern, the group whose length counts, its least length.
 STRONG = {
@@ -139,7 +139,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                 [{"start": a, "end": b, "kind": k} for a, b, k in secret_spans(t or None)] for t in batch["text"]
             ])
 
-    return docs.mapInPandas(scan, with_columns_schema(docs, f"secrets {SPANS}"))
+    return docs.mapInPandas(tidy(scan), with_columns_schema(docs, f"secrets {SPANS}"))
 
 
 def redact_secrets(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:

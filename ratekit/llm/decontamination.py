@@ -32,7 +32,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, text_slices
+from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, text_slices, tidy
 
 #: Keys per random walk, and the places of the embedding that each key samples.
 KEYS, SAMPLED = 6, 4
@@ -237,7 +237,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
                     }
                 )
 
-    return docs.select("doc_id", "text").mapInPandas(find, MATCHES)
+    return docs.select("doc_id", "text").mapInPandas(tidy(find), MATCHES)
 
 
 def without_benchmark_texts(
@@ -254,7 +254,7 @@ def without_benchmark_texts(
                 kept[[a + t for t, *_ in shared.value.find(texts[a:b])]] = False
             yield batch[kept]
 
-    return docs.mapInPandas(clean, docs.schema)
+    return docs.mapInPandas(tidy(clean), docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

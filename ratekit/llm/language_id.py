@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import read_corpus, text_slices, with_columns_schema
+from ratekit.llm.corpus import read_corpus, text_slices, tidy, with_columns_schema
 
 UNKNOWN = "und"
 GRAM = 3
@@ -126,7 +126,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
 
     rows = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    return rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return rows.mapInPandas(tidy(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 #: So an n-gram counts if a language has it once in a million: all that its texts hold but for chance finds.
@@ -167,7 +167,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                 languages, scores = shared.value.predict(texts[a:b])
                 yield batch.iloc[a:b].assign(lang_pred=languages, score=scores)
 
-    return docs.mapInPandas(predict, with_columns_schema(docs, "lang_pred string, score double"))
+    return docs.mapInPandas(tidy(predict), with_columns_schema(docs, "lang_pred string, score double"))
 
 
 def held_out_rows(folds: int = 4, fold: int = 2) -> Column:

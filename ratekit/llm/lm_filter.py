@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, text_slices
+from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, text_slices, tidy
 from ratekit.session import stored
 
 #: Stands for a text's end; no word can hold a line break.
@@ -102,7 +102,7 @@ def word_and_pair_counts(docs: DataFrame) -> DataFrame:
                     ["word", "id", "pair", "n"],
                 )
 
-    counted = docs.select("text").mapInArrow(count, "word string, id long, pair long, n long")
+    counted = docs.select("text").mapInArrow(tidy(count), "word string, id long, pair long, n long")
     summed = counted.groupBy("word", "id", "pair").agg(F.sum("n").alias("n"))
     return summed.filter(F.col("word").isNotNull() | (F.col("n") >= LEAST))
 
@@ -167,7 +167,7 @@ def build_filter(keys: DataFrame, least: float) -> FrequencyFilter:
             yield pd.DataFrame({"part": [part], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     part = F.floor(F.pmod(F.col("key"), F.lit(blocks)) / PART)
-    filled = keys.repartition(-(-blocks // PART), part).mapInPandas(fill, "part long, bits binary")
+    filled = keys.repartition(-(-blocks // PART), part).mapInPandas(tidy(fill), "part long, bits binary")
     bits = np.zeros((-(-blocks // PART) * PART, BLOCK_BITS // 8), np.uint8)
     for row in stored(filled, "filter_parts").toLocalIterator():
         bits[row.part * PART : (row.part + 1) * PART] = np.frombuffer(row.bits, np.uint8).reshape(PART, -1)
@@ -259,7 +259,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
-    parts = columns.mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id())
+    parts = columns.mapInArrow(tidy(score), SCORED).withColumn("row", F.monotonically_increasing_id())
     parts = stored(parts, "frequent_word_scores")
     rare = parts.select("row", F.explode("rare").alias("word"))
     known = counted.filter(F.col("word").isNotNull()).select("word", F.col("n").alias("c"))

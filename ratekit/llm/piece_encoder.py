@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import Memo, read_corpus, size_slices, text_slices, tokenizer_path
+from ratekit.llm.corpus import Memo, read_corpus, size_slices, text_slices, tidy, tokenizer_path
 
 SPACE = "▁"
 _LONG, _NEVER = 40, np.iinfo(np.int32).max
@@ -199,7 +199,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         encoder.memo.forget()
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+    return columns.mapInArrow(tidy(encode), "doc_id long, ids array<int>, decoded string")
 
 
 def piece_digests(docs: DataFrame, model: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, with_columns_schema
+from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, tidy, with_columns_schema
 from ratekit.operators.graph import component_roots
 from ratekit.session import stored
 
@@ -43,8 +43,8 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     hashes = b"".join([digest(s, SEED) for s in map(" ".join, zip(*runs))])
     rows = np.frombuffer(hashes, np.uint8).reshape(-1, BITS // 8)
     counts, n = np.zeros(BITS, np.int64), len(rows)
-    for at in range(0, n, 1 << 20):
-        counts += np.unpackbits(rows[at : at + (1 << 20)], axis=1).sum(axis=0, dtype=np.int32)
+    for at in range(0, n, 1 << 16):
+        counts += np.unpackbits(rows[at : at + (1 << 16)], axis=1).sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(2 * counts > n).tobytes(), "big")
 
 
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             found = np.array([fingerprint(t or None, shingle_words) for t in batch["text"]], np.uint64)
             yield batch.drop(columns="text").assign(fp=found.view(np.int64))
 
-    return docs.mapInPandas(compute, with_columns_schema(docs.drop("text"), "fp long"))
+    return docs.mapInPandas(tidy(compute), with_columns_schema(docs.drop("text"), "fp long"))
 
 
 def _segment_keys(fps: DataFrame, max_distance: int) -> DataFrame:
