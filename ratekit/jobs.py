@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.plans import (
-    analytics, audits, comparisons, disclosure, history, mixes, models, profiles, profiling, refresh, repair, resolution,
-    warehouse,
+    analytics, audits, comparisons, disclosure, history, mixes, models, profiles, profiling, recovery, refresh, repair,
+    resolution, warehouse,
 )
 from ratekit.plans import ingest as ingest_plans
 from ratekit.plans import report as report_plans
@@ -71,6 +71,22 @@ def rate_report(
     return read_report(spark, path)
 
 
+def school_code_recovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: RateSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Publish the per-entity rates with missing school codes recovered from the same school's other rows.
+
+    ``out_dir`` gets the folders rate_report and unrecovered_schools, the
+    schools whose code stays missing because none or several fit.
+    """
+    e, c = _raw(spark, data_dir)
+    path = out_dir or new_output_dir(spark, "school_code_recovery")
+    codes = stored(recovery.recovered_codes(stored(recovery.school_labels(e, c, spec), "school_labels")), "school_codes")
+    write_table(recovery.unrecovered_schools(codes), f"{path}/unrecovered_schools")
+    write_table(recovery.recovered_rate_report(e, c, codes, spec), f"{path}/rate_report")
+    return spark.read.parquet(f"{path}/rate_report")
+
+
 def csv_rate_report(
     spark: SparkSession,
     data_dir: str,
@@ -313,6 +329,14 @@ def rate_change_drivers(spark: SparkSession, data_dir: str, report_path: str | N
     return comparisons.rate_change_drivers(report_by_entity(spark, data_dir, report_path=report_path))
 
 
+def similar_schools(
+    spark: SparkSession, data_dir: str, peers: int = 10, report_path: str | None = None
+) -> DataFrame:
+    """For each school, the schools statewide whose students are most alike in need, with both rates."""
+    report = report_by_entity(spark, data_dir, report_path=report_path)
+    return comparisons.similar_schools(stored(comparisons.need_profiles(report), "need_profiles"), peers)
+
+
 def rate_distribution_histogram(
     spark: SparkSession, data_dir: str,
     report_path: str | None = None,

@@ -1,9 +1,9 @@
-"""Fair comparisons of schools and districts: rates against what the mix of students would suggest, and
-what moved a district's rate."""
+"""Fair comparisons of schools and districts: rates against what the mix of students would suggest, what
+moved a district's rate, and the schools whose students are most alike."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import percent_rate
@@ -11,6 +11,7 @@ from ratekit.plans.report import RATE_REPORT_BY_ENTITY_SQL
 from ratekit.spec import DEFAULT_SPEC, RateSpec
 
 NEED_GROUPS = ("Econ Disadv", "Not Econ Disadv")
+PROFILE_GROUPS = ("Econ Disadv", "ELL/LEP", "SwD")
 
 
 def mix_expected_rates(report: DataFrame, groups: tuple[str, str] = NEED_GROUPS) -> DataFrame:
@@ -98,6 +99,82 @@ def rate_change_drivers(report: DataFrame, spec: RateSpec = DEFAULT_SPEC) -> Dat
     )
 
 
+def need_profiles(report: DataFrame, groups: tuple[str, ...] = PROFILE_GROUPS) -> DataFrame:
+    """year, state_id, rate and ``profile`` of every school with an All Students row.
+
+    The profile holds, per group, its completers in thousandths of all completers.
+    """
+    everyone = "All Students"
+    size = F.max(F.when(F.col("breakdown") == everyone, F.col("value_denominator")))
+    of = [F.max(F.when(F.col("breakdown") == g, F.col("value_denominator"))) for g in groups]
+    return (
+        report.filter((F.col("entity_type") == "school") & F.col("breakdown").isin(everyone, *groups))
+        .groupBy("year", "state_id")
+        .agg(
+            F.max(F.when(F.col("breakdown") == everyone, F.col("value"))).alias("rate"),
+            size.alias("size"), *(n.alias(f"n{i}") for i, n in enumerate(of)),
+        )
+        .filter("size IS NOT NULL")
+        .select("year", "state_id", "rate", F.array(*(F.expr(f"coalesce(n{i} * 1000 div size, 0)") for i in range(len(of)))).alias("profile"))
+    )
+
+
+def similar_schools(schools: DataFrame, peers: int = 10) -> DataFrame:
+    """The ``peers`` schools nearest to each school of ``schools`` (``need_profiles``), in the same year.
+
+    Profiles lie in nested grids whose cells double in width.  A cell with
+    more than ``peers`` schools bounds how far the nearest ones of its schools
+    can be, so they all lie in it or in its neighbours one grid up: each
+    profile looks only there, in the finest grid with such a cell.  Schools
+    with one profile share their search, and only the first few of them by
+    state_id can be anyone's peers.
+    """
+    enough = peers + 1  # a school finds itself, too
+    first = Window.partitionBy("year", "profile").orderBy("state_id")
+    members = (
+        schools.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= enough)
+        .groupBy("year", "profile").agg(F.collect_list(F.struct("state_id", "rate")).alias("members"))
+    )
+    # The widest grid of a year is a single cell; one row per year.
+    top = schools.groupBy("year").agg(F.max(F.length(F.bin(F.array_max("profile")))).alias("top"))
+    grids = (
+        members.join(F.broadcast(top), "year")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), "top")))
+        .withColumn("cell", F.expr("transform(profile, x -> shiftright(x, level))"))
+    )
+    filled = grids.groupBy("year", "level", "cell").agg(F.sum(F.size("members")).alias("n")).filter(F.col("n") >= enough)
+    level = F.least(F.coalesce(F.min(F.when(F.col("n").isNotNull(), F.col("level"))) + 1, F.col("top")), F.col("top"))
+    searches = grids.join(filled, ["year", "level", "cell"], "left").groupBy("year", "profile", "top").agg(level.alias("level"))
+    steps = F.array(*(F.lit(i).cast("long") for i in (-1, 0, 1)))
+    around = searches.withColumn("cell", F.expr("transform(profile, x -> shiftright(x, level))"))
+    for i in range(len(PROFILE_GROUPS)):
+        around = around.withColumn("step", F.explode(steps)).withColumn(
+            "cell", F.transform("cell", lambda x, at: F.when(at == i, x + F.col("step")).otherwise(x))
+        )
+    apart = F.aggregate(
+        F.zip_with("profile", "other", lambda a, b: (a - b) * (a - b)), F.lit(0).cast("long"), lambda n, d: n + d
+    )
+    near = (
+        around.select("year", "level", "cell", "profile")
+        .join(grids.select("year", "level", "cell", F.col("profile").alias("other"), "members"), ["year", "level", "cell"])
+        .select("year", "profile", apart.alias("distance"), F.explode("members").alias("peer"))
+    )
+    nearest = Window.partitionBy("year", "profile").orderBy("distance", "peer.state_id")
+    found = (
+        near.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= enough)
+        .groupBy("year", "profile").agg(F.array_sort(F.collect_list(F.struct("n", "distance", "peer"))).alias("near"))
+    )
+    others = F.slice(F.filter("near", lambda x: x["peer"]["state_id"] != F.col("state_id")), 1, peers)
+    return (
+        schools.join(found, ["year", "profile"])
+        .select("year", "state_id", "rate", F.posexplode(others).alias("at", "found"))
+        .select(
+            "year", "state_id", (F.col("at") + 1).alias("rank"), F.col("found.peer.state_id").alias("peer_state_id"),
+            "found.distance", "rate", F.col("found.peer.rate").alias("peer_rate"),
+        )
+    )
+
+
 # Reference SQL (DuckDB).
 MIX_EXPECTED_RATES_SQL = f"""
 WITH s AS (SELECT year, state_id, breakdown, value_numerator AS n, value_denominator AS d
@@ -129,3 +206,19 @@ SELECT year, district_code, breakdown, rate_last, rate_current,
        coalesce(-sum(s0 * (v0 - m)) FILTER (v1 IS NULL), 0) AS gone_schools
 FROM w GROUP BY ALL
 """
+
+SIMILAR_SCHOOLS_SQL = f"""
+WITH r AS (SELECT * FROM ({RATE_REPORT_BY_ENTITY_SQL}) q WHERE entity_type = 'school'),
+s AS (SELECT year, state_id, any_value(value) FILTER (breakdown = 'All Students') AS rate,
+             sum(value_denominator) FILTER (breakdown = 'All Students') AS size,
+             coalesce(sum(value_denominator) FILTER (breakdown = 'Econ Disadv') * 1000 // size, 0) AS a,
+             coalesce(sum(value_denominator) FILTER (breakdown = 'ELL/LEP') * 1000 // size, 0) AS b,
+             coalesce(sum(value_denominator) FILTER (breakdown = 'SwD') * 1000 // size, 0) AS c
+      FROM r GROUP BY year, state_id HAVING size IS NOT NULL),
+p AS (SELECT s.year, s.state_id, o.state_id AS peer_state_id, s.rate, o.rate AS peer_rate,
+             (s.a - o.a) ** 2 + (s.b - o.b) ** 2 + (s.c - o.c) ** 2 AS distance
+      FROM s JOIN s o ON s.year = o.year AND s.state_id <> o.state_id)
+SELECT year, state_id, row_number() OVER (PARTITION BY year, state_id ORDER BY distance, peer_state_id)::INTEGER AS rank,
+       peer_state_id, distance::BIGINT AS distance, rate, peer_rate
+FROM p QUALIFY rank <= 10
+"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from ratekit import jobs
-from ratekit.plans.comparisons import mix_expected_rates, rate_change_drivers
+from ratekit.plans.comparisons import mix_expected_rates, need_profiles, rate_change_drivers, similar_schools
 
 REPORT = "year int, entity_type string, state_id string, breakdown string, value_numerator long, value_denominator long"
 
@@ -58,3 +60,32 @@ def test_the_four_drivers_add_up(spark, sf001):
     for r in found:
         parts = r.within_schools + r.between_schools + r.new_schools + r.gone_schools
         assert parts == pytest.approx(r.rate_current - r.rate_last, abs=1e-9)
+
+
+def test_need_profiles_by_hand(spark):
+    rows = [
+        (2021, "00010001", "All Students", 10, 30), (2021, "00010001", "Econ Disadv", 1, 20), (2021, "00010001", "SwD", 1, 1),
+        (2021, "00010002", "SwD", 1, 1),
+    ]
+    (found,) = need_profiles(report(spark, rows)).collect()
+    assert (found.state_id, found.profile) == ("00010001", [666, 0, 33])
+
+
+def test_peers_match_a_search_through_all_schools(spark):
+    rng = random.Random(3)
+    spot = lambda width: [rng.randrange(width) for _ in range(3)]
+    # Years: dense and sparse parts, one profile for nearly all, fewer schools than peers, a single school.
+    profiles = {
+        2018: [spot(1000) for _ in range(150)] + [spot(12) for _ in range(250)] + [[90_000, 0, 5]],
+        2019: [[0, 0, 0]] * 60 + [[7, 7, 7], [1, 0, 0]], 2020: [spot(50) for _ in range(7)], 2021: [[1, 2, 3]],
+    }
+    rows = [(y, f"{i:08d}", float(i), p) for y, ps in profiles.items() for i, p in enumerate(rng.sample(ps, len(ps)))]
+    found = {}
+    schools = spark.createDataFrame(rows, "year int, state_id string, rate double, profile array<long>")
+    for r in similar_schools(schools).collect():
+        found.setdefault((r.year, r.state_id, r.rate), []).append((r.rank, r.distance, r.peer_state_id, r.peer_rate))
+    for year, school, rate, profile in rows:
+        near = sorted(
+            (sum((a - b) ** 2 for a, b in zip(profile, p)), s, v) for y, s, v, p in rows if y == year and s != school
+        )[:10]
+        assert sorted(found.get((year, school, rate), [])) == [(i + 1, *n) for i, n in enumerate(near)]
