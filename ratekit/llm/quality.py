@@ -5,7 +5,8 @@ centre and spread of the transformed statistics.  They are minimum-covariance-
 determinant estimates: from a robust start, the half of the texts nearest to
 the centre (by Mahalanobis distance) gives the next centre and covariance,
 which never raises the covariance's determinant, until it falls no further.
-Texts far outside their group's spread are rejected.
+A pair with few texts borrows from its language's estimate.  Texts far
+outside their pair's spread are rejected.
 
 Every step is one grouped sum over all texts' statistics; a group of a third
 of all rows is combined before the shuffle like any other.
@@ -82,22 +83,38 @@ def transformed() -> list[Column]:
 #: For repeated words it lets a phrase said twice in a short text pass, but not a third of a text or more.
 FLOOR = (0.002, 0.002, 0.002, 0.004)
 DIMENSIONS = len(FLOOR)
+#: The covariance of the nearest half of normally spread points, in four dimensions, is smaller by this factor.
+HALF_TO_WHOLE = 2.11
+#: A small group is judged as if this many usual texts of its language were among it: for its centre, its spread.
+CENTRE_PRIOR, SPREAD_PRIOR = 2, 20
+
+ESTIMATES = (
+    "grp string, n long, centre array<double>, covariance array<double>, inverse array<double>, log_det double, before double"
+)
+
+
+def _starts(quartiles: pd.DataFrame) -> pd.DataFrame:
+    """Medians as centres, and spreads from the quartiles of each statistic by itself."""
+    rows = []
+    for grp, n, *each in quartiles.itertuples(index=False):
+        low, centre, high = np.array([np.asarray(q, float) for q in each]).T
+        covariance = np.diag(((high - low) / 1.349) ** 2)
+        rows.append((grp, n, centre, covariance.ravel(), np.linalg.inv(covariance + np.diag(FLOOR)).ravel(), np.inf, np.inf))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in ESTIMATES.split(", ")])
 
 
 def _estimates(sums: pd.DataFrame) -> pd.DataFrame:
-    """Centre, inverse covariance (flat) and log determinant from grouped sums and products."""
+    """``ESTIMATES`` from grouped sums and products."""
     rows = []
-    for values in sums.itertuples(index=False):
-        key, n, rest = values[0], values[1], np.array(values[2:], float)
+    for grp, n, before, *rest in sums.itertuples(index=False):
+        rest = np.array(rest, float)
         centre = rest[:DIMENSIONS] / n
         covariance = np.zeros((DIMENSIONS, DIMENSIONS))
         covariance[np.triu_indices(DIMENSIONS)] = rest[DIMENSIONS:] / n
-        covariance = np.triu(covariance) + np.triu(covariance, 1).T - np.outer(centre, centre) + np.diag(FLOOR)
-        rows.append((key, n, centre, np.linalg.inv(covariance).ravel(), np.linalg.slogdet(covariance)[1]))
-    return pd.DataFrame(rows, columns=["grp", "n", "centre", "inverse", "log_det"])
-
-
-ESTIMATES = "grp string, n long, centre array<double>, inverse array<double>, log_det double"
+        covariance = np.triu(covariance) + np.triu(covariance, 1).T - np.outer(centre, centre)
+        widened = covariance + np.diag(FLOOR)
+        rows.append((grp, n, centre, covariance.ravel(), np.linalg.inv(widened).ravel(), np.linalg.slogdet(widened)[1], before))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in ESTIMATES.split(", ")])
 
 
 def _distance() -> Column:
@@ -107,63 +124,72 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
-def robust_spread(points: DataFrame, steps: int = 30) -> DataFrame:
+def robust_spread(points: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Minimum-covariance-determinant estimate (``ESTIMATES``) per ``grp`` of ``points`` (grp, x).
 
-    Stops when no group's determinant falls any more; ``steps`` is a guard
-    that raises an error when it is reached, as each step must lower one.
+    Each group steps on until the logarithm of its own determinant falls by
+    ``tolerance`` or less, whatever the others do.  ``FLOOR`` bounds it from
+    below, so every group gets there.
+
+    What a step learns per group is written as a small table of its own: the
+    planner then knows its size, and sends it to the points while it is
+    small, so the points of a large group never meet in one task.
     """
     pairs = [(i, j) for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)]
     sums = [F.sum(F.col("x")[i]) for i in range(DIMENSIONS)] + [F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in pairs]
     named = [s.alias(f"s{i}") for i, s in enumerate(sums)]
+    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(DIMENSIONS)]
+    starts = points.groupBy("grp").agg(F.count("*").alias("n"), *quartiles)
+    current = stored(starts.mapInPandas(lambda batches: map(_starts, batches), ESTIMATES), "spread_starts")
+    settled = current.limit(0)
+    while not current.isEmpty():
+        placed = points.join(current, "grp").select("grp", "x", "log_det", _distance().alias("distance"))
+        half = stored(placed.groupBy("grp").agg(F.percentile_approx("distance", 0.5, 10_000).alias("half")), "spread_halves")
+        near = placed.join(half, "grp").filter("distance <= half")
+        found = near.groupBy("grp").agg(F.count("*").alias("n"), F.max("log_det").alias("before"), *named)
+        found = stored(found.mapInPandas(lambda batches: map(_estimates, batches), ESTIMATES), "spread")
+        falls = F.col("before") - F.col("log_det") > tolerance
+        settled, current = settled.unionByName(found.filter(~falls)), found.filter(falls)
+    return settled
+
+
+def _drawn(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Centre and inverse covariance of each pair, drawn towards its language's the more the smaller the pair is."""
+    rows = []
+    for pair, n, centre, covariance, usual_centre, usual_covariance in pairs.itertuples(index=False):
+        own = n / (n + CENTRE_PRIOR)
+        middle = own * np.asarray(centre) + (1 - own) * np.asarray(usual_centre)
+        own = n / (n + SPREAD_PRIOR)
+        spread = HALF_TO_WHOLE * (own * np.asarray(covariance) + (1 - own) * np.asarray(usual_covariance))
+        rows.append((pair, middle, np.linalg.inv(spread.reshape(DIMENSIONS, DIMENSIONS) + np.diag(FLOOR)).ravel()))
+    return pd.DataFrame(rows, columns=["pair", "centre", "inverse"])
 
-    def estimate(kept: DataFrame) -> DataFrame:
-        found = kept.groupBy("grp").agg(F.count("*").alias("n"), *named)
-        return stored(found.mapInPandas(lambda batches: map(_estimates, batches), ESTIMATES), "spread")
-
-    # Start: texts in the middle half of every single statistic's range around its median.
-    median = [F.percentile_approx(F.col("x")[i], [0.1, 0.9], 1000).alias(f"q{i}") for i in range(DIMENSIONS)]
-    middle = points.join(points.groupBy("grp").agg(*median), "grp")
-    for i in range(DIMENSIONS):
-        middle = middle.filter(F.col("x")[i].between(F.col(f"q{i}")[0], F.col(f"q{i}")[1]))
-    current = estimate(middle.select("grp", "x").unionByName(points.join(middle.select("grp").distinct(), "grp", "left_anti")))
-    best = None
-    for _ in range(steps):
-        placed = points.join(current, "grp").select("grp", "x", _distance().alias("distance"))
-        half = placed.groupBy("grp").agg(F.percentile_approx("distance", 0.5, 10_000).alias("half"))
-        current = estimate(placed.join(half, "grp").filter("distance <= half"))
-        total = current.agg(F.sum("log_det")).first()[0]
-        if total is None or best is not None and total > best - 1e-3 * abs(best):
-            return current
-        best = total
-    raise RuntimeError("the covariance determinants keep falling")
-
-
-def reject_outliers(counts: DataFrame, chance: float = 1e-9, least_group: int = 200) -> DataFrame:
+
+def reject_outliers(counts: DataFrame, chance: float = 1e-9) -> DataFrame:
     """``counts`` (from ``count_texts``) with ``distance`` and ``outlier`` per row.
 
-    A row is an outlier if the share of usual texts as far from their group's
-    centre is below ``chance``.  Pairs of language and source with fewer than
-    ``least_group`` texts are judged with all such texts of the language.
-    NULL languages and sources are values like any other.
+    A row is an outlier if the share of usual texts as far from the centre of
+    its language and source is below ``chance``.  Every such pair has an
+    estimate of its own, drawn towards its language's by a weight that fades
+    as the pair grows.  NULL languages and sources are values like any other.
     """
-    pair = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
-    own = counts.select("*", pair.alias("pair"), F.array(*transformed()).alias("x"))
-    sizes = own.groupBy("pair").count().filter(F.col("count") >= least_group).select("pair", F.lit(True).alias("large"))
-    alone = F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})
+    key = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     rows = stored(
-        own.join(sizes, "pair", "left").withColumn("grp", F.when(F.col("large"), F.col("pair")).otherwise(alone)).drop("pair", "large"),
+        counts.select("*", key("lang", "source").alias("pair"), key("lang").alias("language"), F.array(*transformed()).alias("x")),
         "text_statistics",
     )
-    estimates = robust_spread(rows.select("grp", "x"))
-    placed = rows.join(estimates.drop("n", "log_det"), "grp").withColumn("distance", _distance())
-    # The nearest half spreads less than the whole; the median distance brings both to one scale, unless
-    # the floor has widened the spread already.
-    scale = placed.groupBy("grp").agg(F.percentile_approx("distance", 0.5, 10_000).alias("median"))
-    scaled = F.col("distance") * _chi_square(0.5) / F.greatest(F.col("median"), F.lit(_chi_square(0.5)))
-    return placed.join(scale, "grp").select(
-        *counts.columns, scaled.alias("distance"), (scaled > _chi_square(1 - chance)).alias("outlier")
+    estimates = robust_spread(rows.select(F.explode(F.array("pair", "language")).alias("grp"), "x"))
+    usual = estimates.select(
+        F.col("grp").alias("language"), F.col("centre").alias("usual_centre"), F.col("covariance").alias("usual_covariance")
+    )
+    drawn = (
+        rows.select("pair", "language").distinct()
+        .join(estimates.withColumnRenamed("grp", "pair"), "pair").join(usual, "language")
+        .select("pair", "n", "centre", "covariance", "usual_centre", "usual_covariance")
+        .mapInPandas(lambda batches: map(_drawn, batches), "pair string, centre array<double>, inverse array<double>")
     )
+    placed = rows.join(stored(drawn, "pair_spread"), "pair").withColumn("distance", _distance())
+    return placed.select(*counts.columns, "distance", (F.col("distance") > _chi_square(1 - chance)).alias("outlier"))
 
 
 def _chi_square(p: float, k: int = DIMENSIONS) -> float:

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
-from ratekit.llm.quality import quality_verdicts, text_counts
+import numpy as np
+
+from ratekit.llm.quality import FLOOR, quality_verdicts, robust_spread, text_counts
 
 
 def _plain(text):
@@ -60,6 +62,39 @@ def test_repetition_alone_makes_an_outlier(spark):
     assert all(r.kept for i, r in found.items() if i < 600 or i >= 700)
 
 
+def test_a_source_of_another_style_gets_the_same_verdicts_at_any_size(spark):
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 8)))
+    text = lambda mark: " ".join(word() + mark * rng.randint(0, 2) for _ in range(rng.randint(80, 300)))
+    rows = [(i, text(""), "en", "plain") for i in range(190)]
+    for source, size in (("rich_40", 40), ("rich_100", 100), ("rich_200", 200)):  # made-up texts full of symbols
+        rows += [(len(rows) + i, text("#"), "en", source) for i in range(size)]
+    single = len(rows)
+    rows.append((single, " ".join("a|#$%|" for _ in range(60)) + " b", "en", "single"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in quality_verdicts(docs).collect()}
+    assert not kept.pop(single) and all(kept.values())
+
+
+def test_estimates_match_plain_steps(spark):
+    rng = np.random.default_rng(4)
+    groups = {"a": rng.normal(0, 1, (301, 4)) * [1, 2, 0.1, 0.5], "b": np.vstack([rng.normal(3, 0.2, (60, 4)), rng.normal(9, 1, (20, 4))])}
+    points = spark.createDataFrame([(g, list(map(float, x))) for g, xs in groups.items() for x in xs], "grp string, x array<double>")
+    for found in robust_spread(points).collect():
+        xs = groups[found.grp]
+        low, centre, high = np.quantile(xs, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+        spread, last = np.diag(((high - low) / 1.349) ** 2), np.inf
+        while True:
+            apart = np.einsum("ni,ij,nj->n", xs - centre, np.linalg.inv(spread + np.diag(FLOOR)), xs - centre)
+            near = xs[apart <= np.quantile(apart, 0.5, method="inverted_cdf")]
+            centre, spread = near.mean(0), np.cov(near.T, bias=True)
+            now = np.linalg.slogdet(spread + np.diag(FLOOR))[1]
+            if last - now <= 0.01:
+                break
+            last = now
+        assert np.allclose(found.centre, centre) and np.allclose(np.reshape(found.covariance, (4, 4)), spread)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_verdicts(docs).count() == 0
