@@ -1,15 +1,13 @@
 """Chat training text in windows of a token budget.
 
-Prefix sums of the turns' tokens cut every conversation into spans of whole
-turns: turns inside one cell of the budget's length form a span, and a turn
-across a cell's border is a span of its own.  So a span never exceeds the
-budget, unless one turn alone does.  A window is its span's turns after the
-conversation's system turn and a limited stretch of the turns before; those
-repeated turns are context only, as the loss mask covers each assistant text
-exactly once, in the window that is new to it.
-
-All work is DataFrame functions.  A long conversation is summed in blocks of
-turns and joined by cells, so it spreads over many tasks.
+Prefix sums of the turns' tokens place every turn in its conversation.
+Windows take whole turns one after another while the budget lasts, with room
+left for what they repeat: the conversation's system turn and a limited
+stretch of the turns before.  Repeated turns are context only, as the loss
+mask covers each assistant text exactly once, in the window that is new to it.
+
+All work is DataFrame functions.  A long conversation is summed and cut in
+blocks of turns, so it spreads over many tasks; a block's end also ends a window.
 """
 
 from __future__ import annotations
@@ -21,6 +19,8 @@ from ratekit.session import stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_BLOCK = 512
+#: Tokens of a turn's marks, role and line breaks.
+TOKENS_PER_MARK = 5
 
 
 def escape(text: Column) -> Column:
@@ -45,53 +45,92 @@ def about_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{M}]{1,5}|\p{N}{1,3}|[^\s\p{L}\p{M}\p{N}]"))
 
 
-def placed_turns(conversations: DataFrame) -> DataFrame:
-    """Turns with ``tokens`` and ``start``, the tokens of all turns before it in its conversation.
+def placed_turns(conversations: DataFrame, token_column: str | None = None) -> DataFrame:
+    """Turns with ``tokens``, ``start``, the tokens of all turns before it in its conversation, and ``block``.
 
     Turns follow each other by turn number (NULL first), then role and text.
     ``conv`` stands for conv_id and also tells the rows where that is NULL.
+    ``token_column`` names a column with the exact tokens of each text; a NULL
+    there, like no such column, is estimated.
     """
+    counted = about_tokens(F.col("text"))
+    conversations = conversations.withColumn("exact", F.col(token_column) if token_column else F.lit(None).cast("long"))
     turns = conversations.select(
         F.struct(F.col("conv_id").isNull().alias("missing"), F.coalesce("conv_id", F.lit(0)).alias("id")).alias("conv"),
         F.col("turn"),
-        F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(-(1 << 62))).alias("block"),
+        F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(-(1 << 62))).alias("part"),
         _escape_role(F.coalesce("role", F.lit(""))).alias("role"),
         escape(F.coalesce("text", F.lit(""))).alias("text"),
-    ).withColumn("tokens", (about_tokens(F.col("text")) + 5).cast("long"))
-    before = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = turns.groupBy("conv", "block").agg(F.sum("tokens").alias("n")).select(
-        "conv", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
+        "exact",
+    ).withColumn("tokens", (F.coalesce("exact", counted) + TOKENS_PER_MARK).cast("long"))
+    before = Window.partitionBy("conv").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = lambda name: F.coalesce(F.sum(name).over(before), F.lit(0))
+    parts = turns.groupBy("conv", "part").agg(F.sum("tokens").alias("n"), F.count("*").alias("rows")).select(
+        "conv", "part", sums("n").alias("first"), sums("rows").alias("rows")
     )
-    inside = Window.partitionBy("conv", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("first") + F.coalesce(F.sum("tokens").over(inside), F.lit(0))
-    return turns.join(blocks, ["conv", "block"]).select("conv", "role", "text", "tokens", start.alias("start"))
+    ordered = Window.partitionBy("conv", "part").orderBy("turn", "role", "text", "tokens")
+    start = F.col("first") + F.coalesce(F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Repeated turn numbers can make a part long; blocks go by position and never hold more than their number.
+    block = F.floor((F.col("rows") + F.row_number().over(ordered) - 1) / TURNS_PER_BLOCK)
+    return turns.join(parts, ["conv", "part"]).select("conv", "role", "text", "tokens", start.alias("start"), block.alias("block"))
 
 
-def chat_windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
+def _window_begins(turns: Column, system: Column, budget: int, history: int) -> Column:
+    """Where windows begin in a block's ``turns`` (start, tokens), each filled up before the next."""
+
+    def step(begins: Column, t: Column) -> Column:
+        begin = F.element_at(begins, -1)
+        repeated = F.when(begin > 0, system + F.least(F.lit(history), begin - system)).otherwise(0)
+        fits = (t.start == begin) | (t.start + t.tokens - begin + repeated <= budget)
+        return F.when(fits, begins).otherwise(F.concat(begins, F.array(t.start)))
+
+    return F.aggregate(turns, F.array(F.element_at(turns, 1).start), step)
+
+
+def chat_windows(
+    conversations: DataFrame, budget: int = 1024, history: int = 256, token_column: str | None = None
+) -> DataFrame:
     """Formatted windows of ``conversations`` (conv_id, turn, role, text).
 
     Returns conv_id, ``start`` (tokens before the window's new turns), ``text``,
     ``loss`` (spans of code points, end exclusive), ``n_repeated`` (leading turns
-    that repeat earlier ones) and ``n_tokens``.  New turns take up to
-    ``budget`` tokens, repeated ones before them start at most ``history``
-    tokens back.  A NULL role or text is an empty one; repeated rows are turns
-    like any other; rows without a conv_id form one conversation.
+    that repeat earlier ones) and ``n_tokens``.  A window has up to ``budget``
+    tokens, all it repeats included, unless the system turn and a single new
+    turn have more; its history starts at most ``history`` tokens back.  Tokens
+    are estimated, or exact with ``token_column``.  A NULL role or text is an
+    empty one; repeated rows are turns like any other; rows without a conv_id
+    form one conversation.
     """
-    turns = stored(placed_turns(conversations), "chat_turns")
-    cell = lambda at: F.floor(at / budget)
-    new = turns.withColumn("span", F.struct(cell(F.col("start")), cell(F.col("start") + F.col("tokens") - 1)))
-    begins = new.groupBy("conv", "span").agg(F.min("start").alias("begin"))
-    parts = new.join(begins, ["conv", "span"]).select("conv", "begin", "start", F.lit(False).alias("again"), "role", "text", "tokens")
+    turns = stored(placed_turns(conversations, token_column), "chat_turns")
     system = turns.filter((F.col("start") == 0) & (F.col("role") == "system"))
-    later = begins.filter("begin > 0").select("conv", "begin")
+    lengths = F.array_sort(F.collect_list(F.struct("start", "tokens")))
+    blocks = (
+        turns.groupBy("conv", "block").agg(lengths.alias("lengths"))
+        .join(system.select("conv", F.col("tokens").alias("system")), "conv", "left")
+        .withColumn("system", F.coalesce("system", F.lit(0)))
+        .withColumn("begins", _window_begins(F.col("lengths"), F.col("system"), budget, history))
+        .withColumn("end", F.element_at("lengths", -1).start + F.element_at("lengths", -1).tokens)
+        .select("conv", "block", "begins", "system", "end")
+    )
+    begin = F.array_max(F.filter("begins", lambda b: b <= F.col("start")))
+    parts = turns.join(blocks, ["conv", "block"]).select(
+        "conv", begin.alias("begin"), "start", F.lit(False).alias("again"), "role", "text", "tokens"
+    )
+    ends = F.concat(F.slice("begins", 2, TURNS_PER_BLOCK), F.array("end"))
+    later = (
+        blocks.select("conv", "system", F.explode(F.arrays_zip(F.col("begins").alias("begin"), ends.alias("end"))).alias("of"))
+        .select("conv", "of.begin", (budget - F.col("system") - F.col("of.end") + F.col("of.begin")).alias("room"))
+        .filter("begin > 0")
+    )
     repeated = [later.join(system, "conv")]
     if history > 0:
         near = F.array(F.floor(F.col("start") / history), F.floor(F.col("start") / history) + 1)
         earlier = turns.filter((F.col("start") > 0) | (F.col("role") != "system")).withColumn("near", F.explode(near))
+        back = F.col("begin") - F.col("start")
         repeated.append(
-            later.withColumn("near", F.floor(F.col("begin") / history))
+            later.filter("room > 0").withColumn("near", F.floor(F.col("begin") / history))
             .join(earlier, ["conv", "near"])
-            .filter((F.col("start") < F.col("begin")) & (F.col("start") >= F.col("begin") - history))
+            .filter((back > 0) & (back <= history) & (back <= F.col("room")))
         )
     for more in repeated:
         parts = parts.unionByName(more.select("conv", "begin", "start", F.lit(True).alias("again"), "role", "text", "tokens"))

@@ -160,6 +160,8 @@ def _find(source, mark: bytes, start: int) -> int | None:
 def read_archive(source) -> Iterator[Record | Gap]:
     """All valid records of a seekable file, compressed or plain, and the gaps between them, in order."""
     size, at, gap, reason = source.seek(0, 2), 0, None, ""
+    # The next position of each mark stays known until the search has passed it, so damage is read once.
+    ahead = dict.fromkeys((MEMBER, VERSION[:7]), -1)
     while at < size:
         source.seek(at)
         member = source.read(3) == MEMBER
@@ -168,8 +170,11 @@ def read_archive(source) -> Iterator[Record | Gap]:
         except (ValueError, KeyError, zlib.error) as error:
             if gap is None:
                 gap, reason = at, str(error)
-            nexts = [n for n in (_find(source, m, at + 1) for m in (MEMBER, VERSION[:7])) if n is not None]
-            at = min(nexts, default=size)
+            for mark, known in ahead.items():
+                if known <= at:
+                    found = _find(source, mark, at + 1)
+                    ahead[mark] = size if found is None else found
+            at = min(ahead.values())
             continue
         if gap is not None:
             yield Gap(gap, at - gap, reason)
@@ -257,8 +262,14 @@ def read_archives(files: DataFrame) -> DataFrame:
     return spread(files.select("path")).mapInPandas(read, ENTRIES)
 
 
+def undamaged(entries: DataFrame) -> DataFrame:
+    """The records of ``entries``; a gap among them raises an error, as its pages would be missing."""
+    message = F.concat(F.lit("damaged archive: "), "path", F.lit(" at byte "), F.col("offset").cast("string"))
+    return entries.filter(F.when(F.col("gap").isNotNull(), F.raise_error(message)).otherwise(True))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and return each as read back from the archives."""
     folder = new_output_dir(spark, "warc")
     entries = read_archives(write_archives(read_corpus(spark, data_dir, "pages"), folder))
-    return entries.filter("gap is null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return undamaged(entries).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

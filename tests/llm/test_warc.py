@@ -6,7 +6,9 @@ import gzip
 import io
 import random
 
-from ratekit.llm.warc import Gap, digest, page_record, read_archive, read_archives, write_archives
+import pytest
+
+from ratekit.llm.warc import Gap, digest, page_record, read_archive, read_archives, undamaged, write_archives
 
 
 def _records(n=30):
@@ -60,3 +62,37 @@ def test_pages_come_back_with_revisits(spark, tmp_path):
     large = read_archives(write_archives(pages, str(tmp_path), least_revisit=3)).filter("record_type = 'revisit'")
     assert sorted(r.payload_bytes for r in large.collect()) == [4, 4]
     assert read_archives(write_archives(pages.limit(0), str(tmp_path))).count() == 0
+
+
+class _Counted(io.BytesIO):
+    """A file that counts the bytes read from it."""
+
+    taken = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.taken += len(data)
+        return data
+
+
+def test_damage_is_searched_once():
+    records = [gzip.decompress(page_record(i, None, bytes(60_000), None)) for i in range(300)]
+    for i in range(0, 300, 2):  # damage made up for the test: every other block fails its digest
+        records[i] = records[i][:-9] + b"\x01" + records[i][-8:]
+    source = _Counted(b"".join(records))
+    found = list(read_archive(source))
+    assert sum(isinstance(x, Gap) for x in found) == 150 == len(found) / 2
+    # Each failed record costs one chunk of the search at most, however long the archive is.
+    assert source.taken < 300 * (1 << 20) // 2 + 3 * sum(map(len, records))
+
+
+def test_a_gap_in_ones_own_archive_is_an_error(spark, tmp_path):
+    path = tmp_path / "damaged.warc.gz"  # damage made up for the test
+    whole = b"".join(_records(3))
+    path.write_bytes(whole[:-40])
+    entries = read_archives(spark.createDataFrame([(str(path),)], "path string"))
+    assert entries.count() == 3
+    with pytest.raises(Exception, match="damaged archive"):
+        undamaged(entries).collect()
+    path.write_bytes(whole)
+    assert undamaged(entries).select("page_id").count() == 3
