@@ -3,8 +3,8 @@ secrets, encode.
 
 ``STAGES`` lists the steps in order.  Each is a function of ``(spark, docs,
 data_dir)`` that works on everything its predecessor kept; between steps the
-documents are written as Parquet, so a failed run can go on from the last
-finished step.
+documents are written as Parquet.  A run that is given a folder of its own
+can be started again after a failure and goes on after the last finished step.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from ratekit.llm.decontamination import without_benchmark_texts
 from ratekit.llm.language_id import UNKNOWN, identify_languages, learn_filters
 from ratekit.llm.piece_encoder import encode_pieces
 from ratekit.llm.simhash import without_near_duplicates
-from ratekit.session import stored
+from ratekit.session import fs_create, fs_exists, new_output_dir
+from ratekit.sources.report_io import write_table
 
 #: A text is in no known language if its best language contains fewer of its n-grams.
 LEAST_LANGUAGE_SCORE = 0.2
 
+#: Left in a stage's folder once all its documents are written.
+FINISHED = "_finished"
+
 
 def identify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; texts without one go."""
@@ -61,9 +65,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages over the documents under ``data_dir``."""
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run all stages over the documents under ``data_dir``.
+
+    ``work_dir`` is a folder on shared storage that keeps each stage's
+    documents; stages that have finished there are read, not run again.  Use a
+    new one when the input changes.  Without it every run starts afresh.
+    """
+    folder = work_dir or new_output_dir(spark, "corpus_pipeline")
     docs = read_corpus(spark, data_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{folder}/{number}_{name.replace(' ', '_')}"
+        # The marker follows the last file, so what an interrupted write has left is replaced.
+        if not fs_exists(spark, f"{path}/{FINISHED}"):
+            write_table(stage(spark, docs, data_dir), path)
+            fs_create(spark, f"{path}/{FINISHED}")
+        docs = spark.read.parquet(path)
     return docs
