@@ -143,20 +143,25 @@ def similar_schools(schools: DataFrame, peers: int = 10) -> DataFrame:
         .withColumn("cell", F.expr("transform(profile, x -> shiftright(x, level))"))
     )
     filled = grids.groupBy("year", "level", "cell").agg(F.sum(F.size("members")).alias("n")).filter(F.col("n") >= enough)
-    level = F.least(F.coalesce(F.min(F.when(F.col("n").isNotNull(), F.col("level"))) + 1, F.col("top")), F.col("top"))
-    searches = grids.join(filled, ["year", "level", "cell"], "left").groupBy("year", "profile", "top").agg(level.alias("level"))
+    finest = F.min(F.when(F.col("n").isNotNull(), F.col("level")))
+    searches = (
+        grids.join(filled, ["year", "level", "cell"], "left").groupBy("year", "profile", "top").agg(finest.alias("finest"))
+        .withColumn("level", F.least(F.coalesce(F.col("finest") + 1, "top"), "top"))
+        # No peer is further than that cell's corners are apart; without such a cell every school is one.
+        .withColumn("reach", F.coalesce(3 * F.pow(F.lit(4.0), "finest"), F.lit(float("inf"))))
+    )
     steps = F.array(*(F.lit(i).cast("long") for i in (-1, 0, 1)))
     around = searches.withColumn("cell", F.expr("transform(profile, x -> shiftright(x, level))"))
     for i in range(len(PROFILE_GROUPS)):
         around = around.withColumn("step", F.explode(steps)).withColumn(
             "cell", F.transform("cell", lambda x, at: F.when(at == i, x + F.col("step")).otherwise(x))
         )
-    apart = F.aggregate(
-        F.zip_with("profile", "other", lambda a, b: (a - b) * (a - b)), F.lit(0).cast("long"), lambda n, d: n + d
-    )
+    gaps = [F.col("profile")[i] - F.col("other")[i] for i in range(len(PROFILE_GROUPS))]
+    apart = sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0])
     near = (
-        around.select("year", "level", "cell", "profile")
+        around.select("year", "level", "cell", "profile", "reach")
         .join(grids.select("year", "level", "cell", F.col("profile").alias("other"), "members"), ["year", "level", "cell"])
+        .filter(apart <= F.col("reach"))
         .select("year", "profile", apart.alias("distance"), F.explode("members").alias("peer"))
     )
     nearest = Window.partitionBy("year", "profile").orderBy("distance", "peer.state_id")
