@@ -74,6 +74,15 @@ def _segment_keys(fps: DataFrame, max_distance: int) -> DataFrame:
     return fps.select(F.explode(F.array(*variants)).alias("key"), "fp")
 
 
+def _shared_segments(fps: DataFrame, max_distance: int) -> DataFrame:
+    """(key, fp, first): the segment keys that several fingerprints have, with the smallest of these."""
+    # There is a row per fingerprint and bit, many times what the planner expects from the size of the files.
+    # Without the hint it may send them all to every executor, by way of the driver.
+    keys = _segment_keys(fps, max_distance).hint("merge")
+    first = keys.groupBy("key").agg(F.min("fp").alias("first"), F.max("fp").alias("last"))
+    return keys.join(first.filter("first < last").drop("last"), "key")
+
+
 def _near(a: str, b: str, max_distance: int):
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_distance
 
@@ -83,9 +92,7 @@ def fingerprint_components(fps: DataFrame, max_distance: int = 3) -> DataFrame:
 
     Fingerprints without a link are not returned.
     """
-    keys = _segment_keys(fps, max_distance)
-    first = keys.groupBy("key").agg(F.min("fp").alias("first"), F.max("fp").alias("last"))
-    shared = stored(keys.join(first.filter("first < last").drop("last"), "key"), "shared_segments")
+    shared = stored(_shared_segments(fps, max_distance), "shared_segments")
     stars = stored(
         shared.filter((F.col("fp") != F.col("first")) & _near("fp", "first", max_distance))
         .select(F.col("fp").alias("a"), F.col("first").alias("b"))

@@ -6,7 +6,10 @@ import random
 
 import xxhash
 
-from ratekit.llm.simhash import fingerprint, fingerprint_components, near_duplicates, without_near_duplicates
+from ratekit.llm.simhash import (
+    _shared_segments, fingerprint, fingerprint_components, near_duplicates, without_near_duplicates,
+)
+from ratekit.session import stored
 
 
 def _plain_fingerprint(text):
@@ -95,3 +98,9 @@ def test_rows_of_every_kind(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_segment_keys_are_never_broadcast(spark):
+    fps = stored(spark.range(100).selectExpr("id AS fp"), "few_fingerprints")
+    plan = _shared_segments(fps, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
