@@ -100,7 +100,7 @@ def fingerprint_components(fps: DataFrame, max_distance: int = 3) -> DataFrame:
         "fingerprint_links",
     )
     labels = component_roots(stars)
-    members = shared.join(labels, F.col("fp") == F.col("node"), "left").select(
+    members = shared.hint("merge").join(labels, F.col("fp") == F.col("node"), "left").select(
         "key", "fp", F.coalesce("component", "fp").alias("component")
     )
     sizes = members.groupBy("key", "component").count()
@@ -110,12 +110,12 @@ def fingerprint_components(fps: DataFrame, max_distance: int = 3) -> DataFrame:
         .filter("parts > 1")
         .drop("parts")
     )
-    members = stored(members.join(mixed, "key"), "mixed_segments")
+    members = stored(members.hint("merge").join(mixed, "key"), "mixed_segments")
     # Members outside the key's largest component against all others, each pair once.
     left = members.filter("component != main").select("key", F.col("fp").alias("a"), F.col("component").alias("ca"))
     right = members.select("key", F.col("fp").alias("b"), F.col("component").alias("cb"), "main")
     across = (
-        left.join(right, "key")
+        left.hint("merge").join(right, "key")
         .filter((F.col("cb") == F.col("main")) | (F.col("ca") < F.col("cb")))
         .filter(_near("a", "b", max_distance))
         .select("a", "b")
