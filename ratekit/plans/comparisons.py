@@ -159,7 +159,8 @@ def similar_schools(schools: DataFrame, peers: int = 10) -> DataFrame:
     gaps = [F.col("profile")[i] - F.col("other")[i] for i in range(len(PROFILE_GROUPS))]
     apart = sum((gap * gap for gap in gaps[1:]), gaps[0] * gaps[0])
     near = (
-        around.select("year", "level", "cell", "profile", "reach")
+        # Both sides have many rows per profile, which the planner doesn't foresee: neither may be broadcast.
+        around.select("year", "level", "cell", "profile", "reach").hint("merge")
         .join(grids.select("year", "level", "cell", F.col("profile").alias("other"), "members"), ["year", "level", "cell"])
         .filter(apart <= F.col("reach"))
         .select("year", "profile", apart.alias("distance"), F.explode("members").alias("peer"))
@@ -171,7 +172,7 @@ def similar_schools(schools: DataFrame, peers: int = 10) -> DataFrame:
     )
     others = F.slice(F.filter("near", lambda x: x["peer"]["state_id"] != F.col("state_id")), 1, peers)
     return (
-        schools.join(found, ["year", "profile"])
+        schools.hint("merge").join(found, ["year", "profile"])
         .select("year", "state_id", "rate", F.posexplode(others).alias("at", "found"))
         .select(
             "year", "state_id", (F.col("at") + 1).alias("rank"), F.col("found.peer.state_id").alias("peer_state_id"),

@@ -89,3 +89,11 @@ def test_peers_match_a_search_through_all_schools(spark):
             (sum((a - b) ** 2 for a, b in zip(profile, p)), s, v) for y, s, v, p in rows if y == year and s != school
         )[:10]
         assert sorted(found.get((year, school, rate), [])) == [(i + 1, *n) for i, n in enumerate(near)]
+
+
+def test_the_search_for_similar_schools_broadcasts_no_grid(spark):
+    rows = "year int, state_id string, rate double, profile array<bigint>"
+    schools = spark.createDataFrame([(2021, f"{i:08}", 50.0, [i, i, i]) for i in range(30)], rows)
+    plan = similar_schools(schools)._jdf.queryExecution().executedPlan().toString()
+    searches = [line for line in plan.splitlines() if "Join [year" in line and "level" in line and "Inner" in line]
+    assert searches and all("SortMergeJoin" in line for line in searches)
