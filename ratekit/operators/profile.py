@@ -98,13 +98,21 @@ def null_and_duplicate_counts(
         col = F.col(f"`{c}`")
         return col.isNull() | col.cast("string").isin(*missing_tokens) if missing_tokens else col.isNull()
 
-    repeats = repeated_rows(df).agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")
+    # Equal rows share two hashes of 64 bits and what they miss, so one pass over the table counts both.
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    hashes = [F.xxhash64(F.lit(i), *columns, *(c.isNull() for c in columns)).alias(f"hash_{i}") for i in (0, 1)]
+    rows = (
+        df.select(*hashes, F.array(*(missing(c) for c in df.columns)).alias("missing"))
+        .groupBy("hash_0", "hash_1", "missing").agg(F.count("*").alias("copies"))
+    )
+
+    def total(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("bigint")
+
+    counts = rows.agg(
+        total(F.col("copies") - 1).alias("duplicate_rows"),
+        *(total(F.when(F.col("missing")[i], F.col("copies"))).alias(f"null_{i}") for i in range(len(columns))),
     )
-    nulls = df.agg(*[F.count_if(missing(c)).alias(f"null_{i}") for i, c in enumerate(df.columns)])
-    # Two single rows put together into one.
-    both = nulls.unionByName(repeats, allowMissingColumns=True)
-    counts = both.agg(*[F.max(c).alias(c) for c in both.columns])
     entries = [
         F.struct(
             F.lit(pos).cast("int").alias("column_position"),
