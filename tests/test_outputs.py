@@ -42,3 +42,14 @@ def test_text_exports_keep_every_text_and_null(spark, tmp_path):
     back = read_text_export(spark, str(tmp_path / "export"))
     typed = back.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in report.schema])
     assert sorted_rows(typed) == sorted_rows(report)
+
+
+def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    key, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows = spark.range(100).selectExpr("id", "id % 7 AS part")
+    writer, before = type(rows.write), spark.conf.get(key)
+    save = writer.save
+    monkeypatch.setattr(writer, "save", lambda *args: during.append(int(spark.conf.get(key))) or save(*args))
+    write_table(rows, str(tmp_path / "parts"), partition_by=["part"])
+    assert during[0] >= 7 and spark.conf.get(key) == before
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "parts"))) == sorted_rows(rows)
