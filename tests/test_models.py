@@ -11,6 +11,7 @@ from ratekit.operators.graph import connected_components
 from ratekit.plans import analytics, models
 from ratekit.plans.report import rate_report_by_entity
 from ratekit.plans.resolution import school_entity_resolution
+from ratekit.session import stored
 from ratekit.sources.raw import read_completion, read_enrollment, read_table
 from ratekit.spec import REPORT_DDL
 
@@ -172,3 +173,10 @@ def test_percentiles_land_within_one_percent_of_the_target_rank(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vs) if v == got]
             target = math.ceil(p * n)
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_the_fit_writes_its_cells_once_however_many_rounds_it_takes(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(models, "stored", lambda df, label: written.append(label) or stored(df, label))
+    found = models.suppression_imputation(read_enrollment(spark, sf0001), read_completion(spark, sf0001))
+    assert found.count() > 0 and written == ["imputation"]
