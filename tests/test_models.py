@@ -180,3 +180,18 @@ def test_the_fit_writes_its_cells_once_however_many_rounds_it_takes(spark, sf000
     monkeypatch.setattr(models, "stored", lambda df, label: written.append(label) or stored(df, label))
     found = models.suppression_imputation(read_enrollment(spark, sf0001), read_completion(spark, sf0001))
     assert found.count() > 0 and written == ["imputation"]
+
+
+def test_training_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    class Unfitted:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, labelled):
+            return labelled
+
+    monkeypatch.setattr(models, "Pipeline", Unfitted)
+    monkeypatch.setattr(models, "TRAINING_ROWS", 10, raising=False)
+    texts = [f"'{c}' AS {c}" for c in models.CATEGORICAL]
+    known = spark.range(95).selectExpr("id AS count", *texts).coalesce(1)
+    assert models.train_count_model(known).rdd.getNumPartitions() == 10
