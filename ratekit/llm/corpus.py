@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,24 @@ def split_words(text: str) -> list[str]:
     return list(filter(None, text.split(" ")))
 
 
+def distinct_words(texts: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of texts that come as lists of words; each word's place among them; how many each text has."""
+    coded = texts.flatten().dictionary_encode()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return words, coded.indices.to_numpy(), np.diff(texts.offsets.to_numpy())
+
+
+def joined_ids(ids: list[bytes], place: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Each text's 32-bit ids, put together from those of its distinct words (see ``distinct_words``)."""
+    flat = np.frombuffer(b"".join(ids), "<i4")
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    starts, n = (np.cumsum(lengths) - lengths)[place], lengths[place]
+    ends = np.append(0, np.cumsum(n))
+    found = flat[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], n)]
+    cuts = ends[np.append(0, np.cumsum(sizes))].tolist()
+    return [found[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def text_slices(texts: list[str], max_chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges of ``texts`` of about ``max_chars`` characters, one text at least."""
     return size_slices(map(len, texts), max_chars)
@@ -102,10 +121,6 @@ class Memo:
         known.update(zip(unseen, self.compute(unseen)))
         return known.__getitem__
 
-    def forget(self) -> None:
-        """Free the memory of all results; the memo can't be used any more."""
-        self.compute, self.known, self.again = None, {}, set()
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder that TOKENIZER_DIR names."""

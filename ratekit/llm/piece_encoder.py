@@ -17,8 +17,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import Memo, read_corpus, size_slices, text_slices, tidy, tokenizer_path
+from ratekit.llm.corpus import (
+    Memo, distinct_words, joined_ids, read_corpus, size_slices, text_slices, tidy, tokenizer_path,
+)
 
 SPACE = "▁"
 _LONG, _NEVER = 40, np.iinfo(np.int32).max
+#: Characters of new segments that the library encodes at once, one segment to a line.
+_CHECKED = 500
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
 
 
@@ -59,8 +63,14 @@ class PieceEncoder:
             raise ValueError("the vocabulary must have all byte pieces and no unused ones")
         if any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in longer):
             raise ValueError("a piece continues past a space or a line break")
-        self.guard = len(sp.encode("\n"))
+        # A text's ids after a line break, and those of a further line break.
+        self.guard = np.array(sp.encode("\n"), "<i4").tobytes()
+        self.line_break = np.array(sp.encode("\n\n"), "<i4").tobytes()[len(self.guard) :]
         self._pair_table(pieces)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known segments, which frees the memory of all results."""
         self.memo = Memo(self._segments, limit=500_000)
 
     def _pair_table(self, pieces: dict[str, int]) -> None:
@@ -156,19 +166,24 @@ class PieceEncoder:
                 ids.update(zip(part, self.merge_words(part)))
         found = [ids[s] for s in segments]
         # A line break in front keeps the library from adding a space mark to the segment itself.
-        for a, b in text_slices(segments, 500_000):
-            checked = self.library.encode(["\n" + s for s in segments[a:b]], num_threads=1)
-            theirs = np.fromiter(chain.from_iterable(t[self.guard :] for t in checked), "<i4")
-            lengths = [4 * (len(t) - self.guard) for t in checked]
-            if b"".join(found[a:b]) != theirs.tobytes() or list(map(len, found[a:b])) != lengths:
+        for a, b in text_slices(segments, _CHECKED):
+            theirs = self.library.encode("\n" + "\n".join(segments[a:b]), num_threads=1)
+            if self.guard + self.line_break.join(found[a:b]) != np.array(theirs, "<i4").tobytes():
                 raise ValueError("the sentencepiece library encodes some of these words differently")
         return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids per text, without begin or end ids."""
         segments = [split_segments(t) for t in self.library.normalize(texts)] if texts else []
-        ids = self.memo.learn(segments)
-        return [np.frombuffer(b"".join(map(ids, s)), "<i4") for s in segments]
+        distinct, place, sizes = distinct_words(pa.array(segments, pa.list_(pa.string())))
+        ids = self.memo.learn([distinct])
+        return joined_ids(list(map(ids, distinct)), place, sizes)
+
+
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> PieceEncoder:
+    """The encoder of a worker process, which builds its tables once for all its tasks."""
+    return PieceEncoder(model)
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
@@ -179,8 +194,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The task owns the encoder, so that its memory is free for whatever the worker does next.
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             column = batch.column("text")
             # Short slices, as lists of ids take many times a text's memory.
@@ -196,7 +210,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                     ],
                     ["doc_id", "ids", "decoded"],
                 )
-        encoder.memo.forget()
+        # The results take most of the memory, which is then free for whatever the worker does next.
+        encoder.forget()
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
     return columns.mapInArrow(tidy(encode), "doc_id long, ids array<int>, decoded string")

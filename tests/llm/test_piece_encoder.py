@@ -41,3 +41,14 @@ def test_empty_table(spark):
 @given(st.text(alphabet=st.sampled_from("abth einou\n▁.é你\t1"), max_size=60))
 def test_random_texts(text):
     assert ENCODER.encode([text])[0].tolist() == LIBRARY.encode(text)
+
+
+def test_an_encoder_serves_one_task_after_another():
+    encoder = PieceEncoder(tokenizer_path("piece_bpe_32k.model"))
+    texts = ["Two  words\n\nand a rare one: qxzvk", "", "words again"]
+    expected = [LIBRARY.encode(t) for t in texts]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == expected and encoder.memo.known
+        encoder.forget()
+        assert not encoder.memo.known
+    assert encoder.encode([]) == []
