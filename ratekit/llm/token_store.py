@@ -44,18 +44,20 @@ def write_shard(sink, tokens: np.ndarray, doc_ids: list[int | None], starts: np.
     compress = zstandard.ZstdCompressor(level=1).compress
     planes, place = [], 0
     for bit in reversed(range(width)):
-        ones = (ids >> bit) & 1 == 1
-        packed = np.packbits(ones)
-        blocks, before = [], 0
-        for at in range(0, len(packed), BLOCK_BYTES):
-            raw = packed[at : at + BLOCK_BYTES]
-            data = compress(raw.tobytes())
+        blocks, before, zeros, ones = [], 0, [ids[:0]], []
+        # A block's ids fit in the processor's cache, and positions part them faster than masks do.
+        for at in range(0, len(ids), 8 * BLOCK_BYTES):
+            part = ids[at : at + 8 * BLOCK_BYTES]
+            bits = (part & ids.dtype.type(1 << bit)) != 0
+            data = compress(np.packbits(bits).tobytes())
             sink.write(data)
             blocks.append([place, len(data), before])
             place += len(data)
-            before += int(np.bitwise_count(raw).sum())
+            zeros.append(part[np.flatnonzero(~bits)])
+            ones.append(part[np.flatnonzero(bits)])
+            before += len(ones[-1])
         planes.append({"zeros": len(ids) - before, "blocks": blocks})
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate(zeros + ones)
     directory = {"tokens": len(ids), "planes": planes, "doc_ids": doc_ids, "starts": starts.tolist()}
     data = compress(json.dumps(directory).encode())
     sink.write(data)
@@ -150,12 +152,15 @@ class WaveletShard:
         """All token ids in order, rebuilt plane by plane from the lowest bit up."""
         ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for plane in reversed(range(len(self.planes))):
-            blocks = range(len(self.planes[plane]["blocks"]))
-            packed = np.concatenate([np.zeros(0, np.uint8), *(self._read_block(plane, b) for b in blocks)])
-            ones = np.unpackbits(packed, count=self.n).view(bool)
-            zeros, above = self.planes[plane]["zeros"], np.empty_like(ids)
-            above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | ids.dtype.type(1 << (len(self.planes) - 1 - plane))
+            about, above = self.planes[plane], np.empty_like(ids)
+            value = ids.dtype.type(1 << (len(self.planes) - 1 - plane))
+            for block, (_, _, before) in enumerate(about["blocks"]):
+                start = block * 8 * BLOCK_BYTES
+                part = above[start : start + 8 * BLOCK_BYTES]
+                bits = np.unpackbits(self._read_block(plane, block), count=len(part)).view(bool)
+                zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
+                part[zeros] = ids[start - before :][: len(zeros)]
+                part[ones] = ids[about["zeros"] + before :][: len(ones)] | value
             ids = above
         return ids
 

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from ratekit.llm import token_store
 from ratekit.llm.corpus import tokenizer_path
 from ratekit.llm.token_store import WaveletShard, WordEncoder, read_token_store, write_shard, write_token_store
 
@@ -33,6 +34,15 @@ def test_queries_match_a_plain_list():
         assert shard.count(299_999) == 0
 
 
+def test_ids_are_parted_and_merged_across_blocks(monkeypatch):
+    monkeypatch.setattr(token_store, "BLOCK_BYTES", 4)
+    for n in (31, 32, 33, 1000):
+        tokens, file = np.random.default_rng(n).integers(0, 70000, n), io.BytesIO()
+        write_shard(file, tokens.astype(np.uint32), [5], np.array([0]))
+        shard = WaveletShard(file)
+        assert shard.tokens().tolist() == tokens.tolist() == [shard.access(i) for i in range(n)]
+
+
 def test_words_encode_as_the_whole_text_does():
     path = tokenizer_path("word_bpe_49k.json")
     library, texts = Tokenizer.from_file(path), [t or "" for t in TEXTS]
