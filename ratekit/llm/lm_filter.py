@@ -24,15 +24,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, compress, repeat
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.llm.corpus import lower_ascii, read_corpus, split_words, text_slices, tidy
+from ratekit.llm.corpus import distinct_words, lower_ascii, read_corpus, size_slices, split_words, tidy
 from ratekit.session import stored
 
 #: Stands for a text's end; no word can hold a line break.
@@ -45,6 +46,8 @@ BASE = 1.5
 BLOCK_BITS, PROBES, BITS_PER_KEY = 1 << 16, 4, 14
 #: Blocks that a task fills together.
 PART = 128
+#: Characters of text that are counted, and that are scored, at once: many share their words and pairs.
+COUNTED_CHARS, SCORED_CHARS = 4_000_000, 2_000_000
 #: What a word's keys in the filter stand for: its count, its count before stored followers, their number.
 COUNT, BEFORE, FOLLOWERS = 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x27BB2EE687B0B0FD
 
@@ -59,17 +62,29 @@ def word_ids(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, object), categorize=False).view(np.int64)
 
 
-def numbered(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """The distinct words, and for each of ``words`` its place among them."""
-    number = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    return list(number), np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+def slices(texts: pa.StringArray, max_chars: int) -> Iterator[tuple[int, int]]:
+    """Consecutive index ranges of ``texts`` of about ``max_chars`` characters, one text at least."""
+    return size_slices(pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), max_chars)
 
 
-def distinct_pairs(left: np.ndarray, right: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of places in ``ids``: the left word's hash, the pair's hash, where each pair went, how often."""
-    pairs, place, n = np.unique(left << 32 | right, return_inverse=True, return_counts=True)
+def numbered_tokens(texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct tokens of ``texts``, the end first; each token's place among them; how many each text has.
+
+    The places begin with an end, so that every token has one before it.  Words
+    are split by Arrow, as ``tokens`` does it, without an object for each.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # Splitting makes one empty word of an empty text, but none of NULL.
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    words, place, sizes = distinct_words(split)
+    places = np.insert(place.astype(np.int64) + 1, np.append(0, np.cumsum(sizes)), 0)
+    return [END, *words], places, sizes.astype(np.int64) + 1
+
+
+def pair_ids(pairs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The left word's hash and the pair's, for pairs of places in ``ids`` (the left one in the upper half)."""
     first, second = ids[pairs >> 32], ids[pairs & 0xFFFFFFFF]
-    return first, _mixed(_mixed(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64), place, n
+    return first, _mixed(_mixed(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
 
 
 def word_and_pair_counts(docs: DataFrame) -> DataFrame:
@@ -82,16 +97,15 @@ def word_and_pair_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in text_slices(texts, 4_000_000):
-                # Each text begins after an end; the place of an end is 0.
-                words, at = numbered([w for t in texts[a:b] for w in (END, *tokens(t))])
+            texts = batch.column("text")
+            for a, b in slices(texts, COUNTED_CHARS):
+                words, at, _ = numbered_tokens(texts.slice(a, b - a))
                 ids, n_words = word_ids(words), np.bincount(at)
-                n_words[0] -= b - a
-                left, right = at[:-1], at[1:]
-                # An end after an end is a text's start, not a pair, unless the text is empty.
-                kept = (left > 0) | (right > 0)
-                first, pairs, _, n = distinct_pairs(left[kept], right[kept], ids)
+                n_words[0] -= 1
+                # An end after an end is an empty text, not a pair.
+                pairs, n = np.unique(at[:-1] << 32 | at[1:], return_counts=True)
+                pairs, n = pairs[pairs > 0], n[pairs > 0]
+                first, pairs = pair_ids(pairs, ids)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.chunked_array([pa.array(words, pa.string()), pa.nulls(len(n), pa.string())]).combine_chunks(),
@@ -118,10 +132,14 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(31)
 
 
-def bit_places(keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
-    """The places (probe, key) of each key and level in the key's block."""
-    hashed = _mixed(keys.view(np.uint64) + np.asarray(levels, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return np.stack([hashed >> np.uint64(16 * i) & np.uint64(BLOCK_BITS - 1) for i in range(PROBES)]).astype(np.int64)
+def level_hashes(keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    """A hash of each key and level, which has the places of all their bits."""
+    return _mixed(keys.view(np.uint64) + np.asarray(levels, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def bit_place(hashed: np.ndarray, probe: int) -> np.ndarray:
+    """The place of one of a key's bits in the key's block."""
+    return (hashed >> np.uint64(16 * probe) & np.uint64(BLOCK_BITS - 1)).astype(np.int64)
 
 
 class FrequencyFilter:
@@ -130,16 +148,20 @@ class FrequencyFilter:
     def __init__(self, bits: np.ndarray, least: float) -> None:
         self.bits, self.least = bits, least
 
-    def contains(self, keys: np.ndarray, level: int) -> np.ndarray:
-        block, places = keys % len(self.bits), bit_places(keys, level)
-        return np.all(self.bits[block, places >> 3] >> (places & 7).astype(np.uint8) & 1, axis=0)
+    def holding(self, keys: np.ndarray, level: int) -> np.ndarray:
+        """The indices of the keys that are stored for ``level``.  A key is given up at its first missing bit."""
+        block, hashed, found = keys % len(self.bits) * (BLOCK_BITS // 8), level_hashes(keys, level), np.arange(len(keys))
+        flat = self.bits.reshape(-1)
+        for probe in range(PROBES):
+            place = bit_place(hashed[found], probe)
+            found = found[(flat[block[found] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1).view(bool)]
+        return found
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The rounded count of each key, 0 for those not stored."""
-        levels, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        while len(left):
-            left = left[self.contains(keys[left], int(levels[left[0]]) + 1)]
-            levels[left] += 1
+        levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+        while len(left := left[self.holding(keys[left], level)]):
+            levels[left], level = level, level + 1
         return np.where(levels > 0, self.least * BASE ** (levels - 1.0), 0.0)
 
 
@@ -158,7 +180,8 @@ def build_filter(keys: DataFrame, least: float) -> FrequencyFilter:
             levels = batch["level"].to_numpy(np.int64)
             key = np.repeat(batch["key"].to_numpy(np.int64), levels)
             level = np.arange(1, len(key) + 1) - np.repeat(np.cumsum(levels) - levels, levels)
-            block, places = key % blocks, bit_places(key, level)
+            block, hashed = key % blocks, level_hashes(key, level)
+            places = np.stack([bit_place(hashed, probe) for probe in range(PROBES)])
             for part in np.unique(block // PART).tolist():
                 bits = parts.setdefault(part, np.zeros(PART * BLOCK_BITS, bool))
                 own = block // PART == part
@@ -174,15 +197,23 @@ def build_filter(keys: DataFrame, least: float) -> FrequencyFilter:
     return FrequencyFilter(bits[:blocks], least)
 
 
+def word_figures(stored_counts: FrequencyFilter, ids: np.ndarray) -> np.ndarray:
+    """Three rows for words with these hashes: count, count before stored followers, number of those."""
+    return np.stack([stored_counts.counts(ids ^ kind) for kind in (COUNT, BEFORE, FOLLOWERS)])
+
+
 @dataclass
 class PairModel:
     """What scoring needs in every task, besides the exact counts of rare words.
 
-    ``number`` has the frequent words' places in ``counts``, from 1; 0 is any other word.
+    ``number`` has the frequent words' places in ``counts`` and ``figures``, from 1;
+    0 is any other word.  ``figures`` are what the filter holds of these words: they
+    make up most of every text and have the most levels to probe.
     """
 
     number: dict[str, int]
     counts: np.ndarray
+    figures: np.ndarray
     filter: FrequencyFilter
     train_tokens: int
     vocabulary: int
@@ -191,23 +222,25 @@ class PairModel:
         """Probability of words seen ``counts`` times, with one added."""
         return (counts + 1.0) / (self.train_tokens + self.vocabulary + 1.0)
 
-    def score(self, texts: list[list[str]]) -> tuple[np.ndarray, ...]:
-        """Per text the number of frequent words, their base score and the model score; then which tokens are rare."""
-        sizes = np.array([len(t) for t in texts])
-        words, right = numbered([END, *chain.from_iterable(texts)])
-        right, owner, ids = right[1:], np.repeat(np.arange(len(texts)), sizes), word_ids(words)
-        left = np.append(0, right[:-1])
-        left[np.cumsum(sizes) - sizes] = 0
-        first, pairs, place, _ = distinct_pairs(left, right, ids)
-        seen = self.filter.counts(pairs)[place]
-        count, before, followers = (self.filter.counts(ids ^ kind) for kind in (COUNT, BEFORE, FOLLOWERS))
+    def score(self, texts: pa.StringArray) -> tuple[np.ndarray | pa.Array, ...]:
+        """Per text the number of tokens, that of frequent words, their base score, the model score and the rare words."""
+        words, at, sizes = numbered_tokens(texts)
+        left, right, owner, ids = at[:-1], at[1:], np.repeat(np.arange(len(texts)), sizes), word_ids(words)
+        pairs, place = np.unique(left << 32 | right, return_inverse=True)
+        seen = self.filter.counts(pair_ids(pairs, ids)[1])[place]
+        head = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
+        figures, others = self.figures[:, head], np.flatnonzero(head == 0)
+        figures[:, others] = word_figures(self.filter, ids[others])
+        count, before, followers = figures
         # A word without stored pairs says nothing about the next one.
         followers = np.maximum(followers, 1.0)
-        mixed = (seen + (followers[left] * self.single(count)[right])) / (before + followers)[left]
-        head = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))[right]
-        base = np.where(head > 0, np.log10(self.single(self.counts[head])), 0.0)
+        mixed = (seen + followers[left] * self.single(count)[right]) / (before + followers)[left]
+        base = np.where(head > 0, np.log10(self.single(self.counts[head])), 0.0)[right]
         total = lambda x: np.bincount(owner, x, len(texts))
-        return total(head > 0).astype(np.int64), total(base), total(np.log10(mixed)), head == 0
+        known = head[right] > 0
+        offsets = np.append(0, np.cumsum(~known)[np.cumsum(sizes) - 1]).astype(np.int32)
+        rare = pa.ListArray.from_arrays(offsets, pa.array(words, pa.string()).take(pa.array(right[~known])))
+        return sizes, total(known).astype(np.int64), total(base), total(np.log10(mixed)), rare
 
 
 def learn_model(counted: DataFrame) -> PairModel:
@@ -227,7 +260,9 @@ def learn_model(counted: DataFrame) -> PairModel:
     )
     number = {w: i for i, w in enumerate(frequent["word"], 1)}
     counts = np.append(0, frequent["n"].to_numpy(np.int64))
-    return PairModel(number, counts, build_filter(everything, LEAST), int(total), int(size))
+    found = build_filter(everything, LEAST)
+    figures = word_figures(found, word_ids([END, *number]))
+    return PairModel(number, counts, figures, found, int(total), int(size))
 
 
 SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<string>"
@@ -247,15 +282,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in text_slices([t or "" for t in texts]):
-                words = [tokens(t) for t in texts[a:b]]
-                known, base, mixed, rare = shared.value.score(words)
-                sizes = np.array([len(w) for w in words])
-                offsets = np.append(0, np.cumsum(rare)[np.cumsum(sizes) - 1]).astype(np.int32)
-                others = pa.array(list(compress(chain.from_iterable(words), rare.tolist())), pa.string())
-                columns = [batch.column("doc_id").slice(a, b - a), *map(pa.array, (sizes, known, base, mixed))]
-                columns.append(pa.ListArray.from_arrays(offsets, others))
+            texts = batch.column("text")
+            for a, b in slices(texts, SCORED_CHARS):
+                scored = shared.value.score(texts.slice(a, b - a))
+                columns = [batch.column("doc_id").slice(a, b - a), *map(pa.array, scored)]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")

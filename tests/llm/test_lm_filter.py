@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ratekit.llm.lm_filter import BASE, build_filter, document_scores, score_texts, tokens
+from ratekit.llm.lm_filter import BASE, build_filter, document_scores, numbered_tokens, score_texts, tokens
 
 
 def test_filter_returns_rounded_counts(spark):
@@ -26,6 +28,22 @@ def test_filter_returns_rounded_counts(spark):
     assert build_filter(table.limit(0), 2.0).counts(pairs).sum() == 0
 
 
+def test_numbered_tokens_are_the_tokens_of_each_text():
+    texts = [None, "", " \n ", "\x0bA b\x1c  c\x85d e\r\n\u00c9 \u00e9", "b", None, "a\tB "]
+    words, places, sizes = numbered_tokens(pa.array(texts, pa.string()))
+    assert [words[i] for i in places] == ["\n", *(w for t in texts for w in tokens(t))]
+    assert sizes.tolist() == [len(tokens(t)) for t in texts] and len(set(words)) == len(words)
+
+
+def test_long_texts_are_split_without_an_object_for_each_word():
+    text = pa.array(["some words that return " * 50_000])
+    tracemalloc.start()
+    _, places, _ = numbered_tokens(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(places) == 200_002 and peak < 40 * len(places)
+
+
 def test_base_scores_match_plain_counts(spark, sf0001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     training = Counter(w for d, t in docs if zlib.crc32(str(d).encode()) % 7 != 2 for w in tokens(t))
